@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 # Leading or trailing Unicode white space (tabs, no-break spaces included).
 EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
 # ASCII digits, optionally followed by ".0".
-PLAIN_INT = r"^[0-9]+(\.0)?$"
+PLAIN_INT = r"^[0-9]+(\.0)?\z"
 # A date written exactly as yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A word is a maximal run of Unicode letters.
 WORD = r"\p{L}+"
 

@@ -16,7 +16,7 @@ from formaflow import schema as S
 from formaflow.functions import strict_date
 
 # A JSON number literal.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def amount(text: F.Column) -> F.Column:

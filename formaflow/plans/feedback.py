@@ -77,16 +77,20 @@ def rejected_records(staged: DataFrame) -> DataFrame:
     return staged.filter(F.size("errors") > 0).select("source_csv", "line", "errors")
 
 
-def _keyed_rows(valid: DataFrame) -> DataFrame:
+FILE_ORDER = ("source_csv", "line")
+ARRIVAL_ORDER = ("received_at", "source_csv", "line")
+
+
+def _keyed_rows(valid: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
     """One row per complete key: last values, first record, first file time."""
-    order = F.struct("source_csv", "line")
+    by = F.struct(*order)
     return (valid.filter(F.col("stagiaire_email").isNotNull())
             .groupBy(*KEY).agg(
-                F.max_by(F.struct("note_globale", "commentaire", "source_csv"), order).alias("_last"),
-                F.min(order).alias("_first"),
-                F.min_by("received_at", order).alias("created_at"))
+                F.max_by(F.struct("note_globale", "commentaire", "source_csv"), by).alias("_last"),
+                F.min_by(F.struct("source_csv", "line", "received_at"), by).alias("_first"))
             .select(*KEY, "_last.*", F.col("_first.source_csv").alias("origin_csv"),
-                    F.col("_first.line").alias("origin_line"), "created_at"))
+                    F.col("_first.line").alias("origin_line"),
+                    F.col("_first.received_at").alias("created_at")))
 
 
 def _anonymous_rows(valid: DataFrame) -> DataFrame:
@@ -124,16 +128,19 @@ def ingest_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
-                idempotent: bool = False) -> DataFrame:
+                idempotent: bool = False, order: tuple[str, ...] = FILE_ORDER,
+                mark_changes: bool = False) -> DataFrame:
     """Merge valid records into a stored table (with origin columns).
 
     Rows of ``target`` whose key (or, in idempotent mode, whose origin for rows
     without email) appears in the batch take the batch's last values and keep
     id and created_at. Other batch rows are added with ids from ``next_id`` + 1
     in load order of their first record. Rows without an email never match in
-    the default mode, so each reload adds them again.
+    the default mode, so each reload adds them again. ``order`` is the load
+    order (file name, or arrival time then file name); with ``mark_changes`` a
+    boolean ``_changed`` column tells which rows the batch touched.
     """
-    batch_keyed = _keyed_rows(valid)
+    batch_keyed = _keyed_rows(valid, order)
     t_keyed = target.filter(F.col("stagiaire_email").isNotNull())
     t_anon = target.filter(F.col("stagiaire_email").isNull())
     batch_anon = _anonymous_rows(valid)
@@ -153,7 +160,7 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
             if c in value_cols:
                 return F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
             return F.col(f"_t_{c}").alias(c)
-        kept = j.filter(in_t).select(*[pick(c) for c in STORED_COLUMNS])
+        kept = j.filter(in_t).select(*[pick(c) for c in STORED_COLUMNS], in_b.alias("_changed"))
         new = j.filter(~in_t).select(*keys, *[F.col(f"_b_{c}").alias(c) for c in b.columns
                                               if c not in keys])
         return kept, new
@@ -162,11 +169,14 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
     if idempotent:
         kept_anon, new_anon = combine(t_anon, batch_anon, ["origin_csv", "origin_line"])
     else:
-        kept_anon, new_anon = t_anon.select(*STORED_COLUMNS), batch_anon
+        kept_anon = t_anon.select(*STORED_COLUMNS, F.lit(False).alias("_changed"))
+        new_anon = batch_anon
     new_rows = new_keyed.unionByName(new_anon.select(*new_keyed.columns))
-    numbered = number_in_order(new_rows, ["origin_csv"], ["origin_line"], "id", next_id)
-    return (kept_keyed.unionByName(kept_anon)
-            .unionByName(numbered.select(*STORED_COLUMNS)))
+    bucket = ["created_at", "origin_csv"] if order == ARRIVAL_ORDER else ["origin_csv"]
+    numbered = number_in_order(new_rows, bucket, ["origin_line"], "id", next_id)
+    merged = (kept_keyed.unionByName(kept_anon)
+              .unionByName(numbered.select(*STORED_COLUMNS, F.lit(True).alias("_changed"))))
+    return merged if mark_changes else merged.drop("_changed")
 
 
 # -- retention ---------------------------------------------------------------

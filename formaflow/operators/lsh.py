@@ -1,7 +1,7 @@
 """Near-duplicate texts by MinHash with banded locality-sensitive hashing.
 
 Each text's word 3-shingles are hashed, ``bands * rows`` MinHash values are
-taken per text inside one projection (no shuffle), and texts agreeing on all
+taken per text with one grouped minimum, and texts agreeing on all
 ``rows`` values of some band become candidates. Candidate pairs are scored
 with their exact Jaccard index. With rows=5 and bands=20, a pair of
 similarity 0.8 is found with probability above 0.999, one of 0.5 with about
@@ -10,6 +10,8 @@ similarity 0.8 is found with probability above 0.999, one of 0.5 with about
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,24 +23,34 @@ def shingles(words: F.Column, k: int = 3) -> F.Column:
         starts, lambda i: F.concat_ws(" ", *[F.element_at(words, i + j) for j in range(k)])))
 
 
+def minhash_bands(docs: DataFrame, id_col: str, set_col: str, bands: int, rows: int,
+                  seed: int = 17) -> DataFrame:
+    """(id, band, bucket): one bucket hash per band of ``rows`` MinHash values.
+
+    The set's elements are exploded and hashed once per MinHash seed; the
+    minimum per (id, seed) is a grouped ``min``, which Spark reduces map-side,
+    so only ``bands * rows`` values per document are shuffled.
+    """
+    n = bands * rows
+    rng = random.Random(seed)
+    seeds = F.array(*[F.lit(rng.getrandbits(62)) for _ in range(n)])
+    elements = docs.select(id_col, F.explode(F.col(set_col)).alias("_e"))
+    per_seed = elements.select(id_col, F.xxhash64("_e").alias("_h"),
+                               F.posexplode(seeds).alias("_j", "_seed"))
+    minima = per_seed.groupBy(id_col, "_j").agg(F.min(F.xxhash64("_h", "_seed")).alias("_m"))
+    return (minima.withColumn("band", (F.col("_j") / rows).cast("int"))
+            .groupBy(id_col, "band")
+            .agg(F.array_sort(F.collect_list(F.struct("_j", "_m"))).alias("_vals"))
+            .select(id_col, "band", F.xxhash64("band", "_vals").alias("bucket")))
+
+
 def similar_pairs(docs: DataFrame, id_col: str, set_col: str, threshold: float,
                   bands: int = 20, rows: int = 5) -> DataFrame:
     """(id_a, id_b, similarity) with id_a < id_b and exact Jaccard >= threshold.
 
     ``set_col`` is an array of distinct strings (for example shingles).
     """
-    n = bands * rows
-    hashed = docs.select(id_col, set_col,
-                         F.transform(F.col(set_col), lambda s: F.xxhash64(s)).alias("_h"))
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(n - 1)),
-        lambda j: F.array_min(F.transform(F.col("_h"), lambda h: F.xxhash64(h, j))))
-    signed = hashed.select(id_col, signature.alias("_sig"))
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"),
-                           F.xxhash64(b, F.slice(F.col("_sig"), b * rows + 1, rows)).alias("bucket")))
-    buckets = signed.select(id_col, F.explode(band_keys).alias("_b")).select(id_col, "_b.*")
+    buckets = minhash_bands(docs, id_col, set_col, bands, rows)
     a = buckets.select(F.col(id_col).alias("id_a"), "band", "bucket")
     b = buckets.select(F.col(id_col).alias("id_b"), "band", "bucket")
     candidates = (a.join(b, ["band", "bucket"]).filter(F.col("id_a") < F.col("id_b"))

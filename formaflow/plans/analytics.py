@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer,
+                                StopWordsRemover)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from formaflow.functions import strip_unicode, word_array
 from formaflow.operators.components import connected_components
 from formaflow.operators.lsh import shingles, similar_pairs
 from formaflow.operators.sketches import heavy_hitters
+from formaflow.runtime import materialize
 
 # An email: non-space run with a character before '@', then a '.' and two letters.
 EMAIL_IN_TEXT = r"(?U)\S@\S*\.\p{L}\p{L}"
@@ -82,10 +84,12 @@ def comments_with_personal_data(feedbacks: DataFrame) -> DataFrame:
 def near_duplicate_comments(feedbacks: DataFrame, min_words: int = 50,
                             threshold: float = 0.8) -> DataFrame:
     """Pairs of long comments whose word 3-shingle sets have Jaccard >= threshold."""
-    docs = (feedbacks.filter(F.col("commentaire").isNotNull())
-            .select("id", word_array("commentaire").alias("_w"))
-            .filter(F.size("_w") >= min_words)
-            .select("id", shingles(F.col("_w")).alias("_sh")))
+    # Word arrays are checkpointed so that the text is split once per comment:
+    # the shingle expression reads the array many times.
+    words = materialize(feedbacks.filter(F.col("commentaire").isNotNull())
+                        .select("id", word_array("commentaire").alias("_w"))
+                        .filter(F.size("_w") >= min_words))
+    docs = materialize(words.select("id", shingles(F.col("_w")).alias("_sh")))
     return similar_pairs(docs, "id", "_sh", threshold)
 
 
@@ -106,34 +110,32 @@ def trainee_identity_groups(trainees: DataFrame) -> DataFrame:
     return groups.join(sizes, "group_id").select("id", "group_id", "group_size")
 
 
-def _text_features(input_col: str):
-    tokens = RegexTokenizer(inputCol=input_col, outputCol="_tokens", pattern=r"\p{L}+",
-                            gaps=False, toLowercase=True)
-    bigrams = NGram(n=2, inputCol="_tokens", outputCol="_bigrams")
-    tf_words = HashingTF(inputCol="_tokens", outputCol="_tf_words", numFeatures=1 << 18)
-    tf_pairs = HashingTF(inputCol="_bigrams", outputCol="_tf_pairs", numFeatures=1 << 18)
-    return [tokens, bigrams, tf_words, tf_pairs]
-
-
-def low_rating_classifier(feedbacks: DataFrame) -> DataFrame:
+def low_rating_classifier(feedbacks: DataFrame, features: int = 1 << 16,
+                          max_iter: int = 30) -> DataFrame:
     """Probability that a comment's rating is 1 or 2, scored on held-out rows.
 
     Rows whose id is divisible by 5 are held out; only the other rows' text and
-    labels train the model (hashed word and word-pair counts, IDF weights,
-    logistic regression).
+    labels train the model: hashed counts of words and word pairs, IDF weights
+    and a logistic regression. The training features are checkpointed once,
+    since every optimizer iteration reads them.
     """
-    from pyspark.ml.feature import VectorAssembler
     rows = (feedbacks.filter(F.col("commentaire").isNotNull())
             .select("id", "commentaire",
                     F.col("note_globale").isin(1, 2).cast("double").alias("label")))
-    train = rows.filter(F.col("id") % 5 != 0)
-    scored = rows.filter(F.col("id") % 5 == 0).drop("label")
-    stages = _text_features("commentaire") + [
-        VectorAssembler(inputCols=["_tf_words", "_tf_pairs"], outputCol="_tf"),
+    featurize = Pipeline(stages=[
+        RegexTokenizer(inputCol="commentaire", outputCol="_tokens", pattern=r"\p{L}+",
+                       gaps=False, toLowercase=True),
+        NGram(n=2, inputCol="_tokens", outputCol="_pairs"),
+        SQLTransformer(statement="SELECT *, concat(_tokens, _pairs) AS _terms FROM __THIS__"),
+        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=features),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(maxIter=60, regParam=0.01, elasticNetParam=0.0)]
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(scored).select(
+    ])
+    train_rows = rows.filter(F.col("id") % 5 != 0)
+    scored_rows = rows.filter(F.col("id") % 5 == 0).drop("label")
+    featurizer = featurize.fit(train_rows)
+    train = materialize(featurizer.transform(train_rows).select("features", "label"))
+    model = LogisticRegression(maxIter=max_iter, regParam=0.01).fit(train)
+    return model.transform(featurizer.transform(scored_rows)).select(
         "id", vector_to_array("probability")[1].alias("p_low"))
 
 

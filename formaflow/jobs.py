@@ -65,6 +65,7 @@ def feedback_violations(stored: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def ingest_feedbacks(cat: Catalog) -> JobResult:
     """Load all records as one unit; quarantine rejects; write the table."""
+    cat.reuse("feedback_staged", "feedback_stored")
     stored = cat.feedback_stored
     _fail_if_any(feedback_violations(stored, cat.sessions_table),
                  "feedback rows break a constraint; nothing written")
@@ -87,6 +88,7 @@ def retained_table(cat: Catalog, as_of: str) -> DataFrame:
 
 def apply_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Purge and pseudonymise with one as_of; write only if keys stay unique."""
+    cat.reuse("feedback_stored")
     retained = materialize(retained_table(cat, as_of))
     _fail_if_any(FB.key_clashes(retained), "retention would make two rows share a key")
     tables = {"feedbacks_table": write_table(retained, "feedbacks_retained")}
@@ -99,6 +101,7 @@ def _next_id(df: DataFrame) -> int:
 
 def reload_feedbacks(cat: Catalog, idempotent: bool = False) -> JobResult:
     """Load every valid record again into the loaded table."""
+    cat.reuse("feedback_valid")
     target = cat.feedback_stored
     if idempotent:
         # Loading into an empty table, then reloading; each load matches
@@ -114,6 +117,7 @@ def reload_feedbacks(cat: Catalog, idempotent: bool = False) -> JobResult:
 
 def ingest_feedbacks_with_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Reload into a retained table, applying retention to records first."""
+    cat.reuse("feedback_valid")
     target = materialize(retained_table(cat, as_of))
     batch = FB.retain_records(cat.feedback_valid, as_of)
     merged = materialize(FB.merge_batch(target, batch, _next_id(target)))
@@ -124,6 +128,7 @@ def ingest_feedbacks_with_retention(cat: Catalog, as_of: str = "2025-10-01") ->
 
 def expire_old_records(cat: Catalog, as_of: str = "2028-07-01", months: int = 60) -> JobResult:
     """Remove trainee and feedback rows whose session ended over five years ago."""
+    cat.reuse("feedback_stored")
     ends = cat.sessions_table.select(F.col("id").alias("session_id"),
                                      F.add_months("date_fin", months).alias("_expires"))
     cutoff = F.lit(as_of).cast("date")

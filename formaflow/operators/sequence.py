@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formaflow.runtime import materialize
+
 
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], value: str,
                          out: str) -> DataFrame:
@@ -43,13 +45,17 @@ def number_in_order(df: DataFrame, bucket: Sequence[str], order: Sequence[str],
 
     ``bucket`` columns lead the global order and ``order`` breaks ties inside
     a bucket; together they must be unique per row. A bucket should be of
-    bounded size (a file, a run), since it is numbered by one window.
+    bounded size (a file, a run), since it is numbered by one window. The rank
+    and the bucket's size come from the same window partitioning, so the rows
+    are shuffled once; only the small (bucket, size) table is summed. The
+    ranked rows are checkpointed, since both branches read them.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
-    counts = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = exclusive_prefix_sum(counts, list(bucket), "_n", "_offset").drop("_n")
     within = Window.partitionBy(*bucket).orderBy(*order)
-    return (df.withColumn("_rank", F.row_number().over(within))
-            .join(offsets, list(bucket))
+    ranked = materialize(df.withColumn("_rank", F.row_number().over(within))
+                         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*bucket))))
+    sizes = ranked.select(*bucket, "_n").distinct()
+    offsets = exclusive_prefix_sum(sizes, list(bucket), "_n", "_offset").drop("_n")
+    return (ranked.join(offsets, list(bucket))
             .withColumn(out, (start_col + F.col("_offset") + F.col("_rank")).cast("bigint"))
-            .drop("_offset", "_rank"))
+            .drop("_offset", "_rank", "_n"))

@@ -48,7 +48,9 @@ class Catalog:
     # feedback
     @cached_property
     def feedback_staged(self) -> DataFrame:
-        return materialize(FB.staged_records(self.feedback_rows))
+        """Distinct records with cleaned values and reasons; jobs that read it
+        several times checkpoint it with ``reuse``."""
+        return FB.staged_records(self.feedback_rows)
 
     @cached_property
     def feedback_valid(self) -> DataFrame:
@@ -61,7 +63,15 @@ class Catalog:
     @cached_property
     def feedback_stored(self) -> DataFrame:
         """The feedback table with the origin (file, line) of each row."""
-        return materialize(FB.stored_rows(self.feedback_valid))
+        if "feedback_staged" in self.__dict__:
+            return FB.stored_rows(self.feedback_valid)
+        records = FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
+        return FB.stored_rows(records, with_copies=True)
+
+    def reuse(self, *names: str) -> None:
+        """Checkpoint the named tables, for a job that reads them several times."""
+        for name in names:
+            self.__dict__[name] = materialize(getattr(self, name))
 
     @cached_property
     def feedbacks_table(self) -> DataFrame:

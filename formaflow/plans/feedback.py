@@ -33,13 +33,21 @@ STORED_COLUMNS = S.FEEDBACKS_TABLE_COLUMNS + ["origin_csv", "origin_line"]
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
-    """Rows with equal (source_csv, line) are copies of one record."""
-    return rows.dropDuplicates(["source_csv", "line"])
+    """Rows with equal (source_csv, line) are copies of one record.
 
+    Copies are identical in every field, so a plain ``distinct`` (a hash
+    aggregation, combined map-side) removes them without sorting the texts.
+    """
+    return rows.distinct()
+
+
+def staged_records(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
+    """Records with cleaned values, ``short`` and ``errors``.
 
-def staged_records(rows: DataFrame) -> DataFrame:
-    """Distinct records with cleaned values, ``short`` and ``errors``."""
-    records = distinct_records(rows)
+    Copies of a record are removed unless ``keep_copies`` is set, for callers
+    on which copies have no effect (the keyed merge).
+    """
+    records = rows if keep_copies else distinct_records(rows)
     short = F.lit(False)
     for f in RAW_FIELDS:
         short = short | F.col(f).isNull()
@@ -101,9 +109,17 @@ def _anonymous_rows(valid: DataFrame) -> DataFrame:
                     F.col("received_at").alias("created_at")))
 
 
-def stored_rows(valid: DataFrame, start: int = 0) -> DataFrame:
-    """The feedback table built from valid records, with origin columns."""
-    rows = _keyed_rows(valid).unionByName(_anonymous_rows(valid))
+def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
+    """The feedback table built from valid records, with origin columns.
+
+    With ``with_copies`` the records may still hold copies: the keyed rows take
+    a first and a last record, which copies do not change, and only the
+    records without an email (a small share) are made distinct.
+    """
+    anonymous = valid.filter(F.col("stagiaire_email").isNull())
+    if with_copies:
+        anonymous = distinct_records(anonymous)
+    rows = _keyed_rows(valid).unionByName(_anonymous_rows(anonymous))
     return number_in_order(rows, ["origin_csv"], ["origin_line"], "id", start).select(*STORED_COLUMNS)
 
 

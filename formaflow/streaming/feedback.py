@@ -1,7 +1,8 @@
 """Feedback export files ingested as they land.
 
 Files are applied in arrival order, (received_at, source_csv); a file seen
-before is skipped. Each batch cleans its records once and feeds four outputs:
+before is skipped. Each batch cleans its records once and feeds the outputs
+the stream keeps, among:
 
 - ``table``: the stored feedback table, as per-batch deltas of the rows the
   batch inserted or changed; ids continue from the largest stored id, so they
@@ -58,7 +59,9 @@ ALERT_MAX_AVERAGE = 2.5
 class FeedbackStream:
     """Ingest feedback files from ``landing_glob``; state lives under ``state``."""
 
-    def __init__(self, spark: SparkSession, landing_glob: str, state: str | None = None):
+    def __init__(self, spark: SparkSession, landing_glob: str, state: str | None = None,
+                 keep: tuple[str, ...] = ("table", "quarantine", "weekly", "alerts")):
+        self.keep = set(keep)
         self.spark = spark
         self.landing_glob = landing_glob
         self.state = state or new_folder(spark, "feedback_stream")
@@ -80,10 +83,14 @@ class FeedbackStream:
         staged = FB.staged_records(fresh).persist()
         try:
             valid = FB.valid_records(staged)
-            self._merge(valid, batch_id)
-            self.log.write("quarantine", staged.filter(F.size("errors") > 0), batch_id)
-            self._weekly(valid, batch_id)
-            self._alerts(valid, batch_id)
+            if "table" in self.keep:
+                self._merge(valid, batch_id)
+            if "quarantine" in self.keep:
+                self.log.write("quarantine", staged.filter(F.size("errors") > 0), batch_id)
+            if "weekly" in self.keep:
+                self._weekly(valid, batch_id)
+            if "alerts" in self.keep:
+                self._alerts(valid, batch_id)
             self.log.write("applied", fresh.select("source_csv").distinct(), batch_id)
         finally:
             staged.unpersist()

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from formaflow import schema as S
 from formaflow.plans import contracts as C
 from formaflow.runtime import new_folder
+from formaflow.operators.upsert import upsert
 from formaflow.sources.contracts import contract_elements_with_flags
 from formaflow.streaming.engine import BatchLog, latest_rows, run_file_stream
 
@@ -59,16 +60,12 @@ class ContractStream:
         elements = contract_elements_with_flags(fresh).persist()
         try:
             status = C.file_status(elements, self.clients, self.sessions)
-            accepted = C.accepted_elements(elements, status)
-            order = F.struct("received_at", "file_name", "pos")
-            batch_rows = accepted.groupBy("id").agg(
-                F.max_by(F.struct(*C.VALUE_COLUMNS), order).alias("_v"),
-                F.min_by("received_at", order).alias("_first_seen")).select(
-                "id", "_v.*", "_first_seen")
-            current = self.table(before=batch_id).select("id", "created_at")
-            changed = (batch_rows.join(current, "id", "left")
-                       .withColumn("created_at", F.coalesce("created_at", "_first_seen")))
-            self.log.write("table", changed, batch_id)
+            accepted = (C.accepted_elements(elements, status)
+                        .withColumn("created_at", F.col("received_at")))
+            merged = upsert(self.table(before=batch_id), accepted, ["id"],
+                            ["received_at", "file_name", "pos"], C.VALUE_COLUMNS,
+                            first=["created_at"], mark_changes=True)
+            self.log.write("table", merged.filter("_changed"), batch_id)
             self.log.write("applied", status.select("file_name", "accepted"), batch_id)
         finally:
             elements.unpersist()

@@ -68,11 +68,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+    """Cut lineage by writing the rows as a Parquet table in the shared folder.
 
-    Used where a small derived table feeds several later steps or an
-    iteration, so that a lost executor recomputes from the checkpoint rather
-    than from the raw inputs.
+    Used where a derived table feeds several later steps or an iteration: a
+    lost executor rereads the table instead of recomputing from the raw
+    inputs, and later scans of it get column pruning, filter pushdown and size
+    statistics (for broadcast decisions), which a checkpointed RDD would not.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

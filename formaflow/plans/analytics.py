@@ -66,8 +66,8 @@ def heavy_feedback_sessions(valid: DataFrame, capacity: int = 2000,
 def comment_word_counts(feedbacks: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words of stored comments, with rows containing them."""
     words = (feedbacks.filter(F.col("commentaire").isNotNull())
-             .select("id", F.explode(word_array("commentaire")).alias("word")))
-    per_row = words.groupBy("word", "id").agg(F.count(F.lit(1)).alias("_n"))
+             .select("origin_csv", "origin_line", F.explode(word_array("commentaire")).alias("word")))
+    per_row = words.groupBy("word", "origin_csv", "origin_line").agg(F.count(F.lit(1)).alias("_n"))
     return (per_row.groupBy("word").agg(F.sum("_n").cast("bigint").alias("occurrences"),
                                          F.count(F.lit(1)).cast("bigint").alias("rows"))
             .orderBy(F.desc("occurrences"), F.asc("word")).limit(k))

@@ -68,6 +68,14 @@ class Catalog:
         records = FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
         return FB.stored_rows(records, with_copies=True)
 
+    @cached_property
+    def feedback_unnumbered(self) -> DataFrame:
+        """Stored feedback rows without ids, for reports that never show them."""
+        if "feedback_stored" in self.__dict__:
+            return self.feedback_stored.drop("id")
+        records = FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
+        return FB.unnumbered_rows(records, with_copies=True)
+
     def reuse(self, *names: str) -> None:
         """Checkpoint the named tables, for a job that reads them several times."""
         for name in names:

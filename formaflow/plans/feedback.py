@@ -109,17 +109,24 @@ def _anonymous_rows(valid: DataFrame) -> DataFrame:
                     F.col("received_at").alias("created_at")))
 
 
-def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
-    """The feedback table built from valid records, with origin columns.
+def unnumbered_rows(valid: DataFrame, with_copies: bool = False) -> DataFrame:
+    """Stored rows without ids; (origin_csv, origin_line) identifies a row.
 
-    With ``with_copies`` the records may still hold copies: the keyed rows take
-    a first and a last record, which copies do not change, and only the
-    records without an email (a small share) are made distinct.
+    Reports that never show ids read these and skip the numbering. With
+    ``with_copies`` the records may still hold copies: the keyed rows take a
+    first and a last record, which copies do not change, and only the records
+    without an email (a small share) are made distinct.
     """
     anonymous = valid.filter(F.col("stagiaire_email").isNull())
     if with_copies:
         anonymous = distinct_records(anonymous)
-    rows = _keyed_rows(valid).unionByName(_anonymous_rows(anonymous))
+    return _keyed_rows(valid).unionByName(_anonymous_rows(anonymous))
+
+
+def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
+    """The feedback table built from valid records, with origin columns; ids
+    number the rows in (origin_csv, origin_line) order."""
+    rows = unnumbered_rows(valid, with_copies)
     return number_in_order(rows, ["origin_csv"], ["origin_line"], "id", start).select(*STORED_COLUMNS)
 
 

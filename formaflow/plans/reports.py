@@ -1,5 +1,8 @@
 """Reports over the stored tables.
 
+Feedback reports take the stored rows with their origin (file, line), which
+orders rows exactly as their ids do, so they need not number the rows.
+
 Counts per session are aggregated before any join, so a session holding a
 large share of trainees or feedback costs one row in the join. Top-k reports
 sort with a unique tie-breaker and become a single TakeOrderedAndProject.
@@ -56,7 +59,7 @@ def recent_feedbacks(feedbacks: DataFrame, as_of: str, k: int = 50) -> DataFrame
     """Rows loaded after as_of - 7 days (no upper bound), newest load first."""
     since = F.lit(as_of).cast("timestamp_ntz") - F.expr("INTERVAL 7 DAYS")
     return (feedbacks.filter(F.col("created_at") > since)
-            .orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+            .orderBy(F.desc("created_at"), F.desc("origin_csv"), F.desc("origin_line")).limit(k)
             .select("session_id", "stagiaire_email", "note_globale", "commentaire",
                     "date_saisie", "created_at"))
 
@@ -65,7 +68,8 @@ def feedbacks_by_rating(feedbacks: DataFrame, note_min: int = 1, note_max: int =
                         k: int = 50) -> DataFrame:
     """Up to k rows rated in [note_min, note_max], lowest rating, newest entry."""
     return (feedbacks.filter(F.col("note_globale").between(note_min, note_max))
-            .orderBy(F.asc("note_globale"), F.desc("date_saisie"), F.asc("id")).limit(k)
+            .orderBy(F.asc("note_globale"), F.desc("date_saisie"), F.asc("origin_csv"),
+                     F.asc("origin_line")).limit(k)
             .select("session_id", "note_globale", "commentaire", "source_csv"))
 
 

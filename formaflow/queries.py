@@ -160,12 +160,12 @@ def active_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_feedbacks(spark: SparkSession, root: str, as_of: str = RECENT_AS_OF) -> DataFrame:
-    return R.recent_feedbacks(Catalog(spark, root).feedbacks_table, as_of)
+    return R.recent_feedbacks(Catalog(spark, root).feedback_unnumbered, as_of)
 
 
 def feedbacks_by_rating(spark: SparkSession, root: str, note_min: int = 1,
                         note_max: int = 5) -> DataFrame:
-    return R.feedbacks_by_rating(Catalog(spark, root).feedbacks_table, note_min, note_max)
+    return R.feedbacks_by_rating(Catalog(spark, root).feedback_unnumbered, note_min, note_max)
 
 
 def feedback_lines(spark: SparkSession, root: str, note_min: int = 1,
@@ -179,16 +179,16 @@ def session_fill_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_by_session(spark: SparkSession, root: str) -> DataFrame:
-    return R.rating_by_session(Catalog(spark, root).feedbacks_table)
+    return R.rating_by_session(Catalog(spark, root).feedback_unnumbered)
 
 
 def rating_by_client(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
-    return R.rating_by_client(cat.feedbacks_table, cat.sessions_table, cat.clients_table)
+    return R.rating_by_client(cat.feedback_unnumbered, cat.sessions_table, cat.clients_table)
 
 
 def rating_trend_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return R.rating_trend_by_quarter(Catalog(spark, root).feedbacks_table)
+    return R.rating_trend_by_quarter(Catalog(spark, root).feedback_unnumbered)
 
 
 def contract_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def contract_client_mismatch(spark: SparkSession, root: str) -> DataFrame:
 def trainee_feedback_coverage(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return R.trainee_feedback_coverage(cat.sessions_table, cat.trainees_table,
-                                       cat.feedbacks_table)
+                                       cat.feedback_unnumbered)
 
 
 def client_running_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +212,7 @@ def client_running_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def session_rank_within_client(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
-    return R.session_rank_within_client(R.rating_by_session(cat.feedbacks_table),
+    return R.session_rank_within_client(R.rating_by_session(cat.feedback_unnumbered),
                                         cat.sessions_table)
 
 
@@ -247,7 +247,7 @@ def comments_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_feedback_emails_by_client(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
-    return A.approx_feedback_emails_by_client(cat.feedbacks_table, cat.sessions_table)
+    return A.approx_feedback_emails_by_client(cat.feedback_unnumbered, cat.sessions_table)
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -259,7 +259,7 @@ def heavy_feedback_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    return A.comment_word_counts(Catalog(spark, root).feedbacks_table)
+    return A.comment_word_counts(Catalog(spark, root).feedback_unnumbered)
 
 
 def near_duplicate_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,8 @@ Files are applied in arrival order, (received_at, file_name). A file is
 accepted or rejected whole against the clients and sessions tables, as in the
 batch load; accepted elements upsert by id, the last element in arrival
 order winning, and a new id takes the received_at of its first accepted
-file. The table is kept as per-batch deltas of the contracts a batch changed.
+file. The table is kept as per-batch deltas of the contracts a batch changed,
+with periodic snapshots.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from formaflow.plans import contracts as C
 from formaflow.runtime import new_folder
 from formaflow.operators.upsert import upsert
 from formaflow.sources.contracts import contract_elements_with_flags
-from formaflow.streaming.engine import BatchLog, latest_rows, run_file_stream
+from formaflow.streaming.engine import BatchLog, KeyedTable, run_file_stream
 
 TABLE = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("client_id", T.LongType()),
@@ -29,7 +30,7 @@ TABLE = T.StructType([
 OUTPUTS = {
     "applied": T.StructType([T.StructField("file_name", T.StringType()),
                              T.StructField("accepted", T.BooleanType())]),
-    "table": TABLE,
+    **KeyedTable.schemas("table", TABLE),
 }
 
 
@@ -44,6 +45,7 @@ class ContractStream:
         self.sessions = sessions
         self.state = state or new_folder(spark, "contract_stream")
         self.log = BatchLog(spark, f"{self.state}/outputs", OUTPUTS)
+        self.stored = KeyedTable(self.log, "table", "id")
         self.checkpoint = f"{self.state}/checkpoint"
         self._initialized = state is not None
 
@@ -65,10 +67,10 @@ class ContractStream:
             merged = upsert(self.table(before=batch_id), accepted, ["id"],
                             ["received_at", "file_name", "pos"], C.VALUE_COLUMNS,
                             first=["created_at"], mark_changes=True)
-            self.log.write("table", merged.filter("_changed"), batch_id)
+            self.stored.write(merged.filter("_changed"), batch_id)
             self.log.write("applied", status.select("file_name", "accepted"), batch_id)
         finally:
             elements.unpersist()
 
     def table(self, before: int | None = None) -> DataFrame:
-        return latest_rows(self.log.read("table", before), "id").select(*S.CONTRACTS_TABLE_COLUMNS)
+        return self.stored.read(before).select(*S.CONTRACTS_TABLE_COLUMNS)

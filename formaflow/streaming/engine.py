@@ -56,6 +56,40 @@ def latest_rows(log_rows: DataFrame, key: str) -> DataFrame:
             .select(key, "_r.*"))
 
 
+class KeyedTable:
+    """A keyed table kept as per-batch deltas plus periodic full snapshots.
+
+    A batch writes only the rows it inserted or changed. Every ``every``
+    batches the resolved table is written whole, so a read takes the latest
+    snapshot and the deltas after it (both selected by partition pruning on
+    the batch column) instead of the whole history. The snapshot mark is
+    written after the snapshot, so a replayed batch rewrites both.
+    """
+
+    def __init__(self, log: BatchLog, name: str, key: str, every: int = 8):
+        self.log, self.name, self.key, self.every = log, name, key, every
+
+    @staticmethod
+    def schemas(name: str, schema: T.StructType) -> dict[str, T.StructType]:
+        return {name: schema, f"{name}_snapshot": schema,
+                f"{name}_marks": T.StructType([T.StructField("snapshot", T.LongType())])}
+
+    def read(self, before: int | None = None) -> DataFrame:
+        marks = self.log.read(f"{self.name}_marks", before).agg(F.max("snapshot")).first()[0]
+        deltas = self.log.read(self.name, before)
+        if marks is None:
+            return latest_rows(deltas, self.key)
+        base = self.log.read(f"{self.name}_snapshot").filter(F.col(BATCH) == marks)
+        return latest_rows(base.unionByName(deltas.filter(F.col(BATCH) > marks)), self.key)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        self.log.write(self.name, changed, batch_id)
+        if batch_id % self.every == self.every - 1:
+            self.log.write(f"{self.name}_snapshot", self.read(before=batch_id + 1), batch_id)
+            marks = self.log.spark.createDataFrame([(batch_id,)], "snapshot long")
+            self.log.write(f"{self.name}_marks", marks, batch_id)
+
+
 def run_file_stream(spark: SparkSession, landing_glob: str, schema: T.StructType,
                     checkpoint: str, handler: Callable[[DataFrame, int], None],
                     files_per_batch: int = 4) -> None:

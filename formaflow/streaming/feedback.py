@@ -5,8 +5,8 @@ before is skipped. Each batch cleans its records once and feeds the outputs
 the stream keeps, among:
 
 - ``table``: the stored feedback table, as per-batch deltas of the rows the
-  batch inserted or changed; ids continue from the largest stored id, so they
-  survive restarts;
+  batch inserted or changed plus periodic snapshots; ids continue from the
+  largest stored id, so they survive restarts;
 - ``quarantine``: rejected records with their reasons (no raw values);
 - ``weekly``: per-batch partial counts and rating sums per entry week (Monday
   start); late records simply add to their week, nothing is dropped;
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from formaflow import schema as S
 from formaflow.plans import feedback as FB
 from formaflow.runtime import new_folder
-from formaflow.streaming.engine import BATCH, BatchLog, latest_rows, run_file_stream
+from formaflow.streaming.engine import BATCH, BatchLog, KeyedTable, run_file_stream
 
 STORED = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("session_id", T.LongType()),
@@ -35,7 +35,7 @@ STORED = T.StructType([
 
 OUTPUTS = {
     "applied": T.StructType([T.StructField("source_csv", T.StringType())]),
-    "table": STORED,
+    **KeyedTable.schemas("table", STORED),
     "quarantine": T.StructType([
         T.StructField("source_csv", T.StringType()), T.StructField("line", T.LongType()),
         T.StructField("received_at", T.TimestampNTZType()),
@@ -66,6 +66,7 @@ class FeedbackStream:
         self.landing_glob = landing_glob
         self.state = state or new_folder(spark, "feedback_stream")
         self.log = BatchLog(spark, f"{self.state}/outputs", OUTPUTS)
+        self.stored = KeyedTable(self.log, "table", "id")
         self.checkpoint = f"{self.state}/checkpoint"
         self._initialized = state is not None
 
@@ -99,7 +100,7 @@ class FeedbackStream:
         current = self.current_table(before=batch_id)
         top = current.agg(F.max("id")).first()[0] or 0
         merged = FB.merge_batch(current, valid, top, order=FB.ARRIVAL_ORDER, mark_changes=True)
-        self.log.write("table", merged.filter("_changed"), batch_id)
+        self.stored.write(merged.filter("_changed"), batch_id)
 
     def _weekly(self, valid: DataFrame, batch_id: int) -> None:
         partial = valid.groupBy(F.date_trunc("week", "date_saisie").cast("date").alias("week_start")) \
@@ -131,7 +132,7 @@ class FeedbackStream:
     # -- results ---------------------------------------------------------------
     def current_table(self, before: int | None = None) -> DataFrame:
         """The stored table with origin columns, as of the given batch."""
-        return latest_rows(self.log.read("table", before), "id").select(*FB.STORED_COLUMNS)
+        return self.stored.read(before).select(*FB.STORED_COLUMNS)
 
     def table(self) -> DataFrame:
         return self.current_table().select(*S.FEEDBACKS_TABLE_COLUMNS)

@@ -91,3 +91,10 @@ def test_saved_responses_never_expose_personal_fields(spark):
     page = pages.collect()[0]
     assert (page.run_id, page.page_no, page.next_cursor) == (11, 1, None)
     assert "0600000000" not in str(page)
+
+
+def test_absent_table_reads_empty_with_its_schema(spark):
+    from formaflow.schema import CONTRACT_FILES
+    from formaflow.sources import raw
+    df = raw.contract_files(spark, _folder())
+    assert df.schema == CONTRACT_FILES and df.count() == 0

@@ -125,17 +125,27 @@ def rating_trend_by_quarter(feedbacks: DataFrame) -> DataFrame:
 
 
 def contract_revenue_rollup(contracts: DataFrame) -> DataFrame:
+    """Counts and exact totals per (client, year, quarter), per client, and overall.
+
+    The overall row is a global aggregate, so it is present (count 0) even
+    when there are no contracts.
+    """
     grouped = contracts.rollup(
         "client_id", F.year("date_signature").alias("year"),
         F.quarter("date_signature").alias("quarter")).agg(
         F.count(F.lit(1)).cast("bigint").alias("contracts"),
         F.sum("montant_ht").cast(S.AMOUNT_SUM).alias("total_ht"),
         F.grouping_id().alias("_g"))
-    level = (F.when(F.col("_g") == 0, "quarter").when(F.col("_g") == 3, "client")
-             .when(F.col("_g") == 7, "total"))
-    return (grouped.withColumn("level", level).filter(F.col("level").isNotNull())
-            .select("level", "client_id", F.col("year").cast("int"), F.col("quarter").cast("int"),
-                    "contracts", "total_ht"))
+    level = F.when(F.col("_g") == 0, "quarter").when(F.col("_g") == 3, "client")
+    parts = (grouped.withColumn("level", level).filter(F.col("level").isNotNull())
+             .select("level", "client_id", F.col("year").cast("int"), F.col("quarter").cast("int"),
+                     "contracts", "total_ht"))
+    total = contracts.agg(F.count(F.lit(1)).cast("bigint").alias("contracts"),
+                          F.sum("montant_ht").cast(S.AMOUNT_SUM).alias("total_ht")).select(
+        F.lit("total").alias("level"), F.lit(None).cast("bigint").alias("client_id"),
+        F.lit(None).cast("int").alias("year"), F.lit(None).cast("int").alias("quarter"),
+        "contracts", "total_ht")
+    return parts.unionByName(total)
 
 
 def contract_client_mismatch(contracts: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from formaflow import jobs
 from formaflow import schema as S
 from formaflow.plans import analytics as A
-from formaflow.plans import contracts as C
 from formaflow.plans import feedback as FB
 from formaflow.plans import files
 from formaflow.plans import quality as Q

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from formaflow import schema as S
 from formaflow.plans.sessions import SessionRuns
@@ -33,7 +32,6 @@ class SessionRunStream:
         self.log = BatchLog(spark, f"{self.state}/staged", OUTPUTS)
         self.checkpoint = f"{self.state}/checkpoint"
         self._initialized = state is not None
-        self.applied_runs = 0
 
     def run(self, files_per_batch: int = 4) -> None:
         if not self._initialized:

@@ -79,3 +79,15 @@ active AS (
 SELECT c.run_id, c.page_no, c.pos, c.id, c.session_id,
        CASE WHEN a.session_id IS NOT NULL THEN c.email END AS email
 FROM crawl c LEFT JOIN active a USING (run_id, session_id)"""
+
+CRAWL_PAGE_GAPS_SQL = """WITH last AS (
+  SELECT run_id,
+         min(page_no) FILTER (WHERE next_cursor IS NULL OR next_cursor = '') AS last_page
+  FROM trainee_pages GROUP BY run_id
+),
+expected AS (
+  SELECT run_id, CAST(unnest(range(1, last_page + 1)) AS INTEGER) AS page_no
+  FROM last WHERE last_page IS NOT NULL
+)
+SELECT e.run_id, e.page_no FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM trainee_pages p WHERE p.run_id = e.run_id AND p.page_no = e.page_no)"""

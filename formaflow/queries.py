@@ -23,6 +23,7 @@ from formaflow.plans.catalog import Catalog
 from formaflow.plans.sessions import run_clients as split_run_clients
 from formaflow.plans.sessions import session_item_errors as item_errors
 from formaflow.plans.sessions import trainee_item_errors as crawl_item_errors
+from formaflow.sources.crawl import crawl_page_gaps as missing_pages
 from formaflow.sources.crawl import crawl_status as crawl_summary
 
 RETENTION_AS_OF = "2025-10-01"
@@ -56,6 +57,11 @@ def crawl_status(spark: SparkSession, root: str) -> DataFrame:
     return crawl_summary(Catalog(spark, root).trainee_pages)
 
 
+def crawl_page_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pages missing before the last page of each run's trainee crawl."""
+    return missing_pages(Catalog(spark, root).trainee_pages)
+
+
 def session_item_errors(spark: SparkSession, root: str) -> DataFrame:
     return item_errors(Catalog(spark, root).session_items)
 

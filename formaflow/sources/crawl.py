@@ -52,3 +52,16 @@ def crawl_items(pages: DataFrame) -> DataFrame:
                            F.posexplode("items").alias("pos", "item"))
     return exploded.select("run_id", "page_no", F.col("pos").cast("int").alias("pos"),
                            *[F.col(f"item.{f}").alias(f) for f in ALLOWED_TRAINEE_FIELDS])
+
+
+def crawl_page_gaps(pages: DataFrame) -> DataFrame:
+    """(run_id, page_no) for pages missing before a run's last page.
+
+    Trainees on a missing page would be lost without any other sign. Each
+    run's expected page numbers (1 up to its last page) are generated next to
+    the run and compared with the saved ones; runs without a last page give
+    no rows (their crawl is incomplete anyway).
+    """
+    expected = last_pages(pages).select(
+        "run_id", F.explode(F.sequence(F.lit(1), F.col("last_page"))).alias("page_no"))
+    return expected.join(pages.select("run_id", "page_no"), ["run_id", "page_no"], "left_anti")

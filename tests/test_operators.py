@@ -87,3 +87,13 @@ def test_rejections_cascade_through_later_runs(spark):
     got = {r.run_id: r.accepted for r in runs.ingest_report().collect()}
     want = {r[0]: r[2] for r in run_model(items, pages)["report"]}
     assert got == want == {1: False, 2: False, 3: False, 4: True}
+
+
+def test_crawl_page_gaps_on_made_up_pages(spark):
+    from formaflow.sources.crawl import crawl_page_gaps
+    ts = dt.datetime(2025, 1, 1)
+    # Made-up crawl pages: run 1 misses page 2; run 2 has no last page.
+    pages = spark.createDataFrame(
+        [(1, 1, ts, "c1", 0, 0, []), (1, 3, ts, None, 0, 0, []), (1, 5, ts, "", 0, 0, []),
+         (2, 2, ts, "x", 0, 0, [])], S.TRAINEE_PAGES)
+    assert sorted(tuple(r) for r in crawl_page_gaps(pages).collect()) == [(1, 2)]

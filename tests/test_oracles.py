@@ -31,6 +31,7 @@ CASES = {
                                     fs.COMMENTS_WITH_PERSONAL_DATA_SQL),
     "trainee_crawl_items": (q.trainee_crawl_items, ss.TRAINEE_CRAWL_ITEMS_SQL),
     "crawl_status": (q.crawl_status, ss.CRAWL_STATUS_SQL),
+    "crawl_page_gaps": (q.crawl_page_gaps, ss.CRAWL_PAGE_GAPS_SQL),
     "session_item_errors": (q.session_item_errors, ss.SESSION_ITEM_ERRORS_SQL),
     "trainee_item_errors": (q.trainee_item_errors, ss.TRAINEE_ITEM_ERRORS_SQL),
     "run_clients": (q.run_clients, ss.RUN_CLIENTS_SQL),

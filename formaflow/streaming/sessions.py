@@ -3,23 +3,28 @@
 Both inputs are read as one stream (a union of the two file sources) and
 staged per batch. A run can be applied once its response and the page that
 ends its crawl have arrived; runs apply in (fetched_at, run_id) order, so a
-run waits for every earlier run to be ready. After each batch the tables are
-rebuilt for the ready prefix of runs, with the same acceptance rules as the
-batch job; when the stream has no more input, runs whose crawl never ended
-are judged (and rejected) as well.
+run waits for every earlier run to be ready. After a batch that makes more
+runs ready, those runs are judged with the same acceptance rules as the batch
+job, recorded once in the applied-runs log (keyed by batch, so a replayed
+batch rewrites its own record) and the tables are written for the ready
+prefix. When the stream has no more input, runs whose crawl never ended are
+judged (and rejected) as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formaflow import schema as S
 from formaflow.plans.sessions import SessionRuns
 from formaflow.runtime import new_folder
 from formaflow.streaming.engine import BatchLog
 
-OUTPUTS = {"items": S.SESSION_ITEMS, "pages": S.TRAINEE_PAGES}
+APPLIED = T.StructType([T.StructField("run_id", T.LongType()),
+                       T.StructField("accepted", T.BooleanType())])
+OUTPUTS = {"items": S.SESSION_ITEMS, "pages": S.TRAINEE_PAGES, "applied": APPLIED}
 
 
 class SessionRunStream:
@@ -51,12 +56,31 @@ class SessionRunStream:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             self.log.write("items", batch.filter("kind = 'item'").select("item.*"), batch_id)
             self.log.write("pages", batch.filter("kind = 'page'").select("page.*"), batch_id)
+            self._apply_ready(batch_id)
 
         query = (items.unionByName(pages).writeStream.foreachBatch(on_batch)
                  .option("checkpointLocation", self.checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def _apply_ready(self, batch_id: int) -> None:
+        """Judge the runs that became ready, record them once, write the tables."""
+        done = self.log.read("applied", before=batch_id).select("run_id")
+        ready = self.ready_runs()
+        fresh = ready.join(done, "run_id", "left_anti")
+        if fresh.limit(1).count() == 0:
+            return
+        runs = self.tables(finished=False)
+        outcome = runs.ingest_report().join(fresh, "run_id").select("run_id", "accepted")
+        for name, table in (("clients", runs.clients_table()), ("sessions", runs.sessions_table()),
+                            ("trainees", runs.trainees_table())):
+            table.write.mode("overwrite").parquet(f"{self.state}/tables/{name}/batch={batch_id}")
+        self.log.write("applied", outcome, batch_id)
+
+    def applied_runs(self) -> DataFrame:
+        """(run_id, accepted, batch) for every run applied so far, each once."""
+        return self.log.read("applied")
+
     def _staged(self) -> tuple[DataFrame, DataFrame]:
         # Saved rows are snapshots: a row staged twice (a replayed batch) counts once.
         items = self.log.read("items").drop("batch").dropDuplicates(["run_id", "pos"])

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feedback queries.
+"""Oracle SQL (DuckDB dialect) for the feedback queries.
 
 Written independently of the Spark code, over views named after the raw
 inputs, and used by the tests as an oracle: Unicode white space is spelled

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the checks on staged inputs."""
+"""Oracle SQL (DuckDB dialect) for the checks on staged inputs."""
 
 from formaflow.plans.feedback_sql import FEEDBACK_STAGED_CTE
 from formaflow.plans.sessions_sql import CRAWL_CTE

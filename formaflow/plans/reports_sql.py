@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, over views of the stored
+"""Oracle SQL (DuckDB dialect) for the reports, over views of the stored
 tables named sessions, clients, trainees, contracts and feedbacks."""
 
 TOP_SESSIONS_ALL_SQL = """SELECT s.code, s.titre, s.date_debut, count(t.id) AS nb_stagiaires

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-run staging queries.
+"""Oracle SQL (DuckDB dialect) for the per-run staging queries.
 
 These read the saved responses and crawls directly; the tests compare the
 Spark results with them.

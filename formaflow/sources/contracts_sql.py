@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for parsing contract files."""
+"""Oracle SQL (DuckDB dialect) for parsing contract files."""
 
 CONTRACT_ELEMENTS_SQL = """WITH f AS (
   SELECT * FROM contract_files

@@ -88,7 +88,6 @@ def retained_table(cat: Catalog, as_of: str) -> DataFrame:
 
 def apply_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Purge and pseudonymise with one as_of; write only if keys stay unique."""
-    cat.reuse("feedback_stored")
     retained = materialize(retained_table(cat, as_of))
     _fail_if_any(FB.key_clashes(retained), "retention would make two rows share a key")
     tables = {"feedbacks_table": write_table(retained, "feedbacks_retained")}
@@ -128,7 +127,6 @@ def ingest_feedbacks_with_retention(cat: Catalog, as_of: str = "2025-10-01") ->
 
 def expire_old_records(cat: Catalog, as_of: str = "2028-07-01", months: int = 60) -> JobResult:
     """Remove trainee and feedback rows whose session ended over five years ago."""
-    cat.reuse("feedback_stored")
     ends = cat.sessions_table.select(F.col("id").alias("session_id"),
                                      F.add_months("date_fin", months).alias("_expires"))
     cutoff = F.lit(as_of).cast("date")

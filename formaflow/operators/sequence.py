@@ -45,7 +45,8 @@ def number_in_order(df: DataFrame, bucket: Sequence[str], order: Sequence[str],
 
     ``bucket`` columns lead the global order and ``order`` breaks ties inside
     a bucket; together they must be unique per row. A bucket should be of
-    bounded size (a file, a run), since it is numbered by one window. The rank
+    bounded size, since it is numbered by one window: callers split a large
+    group (a file) into blocks of its order column. The rank
     and the bucket's size come from the same window partitioning, so the rows
     are shuffled once; only the small (bucket, size) table is summed. The
     ranked rows are checkpointed, since both branches read them.

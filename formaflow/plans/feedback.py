@@ -30,6 +30,13 @@ VALID_COLUMNS = ["source_csv", "line", "received_at", "session_id", "stagiaire_e
 # Stored rows carry the file and line of the record that created them, so a
 # row without an email can be matched again on reload (idempotent mode).
 STORED_COLUMNS = S.FEEDBACKS_TABLE_COLUMNS + ["origin_csv", "origin_line"]
+# Rows are numbered in blocks of this many lines of one file, so even a file
+# holding a large share of all records is numbered by many tasks.
+LINE_BLOCK = 1 << 16
+
+
+def _line_block() -> F.Column:
+    return F.floor(F.col("origin_line") / LINE_BLOCK).alias("_block")
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
@@ -126,8 +133,9 @@ def unnumbered_rows(valid: DataFrame, with_copies: bool = False) -> DataFrame:
 def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
     """The feedback table built from valid records, with origin columns; ids
     number the rows in (origin_csv, origin_line) order."""
-    rows = unnumbered_rows(valid, with_copies)
-    return number_in_order(rows, ["origin_csv"], ["origin_line"], "id", start).select(*STORED_COLUMNS)
+    rows = unnumbered_rows(valid, with_copies).withColumn("_block", _line_block())
+    return number_in_order(rows, ["origin_csv", "_block"], ["origin_line"], "id",
+                           start).select(*STORED_COLUMNS)
 
 
 def feedbacks_table(valid: DataFrame) -> DataFrame:
@@ -194,8 +202,10 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
     else:
         kept_anon = t_anon.select(*STORED_COLUMNS, F.lit(False).alias("_changed"))
         new_anon = batch_anon
-    new_rows = new_keyed.unionByName(new_anon.select(*new_keyed.columns))
-    bucket = ["created_at", "origin_csv"] if order == ARRIVAL_ORDER else ["origin_csv"]
+    new_rows = (new_keyed.unionByName(new_anon.select(*new_keyed.columns))
+                .withColumn("_block", _line_block()))
+    bucket = (["created_at", "origin_csv", "_block"] if order == ARRIVAL_ORDER
+              else ["origin_csv", "_block"])
     numbered = number_in_order(new_rows, bucket, ["origin_line"], "id", next_id)
     merged = (kept_keyed.unionByName(kept_anon)
               .unionByName(numbered.select(*STORED_COLUMNS, F.lit(True).alias("_changed"))))

@@ -128,3 +128,13 @@ def test_feedback_line_prints_none(spark):
                                  "session_id long, note_globale int, commentaire string, source_csv string")
     got = [r.line for r in R.feedback_lines(rows).collect()]
     assert got == ["session=7 note=2 | None (source: f.csv)", "session=7 note=1 | a\nb (source: g.csv)"]
+
+
+def test_ids_follow_file_and_line_across_line_blocks(spark, monkeypatch):
+    monkeypatch.setattr(FB, "LINE_BLOCK", 2)
+    rows = feedback_rows(spark, [(f, ln, "1", f"{f}{ln}@example.org", "2025-01-02", "4", "c")
+                                 for f in ("b.csv", "a.csv") for ln in range(2, 9)])
+    table = FB.feedbacks_table(FB.valid_records(FB.staged_records(rows))).collect()
+    by_id = sorted((r.id, r.stagiaire_email) for r in table)
+    want = [f"{f}{ln}@example.org" for f in ("a.csv", "b.csv") for ln in range(2, 9)]
+    assert by_id == list(enumerate(want, start=1))

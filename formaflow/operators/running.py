@@ -1,10 +1,10 @@
 """Running totals that stay parallel when one group is hot.
 
 A window partitioned by the group alone would sort a hot group's rows in one
-task. The total is split in two levels: a coarse order column (for example a
-date) is first aggregated per (group, coarse value), the running sum runs over
-those few aggregated rows, and only rows sharing a coarse value are ordered
-together by the fine tie-breaker.
+task. The total is split in two levels: coarse order columns (for example a
+date and a block of ids) are first aggregated per (group, coarse values), the
+running sum runs over those few aggregated rows, and only rows sharing the
+coarse values are ordered together by the fine tie-breaker.
 """
 
 from __future__ import annotations
@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_total(df: DataFrame, group: Sequence[str], coarse: str, fine: Sequence[str],
-                  value: str, out: str) -> DataFrame:
+def running_total(df: DataFrame, group: Sequence[str], coarse: Sequence[str],
+                  fine: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the group's rows up to this one,
-    ordered by (coarse, *fine). NULL values add nothing; the sum keeps the
-    exact decimal type.
+    ordered by (*coarse, *fine). ``coarse`` must be consistent with that order
+    (a date, then a block of the fine key). NULL values add nothing; the sum
+    keeps the exact decimal type.
     """
-    keys = [*group, coarse]
+    keys = [*group, *coarse]
     per_step = df.groupBy(*keys).agg(F.sum(value).alias("_step"))
-    upto = Window.partitionBy(*group).orderBy(coarse).rowsBetween(
+    upto = Window.partitionBy(*group).orderBy(*coarse).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     per_step = per_step.withColumn("_before", F.sum("_step").over(upto) - F.col("_step"))
     inside = Window.partitionBy(*keys).orderBy(*fine).rowsBetween(

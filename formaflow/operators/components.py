@@ -1,11 +1,10 @@
-"""Connected components of records linked through shared keys.
-
-Records sharing a key value (an email, a name within a session) are linked;
-groups are the transitive closure. No pairs are built: each round, every key
-takes the smallest label of its members and every record the smallest label
-of its keys (min-label propagation over the record-key bipartite graph).
-Each round is two aggregations and is checkpointed; the loop stops when no
-label changes, after a number of rounds bounded by the graph's diameter.
+"""Connected components in a number of rounds that grows with the logarithm of their size.
+
+Links are rewritten by alternating two steps until every node points straight
+at the smallest node of its component. The large-star step links each node's
+larger neighbours to the smallest one it knows, the small-star step does so
+for the smaller ones. Every step is an aggregation and a join, so no group is
+gathered in one place, and each round's links are written out before the next.
 """
 
 from __future__ import annotations
@@ -13,29 +12,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formaflow.runtime import materialize
+from formaflow.runtime import materialize, new_folder, remove_folder
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("low", "high")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.withColumn("least", F.least("least", "node"))
+    return (both.join(least, "node").filter(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("high"), F.col("least").alias("low")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = (links.join(least, "high").filter(F.col("low") > F.col("least"))
+             .select(F.col("low").alias("high"), F.col("least").alias("low")))
+    return moved.union(least).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node named by a link; component is its smallest node.
+
+    ``links`` has two columns of one orderable type. Order, repeats and links
+    of a node to itself make no difference; links with a null end are ignored.
+    """
+    spark = links.sparkSession
+    a, b = (F.col(c) for c in links.columns)
+    own = links.filter(a.isNotNull() & b.isNotNull()).select(
+        F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    folder = new_folder(spark, "links")
+    current = materialize(own.filter("high > low").distinct(), folder)
+    state = None
+    while True:
+        seen = current.agg(F.count("high"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if seen == state or seen[0] == 0:
+            break
+        state, old, folder = seen, folder, new_folder(spark, "links")
+        current = materialize(_small_star(_large_star(current).distinct()), folder)
+        remove_folder(spark, old)
+    return (current.select(F.col("high").alias("node"), F.col("low").alias("component"))
+            .union(current.select("low", "low").distinct()))
 
 
-def connected_components(members: DataFrame, node: str, key: str,
-                         max_rounds: int = 200) -> DataFrame:
-    """(node, group_id) where group_id is the smallest node of the component.
+def connected_components(members: DataFrame, node: str, key: str) -> DataFrame:
+    """(node, group_id) where group_id is the smallest node reachable through shared keys.
 
     ``members`` holds (node, key) memberships; a node without keys is alone.
+    Each key links its members to the smallest of them, so no pairs are built.
     """
-    links = materialize(members.select(node, key).dropna().distinct())
-    labels = materialize(members.select(node).distinct()
-                         .withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        key_min = (links.join(labels, node).groupBy(key)
-                   .agg(F.min("label").alias("key_label")))
-        via_keys = (links.join(key_min, key).groupBy(node)
-                    .agg(F.min("key_label").alias("via")))
-        updated = materialize(
-            labels.join(via_keys, node, "left")
-            .select(node, F.least("label", F.coalesce("via", "label")).alias("label"),
-                    (F.coalesce("via", "label") < F.col("label")).alias("_changed")))
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError("connected components did not converge")
+    keyed = members.select(node, key).dropna().distinct()
+    least = keyed.groupBy(key).agg(F.min(node).alias("_least"))
+    found = linked_components(keyed.join(least, key).select(node, "_least"))
+    return (members.select(node).distinct()
+            .join(found.withColumnRenamed("node", node), node, "left")
+            .select(node, F.coalesce("component", node).alias("group_id")))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_MADE: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -64,18 +65,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no earlier run has used."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(folder)
+    return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a work folder that ``new_folder`` named in this process; any other path is an error."""
+    if folder not in _MADE:
+        raise ValueError("only folders made by this process can be removed")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _MADE.discard(folder)
+
+
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Cut lineage by writing the rows as a Parquet table in the shared folder.
 
     Used where a derived table feeds several later steps or an iteration: a
     lost executor rereads the table instead of recomputing from the raw
     inputs, and later scans of it get column pruning, filter pushdown and size
     statistics (for broadcast decisions), which a checkpointed RDD would not.
+    A caller that passes its own ``folder`` removes it when the rows are no
+    longer needed.
     """
     spark = df.sparkSession
-    path = new_folder(spark, "stage")
+    path = folder or new_folder(spark, "stage")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

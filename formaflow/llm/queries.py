@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formaflow.llm import simhash, token_files, tokens
+from formaflow.llm import mixing, packing, quality, simhash, token_files, tokens
 from formaflow.runtime import materialize, new_folder
 
+QUALITY_BAR = 0.3
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -34,3 +36,36 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for testing: one in five, by checksum of the id."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def quality_model(docs: DataFrame, spark: SparkSession, root: str) -> quality.QualityModel:
+    """The quality model of the labelled documents that are not held out."""
+    labels = _table(spark, root, "labels")
+    return quality.fit_quality(docs, labels.filter(~held_out(F.col("doc_id"))))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from 0 to 1, and whether it reaches the bar of 0.3."""
+    docs = _table(spark, root, "documents")
+    return quality.with_scores(docs, quality_model(docs, spark, root)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= QUALITY_BAR).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight."""
+    plan = mixing.plan_mix(_table(spark, root, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 2048 token ids."""
+    ids = materialize(tokens.with_ids(_table(spark, root, "documents"), tokenizer_file(), end_id=1))
+    return packing.pack(ids).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formaflow.llm import mixing, packing, quality, simhash, token_files, tokens
+from formaflow.llm import (mixing, near_vectors, nearest, packing, quality, simhash, token_files, tokens,
+                           url_rules)
 from formaflow.runtime import materialize, new_folder
 
 QUALITY_BAR = 0.3
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +72,20 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(ids).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near copies among embeddings with equal labels, at a cosine of 0.98 or more; one of each group is kept."""
+    return near_vectors.near_vectors(_table(spark, root, "embeddings"), least=0.98).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed by the crawl rules, and by which one."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_rules.judge_urls(_table(spark, root, "pages"), rules)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return nearest.nearest(_table(spark, root, "embeddings"), asks="vec_id % 50 = 0", k=5)

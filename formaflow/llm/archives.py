@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from formaflow.runtime import materialize
 VERSION, END = "WARC/1.1\r\n", "\r\n\r\n"
 # Bits of the offset that lie within a stretch, from the narrowest to a whole archive.
 STRETCHES = (18, 22, 26, 63)
+_LEAF_TYPES = pa.schema([("archive", pa.int32()), ("offset", pa.int64()), ("length", pa.int64()),
+                         ("record_id", pa.string()), ("hash", pa.string())])
 _LEAF = "archive int, offset long, length long, record_id string, hash string"
 
 
@@ -64,21 +67,19 @@ def record_hashes(spark: SparkSession, folder: str) -> DataFrame:
             .select("archive", F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value")))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, offset = None, 0
-        for batch in batches:
-            rows = []
-            for archive, name, value in zip(*(batch[c].to_pylist() for c in ("archive", "file", "value"))):
-                if name != file:
-                    file, offset = name, 0
-                body = value.removesuffix(END.encode())
-                length = len(body) + len(END) + (len(VERSION) if offset else 0)
-                named = body.partition(b"WARC-Record-ID: ")[2].partition(b"\r\n")[0].decode(errors="replace")
-                rows.append((archive, offset, length, named, hashlib.sha256(body).hexdigest()))
-                offset += length
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
-                    ["archive", "offset", "length", "record_id", "hash"])
+        offset, rows = 0, []
+        read = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("archive", "file", "value"))))
+        for (archive, file, value), after in pairwise(chain(read, [(None, None, None)])):
+            ends = file != after[1]
+            body = value.removesuffix(END.encode()) if ends else value
+            length = len(body) + len(END) + (len(VERSION) if offset else 0)
+            named = body.partition(b"WARC-Record-ID: ")[2].partition(b"\r\n")[0].decode(errors="replace")
+            rows.append(dict(archive=archive, offset=offset, length=length, record_id=named,
+                             hash=hashlib.sha256(body).hexdigest()))
+            offset = 0 if ends else offset + length
+            if ends or len(rows) == 10_000:
+                yield pa.RecordBatch.from_pylist(rows, _LEAF_TYPES)
+                rows = []
 
     return text.mapInArrow(hashed, _LEAF)
 

@@ -28,7 +28,7 @@ def test_damage_is_located(spark, tmp_path):
     assert got == {(f"<urn:page:{i}>", "changed") for i in [*range(3, 3000, 500), 5003]} | {(f"<urn:page:{last}>", "missing")}
     found = record_hashes(spark, good).collect()
     assert len(found) == len(pages)
-    for r in found[::100]:
+    for r in found[::100] + found[-len(ODD_TEXTS):]:
         raw = gzip.open(glob.glob(f"{good}/archive={r.archive}/part-*")[0]).read()[r.offset:r.offset + r.length]
         head, _, body = raw.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and r.record_id.encode() in head and raw.endswith(b"\r\n\r\n")

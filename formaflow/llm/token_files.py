@@ -28,27 +28,27 @@ BLOCK_DDL = ("part int, first long, n long, bits binary, offsets binary, "
              "doc_ids array<long>, lengths array<long>")
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            n = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            n[:len(total)] += total
-            total = n
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
-
-
-def write_token_files(tokens: DataFrame, folder: str) -> None:
-    """Write (doc_id, ids) rows, ids being packed 32-bit integers, in ascending doc_id order.
+def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> None:
+    """Write (doc_id, ids) rows, ids being packed integers of ``width`` bytes, in ascending doc_id order.
 
     ``tokens`` is read twice, so it should be a stored table. Documents with a
     null id come first; repeated rows are written as often as they occur. Ids
     are below 2^20 at most, as those of any tokenizer are; the driver holds one
     number for each.
     """
-    spark = tokens.sparkSession
-    counts = (tokens.select("ids").mapInArrow(_counts, "id long, n long")
+    spark, kind = tokens.sparkSession, f"<u{width}"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                n = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
+                n[:len(total)] += total
+                total = n
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
+
+    counts = (tokens.select("ids").mapInArrow(count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     totals = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     totals[counts["id"]] = counts["n"]
@@ -67,7 +67,7 @@ def write_token_files(tokens: DataFrame, folder: str) -> None:
         for batch in batches:
             for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["ids"]):
                 docs.append(doc_id)
-                ids.append(np.frombuffer(packed.as_py(), "<u4"))
+                ids.append(np.frombuffer(packed.as_py(), kind))
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
                     yield block()

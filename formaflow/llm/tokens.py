@@ -3,82 +3,91 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-PIECES = re.compile(r"\s*\S+|\s+")
-SEPARATORS = re.compile("[\x1c-\x1f]")
-BREAK = re.compile(r"(?<=\S)(?=\s)")
-SEGMENT = 1 << 20
-REMEMBERED = 600_000
+# A space after white space; elsewhere a text may be cut before each space.
+_RUN_OF_SPACE = r"[\s\x0b\x{85}\p{Z}] "
+REMEMBERED = 400_000
+TEXTS_AT_ONCE = 2_000
 
 
 class Encoder:
-    """Encodes a text word by word, remembering the ids of words seen before.
+    """Encodes texts word by word, remembering the ids of words.
 
-    Byte-level tokenizers split a text between a word and the white space after
-    it before they do anything else, so a text's ids are those of its words
-    (each with the white space before it) in a row. Python counts four control
-    characters as white space that the tokenizer does not; a text with one of
-    them is encoded in one piece. The string of a special token is ordinary text.
+    Byte-level tokenizers split a text before the space that follows a word,
+    before they do anything else, so a text's ids are those of its words in a
+    row, each with its space. Texts with runs of white space are encoded as they
+    are. The string of a special token is ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, width: int):
+        self.kind = {2: "H", 4: "I"}[width]
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; a null text has none."""
-        return b"".join(self._segment(s) for s in _segments(text or ""))
-
-    def _segment(self, text: str) -> bytes:
-        pieces = [text] if SEPARATORS.search(text) else PIECES.findall(text)
-        new = list(set(pieces).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
-
-
-def _segments(text: str) -> Iterator[str]:
-    start = 0
-    while start < len(text):
-        cut = BREAK.search(text, start + SEGMENT)
-        end = cut.start() if cut and not SEPARATORS.search(text) else len(text)
-        yield text[start:end]
-        start = end
-
-
-_ENCODERS: dict[str, Encoder] = {}
-
-
-def encoder(path: str) -> Encoder:
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word; words not seen for long are forgotten."""
+        if len(self.recent) > REMEMBERED:
+            self.earlier, self.recent = self.recent, {}
+        unknown = []
+        for word in set(words).difference(self.recent):
+            if word in self.earlier:
+                self.recent[word] = self.earlier[word]
+            else:
+                unknown.append(word)
+        for word, found in zip(unknown, self.tokenizer.encode_batch(unknown, add_special_tokens=False)):
+            self.recent[word] = array(self.kind, found.ids).tobytes()
+        return list(map(self.recent.__getitem__, words))
+
+    def __call__(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """Each text's ids and then ``end``, as packed integers of the encoder's width; null counts as empty."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, _RUN_OF_SPACE)
+        some = texts.filter(whole).to_pylist()
+        plain = [array(self.kind, x.ids).tobytes() + end for x in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+        place = np.argsort(np.argsort(np.asarray(whole), kind="stable"))
+        return pa.concat_arrays([self._by_words(texts.filter(pc.invert(whole)), end), pa.array(plain, pa.binary())]).take(pa.array(place))
+
+    def _by_words(self, texts: pa.Array, end: bytes) -> pa.Array:
+        split = pc.split_pattern(texts, " ")
+        begins = np.asarray(split.offsets)
+        begins = begins - begins[0]
+        later, first = split.flatten().dictionary_encode(), split.flatten().take(pa.array(begins[:-1])).dictionary_encode()
+        ids = self._ids([f" {w}" for w in later.dictionary.to_pylist()] + first.dictionary.to_pylist()) + [end]
+        codes = np.array(later.indices)
+        codes[begins[:-1]] = np.asarray(first.indices) + len(later.dictionary)
+        pieces = pa.array(ids, pa.binary()).take(pa.array(np.insert(codes, begins[1:], len(ids) - 1)))
+        # The pieces lie in a row, so a text's ids run from its first piece to its last.
+        ends = np.asarray(np.frombuffer(pieces.buffers()[1], np.int32)[begins + np.arange(len(begins))])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends.tobytes()), pieces.buffers()[2]])
+
+
+@cache
+def encoder(path: str, width: int = 4) -> Encoder:
     """This process's encoder for a tokenizer file; workers keep it from task to task."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = Encoder(path)
-    return _ENCODERS[path]
+    return Encoder(path, width)
 
 
-def with_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids) for every row: the text's ids and then ``end_id``, as packed 32-bit integers.
+def with_ids(docs: DataFrame, tokenizer: str, end_id: int, width: int = 4) -> DataFrame:
+    """(doc_id, ids) for every row: the text's ids and then ``end_id``, as packed little-endian integers.
 
-    A null or empty text has the end id alone. Repeated rows stay.
+    ``width`` is their number of bytes, 4 or 2; two hold ids below 65,536. A null or empty text has the end id alone. Repeated rows stay.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        ids_of, end = encoder(tokenizer, width), np.array([end_id], f"<u{width}").tobytes()
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                ids = [ids_of(text) + end for text in part["text"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())],
-                                                 ["doc_id", "ids"])
+            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids_of(part["text"], end)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")

@@ -6,6 +6,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -15,20 +17,20 @@ from formaflow.llm.token_files import read_token_files, write_token_files
 from tests.llm.conftest import ODD_TEXTS
 
 
-@settings(max_examples=300, deadline=None)
-@given(text=st.text(st.sampled_from("ab é'st1,!\t\n\x0b\x1c\x1f\x85  　中"), max_size=30))
-def test_word_by_word_equals_the_whole_text(tokenizer, text):
-    plain = tokens.encoder(tokenizer).tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(tokens.encoder(tokenizer)(text), "<u4").tolist() == plain
+_TEXT = st.text(st.sampled_from("ab é'st1,! \t\n\x0b\x1c\x1f\x85\xa0\u3000中 "), max_size=30)
 
 
-def test_long_texts_are_cut_at_words(tokenizer, monkeypatch):
-    monkeypatch.setattr(tokens, "SEGMENT", 50)
+@settings(max_examples=150, deadline=None)
+@given(texts=st.lists(st.none() | _TEXT, max_size=5), limit=st.sampled_from([3, 1000]))
+def test_word_by_word_equals_the_whole_text(tokenizer, texts, limit):
+    tokens.REMEMBERED, before = limit, tokens.REMEMBERED
+    try:
+        got = tokens.encoder(tokenizer)(pa.array(["x", *texts], pa.string()).slice(1), b"endx").to_pylist()
+    finally:
+        tokens.REMEMBERED = before
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    for text in ODD_TEXTS[1:]:
-        got = np.frombuffer(tokens.Encoder(tokenizer)(text), "<u4").tolist()
-        assert got == plain.encode(text, add_special_tokens=False).ids
+    want = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() + b"endx" for t in texts]
+    assert got == want
 
 
 @settings(max_examples=60, deadline=None)
@@ -57,11 +59,12 @@ def test_unlimited_lengths_cost_as_much_as_huffman():
     assert int((counts * huffman.code_lengths(counts, 20)).sum()) == cost
 
 
-def test_files_give_back_every_document(spark, tokenizer, tmp_path):
+@pytest.mark.parametrize("width", [2, 4])
+def test_files_give_back_every_document(spark, tokenizer, tmp_path, width):
     rows = [(i * 3 - 9, t, "extra") for i, t in enumerate(ODD_TEXTS)]
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    write_token_files(tokens.with_ids(docs, tokenizer, 2), str(tmp_path / "set"))
+    write_token_files(tokens.with_ids(docs, tokenizer, 2, width), str(tmp_path / "set"), width)
     got = {r.doc_id: r for r in read_token_files(spark, str(tmp_path / "set")).collect()}
     plain, start = Tokenizer.from_file(tokenizer), 0
     plain.encode_special_tokens = True

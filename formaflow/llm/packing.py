@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formaflow.llm.tokens import stored_ids
+
 WINDOW = 2048
 SHARD_IDS = 4_000_000
 K1, B = 1.2, 0.75
@@ -112,11 +114,12 @@ def _powers_of_two(window: list[tuple[int, int, int]]) -> Iterator[list[tuple[in
 def pack(tokens: DataFrame) -> DataFrame:
     """Pieces (doc_id, doc_tokens, start, ids, sequence_id, offset) of sequences of at most 2048 ids.
 
-    ``tokens`` has (doc_id, ids) rows, ids packed as 32-bit integers, and is read
-    more than once, so it should be a stored table. Every id lies in exactly one
-    piece; a row without ids has none. Repeated rows are packed one by one.
+    ``tokens`` has (doc_id, ids) rows, ids packed as 32-bit integers. Every id lies
+    in exactly one piece; a row without ids has none. Repeated rows are packed
+    one by one.
     """
-    total = tokens.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    pieces = stored_ids(cut_windows(tokens))
+    total = pieces.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
     shards = max(1, round(total / 4 / SHARD_IDS))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,5 +158,5 @@ def pack(tokens: DataFrame) -> DataFrame:
                 n += 1
             yield packed(rows)
 
-    return (cut_windows(tokens).repartitionByRange(shards, "near", "doc_id", "start")
+    return (pieces.repartitionByRange(shards, "near", "doc_id", "start")
             .mapInArrow(fill, _PACKED))

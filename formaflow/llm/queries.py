@@ -25,13 +25,6 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def stored_ids(ids: DataFrame) -> DataFrame:
-    """The rows read from a table in the shared folder; zstandard halves what token ids take."""
-    folder = new_folder(ids.sparkSession, "ids")
-    ids.write.option("compression", "zstd").parquet(folder)
-    return ids.sparkSession.read.schema(ids.schema).parquet(folder)
-
-
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-copy group of every document: 4-word shingles, at most 4 differing bits."""
     found = simhash.near_copies(_table(spark, root, "documents"), shingle=4, max_bits=4)
@@ -42,7 +35,7 @@ def token_file_digest(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as compressed token ids, read them back, and report each one's place and checksum."""
     folder = new_folder(spark, "tokens")
     ids = tokens.with_ids(_table(spark, root, "documents"), tokenizer_file(), end_id=2, width=2)
-    token_files.write_token_files(stored_ids(ids), folder, width=2)
+    token_files.write_token_files(tokens.stored_ids(ids), folder, width=2)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
@@ -75,7 +68,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 token ids."""
-    ids = stored_ids(tokens.with_ids(_table(spark, root, "documents"), tokenizer_file(), end_id=1))
+    ids = tokens.with_ids(_table(spark, root, "documents"), tokenizer_file(), end_id=1)
     return packing.pack(ids).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -17,7 +17,7 @@ from formaflow.llm.token_files import read_token_files, write_token_files
 from tests.llm.conftest import ODD_TEXTS
 
 
-_TEXT = st.text(st.sampled_from("ab é'st1,! \t\n\x0b\x1c\x1f\x85\xa0\u3000中 "), max_size=30)
+_TEXT = st.text(st.sampled_from("abZ.-%é'st1,! \t\n\x0b\x1c\x1f\x85\xa0\u3000中 "), max_size=30)
 
 
 @settings(max_examples=150, deadline=None)

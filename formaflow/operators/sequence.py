@@ -29,7 +29,8 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], value: str,
               .withColumn("_part", F.spark_partition_id()))
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumn("_local", F.sum(value).over(local) - F.col(value))
+    # Stored, as it is read twice: computed again, its ranges could begin elsewhere.
+    ranged = materialize(ranged.withColumn("_local", F.sum(value).over(local) - F.col(value)))
     totals = ranged.groupBy("_part").agg(F.sum(value).alias("_part_total"))
     # One row per partition: bounded by the partition count, not the data.
     across = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

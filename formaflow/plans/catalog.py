@@ -113,8 +113,8 @@ class Catalog:
 
     @cached_property
     def contract_file_status(self) -> DataFrame:
-        return materialize(C.file_status(self.contract_elements_flagged, self.clients_table,
-                                         self.sessions_table))
+        return materialize(C.file_status(self.contract_files, self.contract_elements_flagged,
+                                         self.clients_table, self.sessions_table))
 
     @cached_property
     def contracts_table(self) -> DataFrame:

@@ -17,8 +17,9 @@ from formaflow import schema as S
 VALUE_COLUMNS = ["client_id", "session_id", "statut", "montant_ht", "date_signature"]
 
 
-def file_status(elements: DataFrame, clients: DataFrame, sessions: DataFrame) -> DataFrame:
-    """(file_name, received_at, elements, accepted) per distinct file."""
+def file_status(files: DataFrame, elements: DataFrame, clients: DataFrame,
+                sessions: DataFrame) -> DataFrame:
+    """(file_name, received_at, elements, accepted) per distinct file; an empty array is accepted."""
     known_clients = clients.select(F.col("id").alias("client_id"), F.lit(True).alias("_client"))
     known_sessions = sessions.select(F.col("id").alias("session_id"), F.lit(True).alias("_session"))
     null_field = F.lit(False)
@@ -28,10 +29,14 @@ def file_status(elements: DataFrame, clients: DataFrame, sessions: DataFrame) ->
            | F.col("_client").isNull() | F.col("_session").isNull())
     judged = (elements.join(known_clients, "client_id", "left")
               .join(known_sessions, "session_id", "left"))
-    return judged.groupBy("file_name").agg(
+    found = judged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("elements"), (F.count_if(bad) == 0).alias("accepted"))
+    given = files.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("elements"),
-        (F.count_if(bad) == 0).alias("accepted"))
+        F.bool_or(F.col("body").rlike(r"^\s*\[\s*\]\s*$")).alias("_empty"))
+    return given.join(found, "file_name", "left").select(
+        "file_name", "received_at", F.coalesce("elements", F.lit(0)).alias("elements"),
+        F.coalesce("accepted", "_empty").alias("accepted"))
 
 
 def accepted_elements(elements: DataFrame, status: DataFrame) -> DataFrame:

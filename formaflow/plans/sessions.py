@@ -25,7 +25,6 @@ from formaflow import schema as S
 from formaflow.functions import registration_number, strict_date
 from formaflow.operators.keyed import last_per_key
 from formaflow.operators.rules import ordered_reasons, reasons
-from formaflow.operators.sequence import exclusive_prefix_sum
 from formaflow.operators.versions import version_history
 from formaflow.runtime import materialize
 from formaflow.sources.crawl import crawl_items
@@ -118,9 +117,8 @@ class SessionRuns:
     def _runs(self) -> DataFrame:
         runs = self.items.groupBy("run_id").agg(
             F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("items"))
-        ordered = exclusive_prefix_sum(runs.withColumn("_one", F.lit(1)),
-                                       ["fetched_at", "run_id"], "_one", "seq")
-        return ordered.withColumn("seq", F.col("seq") + 1).drop("_one")
+        # Runs are compared, sorted and joined by this pair wherever their order matters.
+        return runs.withColumn("seq", F.struct("fetched_at", "run_id"))
 
     def _static(self, runs: DataFrame) -> DataFrame:
         item_bad = session_item_errors(self.items).groupBy("run_id").agg(

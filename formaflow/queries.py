@@ -150,32 +150,29 @@ def duplicate_feedback_records(spark: SparkSession, root: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------
 
 def top_sessions(spark: SparkSession, root: str) -> DataFrame:
-    cat = Catalog(spark, root)
-    return R.top_sessions(cat.sessions_table, cat.trainees_table)
+    return named_report(spark, root, "top_sessions")
 
 
 def trainees_per_session(spark: SparkSession, root: str) -> DataFrame:
-    cat = Catalog(spark, root)
-    return R.trainees_per_session(cat.sessions_table, cat.clients_table, cat.trainees_table)
+    return named_report(spark, root, "trainees_per_session")
 
 
 def active_contracts(spark: SparkSession, root: str) -> DataFrame:
-    cat = Catalog(spark, root)
-    return R.active_contracts(cat.contracts_table, cat.clients_table)
+    return named_report(spark, root, "active_contracts")
 
 
 def recent_feedbacks(spark: SparkSession, root: str, as_of: str = RECENT_AS_OF) -> DataFrame:
-    return R.recent_feedbacks(Catalog(spark, root).feedback_unnumbered, as_of)
+    return named_report(spark, root, "recent_feedbacks", as_of=as_of)
 
 
 def feedbacks_by_rating(spark: SparkSession, root: str, note_min: int = 1,
                         note_max: int = 5) -> DataFrame:
-    return R.feedbacks_by_rating(Catalog(spark, root).feedback_unnumbered, note_min, note_max)
+    return named_report(spark, root, "feedbacks_by_rating", note_min=note_min, note_max=note_max)
 
 
 def feedback_lines(spark: SparkSession, root: str, note_min: int = 1,
                    note_max: int = 5) -> DataFrame:
-    return R.feedback_lines(feedbacks_by_rating(spark, root, note_min, note_max))
+    return named_report(spark, root, "feedback_lines", note_min=note_min, note_max=note_max)
 
 
 def session_fill_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -329,8 +326,10 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     results = [jobs.ingest_sessions(cat), jobs.load_contracts(cat), jobs.ingest_feedbacks(cat),
                jobs.apply_retention(cat, RETENTION_AS_OF)]
     rows = [(name, path) for r in results for name, path in r.tables.items()]
-    for name in REPORTS:
-        path = jobs.write_table(named_report(spark, root, name), f"report_{name}")
+    # From here on the catalog's feedback is the retained table, so no report shows what was purged.
+    cat.feedback_unnumbered = spark.read.parquet(results[-1].tables["feedbacks_table"]).drop("id")
+    for name, report in REPORTS.items():
+        path = jobs.write_table(report(cat), f"report_{name}")
         rows.append((f"report:{name}", path))
     written = spark.createDataFrame(rows, "step string, path string")
     return written
@@ -338,13 +337,19 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reports by name -------------------------------------------------------------
 
+def _by_rating(cat: Catalog, note_min: int = 1, note_max: int = 5) -> DataFrame:
+    return R.feedbacks_by_rating(cat.feedback_unnumbered, note_min, note_max)
+
+
 REPORTS: dict[str, Callable[..., DataFrame]] = {
-    "top_sessions": top_sessions,
-    "trainees_per_session": trainees_per_session,
-    "active_contracts": active_contracts,
-    "recent_feedbacks": recent_feedbacks,
-    "feedbacks_by_rating": feedbacks_by_rating,
-    "feedback_lines": feedback_lines,
+    "top_sessions": lambda cat: R.top_sessions(cat.sessions_table, cat.trainees_table),
+    "trainees_per_session": lambda cat: R.trainees_per_session(
+        cat.sessions_table, cat.clients_table, cat.trainees_table),
+    "active_contracts": lambda cat: R.active_contracts(cat.contracts_table, cat.clients_table),
+    "recent_feedbacks": lambda cat, as_of=RECENT_AS_OF: R.recent_feedbacks(
+        cat.feedback_unnumbered, as_of),
+    "feedbacks_by_rating": _by_rating,
+    "feedback_lines": lambda cat, **bounds: R.feedback_lines(_by_rating(cat, **bounds)),
 }
 
 
@@ -352,10 +357,11 @@ def named_report(spark: SparkSession, root: str, name: str, **bounds) -> DataFra
     """Run a report by name; an unknown name fails listing the valid ones."""
     if name not in REPORTS:
         raise KeyError(f"unknown report {name!r}; valid reports: {', '.join(sorted(REPORTS))}")
-    return REPORTS[name](spark, root, **bounds)
+    return REPORTS[name](Catalog(spark, root), **bounds)
 
 
-def run_named_report(spark: SparkSession, root: str, name: str = "feedback_lines",
-                     note_min: int = 1, note_max: int = 2) -> DataFrame:
-    """The assistant's entry point: here the low-rating feedback lines."""
-    return named_report(spark, root, name, note_min=note_min, note_max=note_max)
+def run_named_report(spark: SparkSession, root: str, name: str | None = None, **bounds) -> DataFrame:
+    """The assistant's entry point: a report with the bounds given; without a name, the low-rating lines."""
+    if name is None:
+        name, bounds = "feedback_lines", {"note_min": 1, "note_max": 2} | bounds
+    return named_report(spark, root, name, **bounds)

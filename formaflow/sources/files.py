@@ -18,6 +18,7 @@ numbers are ranks within a file, so no step orders rows across files.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +43,10 @@ TRAINEE_PAGE = T.StructType([
 ])
 
 
+# A body that does not parse, such as a truncated page, stops the read.
+FAIL = {"mode": "FAILFAST"}
+
+
 def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -66,18 +71,24 @@ def read_feedback_csv(spark: SparkSession, pattern: str, sep: str = ";") -> Data
     frames = []
     for header, paths in file_headers(spark, pattern).items():
         names = [h.strip().strip('"') for h in header.split(sep)]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_record"]])
         df = (spark.read.schema(schema)
               .options(header=True, sep=sep, multiLine=True, quote='"', escape='"',
-                       mode="PERMISSIVE", encoding="UTF-8")
+                       mode="PERMISSIVE", encoding="UTF-8",
+                       columnNameOfCorruptRecord="_record")
               .csv(paths)
               .withColumn("_order", F.monotonically_increasing_id())
               .withColumn("source_csv", F.col("_metadata.file_name"))
               .withColumn("received_at",
                           F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
+        # The reader gives null for blank fields as for absent ones. Only a record with
+        # another number of fields than the header comes with its text, to count them.
+        unquoted = F.regexp_replace("_record", r'"(?:[^"]|"")*"', "")
+        fields = F.coalesce(F.size(F.split(unquoted, re.escape(sep))), F.lit(len(names)))
+        fields = F.when(F.col("_record").isNull(), len(names)).otherwise(fields)
         for f in FEEDBACK_FIELDS:
-            if f not in names:
-                df = df.withColumn(f, F.lit(None).cast("string"))
+            blank = F.when(fields > names.index(f), "") if f in names else F.lit(None)
+            df = df.withColumn(f, F.coalesce(f, blank) if f in names else blank.cast("string"))
         frames.append(df.select("source_csv", "received_at", "_order", *FEEDBACK_FIELDS))
     if not frames:
         return spark.createDataFrame([], S.FEEDBACK_ROWS)
@@ -99,14 +110,14 @@ def read_session_responses(spark: SparkSession, pattern: str) -> DataFrame:
     parsed = files.select(
         F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("bigint").alias("run_id"),
         F.col("received_at").alias("fetched_at"),
-        F.posexplode(F.from_json("body", SESSIONS_RESPONSE)["items"]).alias("pos", "it"))
+        F.posexplode(F.from_json("body", SESSIONS_RESPONSE, FAIL)["items"]).alias("pos", "it"))
     return parsed.select("run_id", F.col("pos").cast("int").alias("pos"), "fetched_at", "it.*")
 
 
 def read_trainee_pages(spark: SparkSession, pattern: str) -> DataFrame:
     """Saved trainee pages (``<run_id>_<page_no>.json``) as trainee pages."""
     files = _whole_files(spark, pattern)
-    page = F.from_json("body", TRAINEE_PAGE)
+    page = F.from_json("body", TRAINEE_PAGE, FAIL)
     return files.select(
         F.regexp_extract("file_name", r"^([0-9]+)_", 1).cast("bigint").alias("run_id"),
         F.regexp_extract("file_name", r"_([0-9]+)\.json$", 1).cast("int").alias("page_no"),

@@ -6,20 +6,14 @@ pushdown reach the Parquet scan and undeclared fields are never read.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from formaflow import schema as S
 
 
 def _read(spark: SparkSession, root: str, name: str, declared) -> DataFrame:
-    """The table, or an empty DataFrame of the declared schema if it is absent."""
-    try:
-        return spark.read.schema(declared).parquet(f"{root.rstrip('/')}/{name}.parquet")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], declared)
+    """The table; one that is absent is an error, since a mistyped folder would read as no data."""
+    return spark.read.schema(declared).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def feedback_rows(spark: SparkSession, root: str) -> DataFrame:

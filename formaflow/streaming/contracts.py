@@ -61,7 +61,7 @@ class ContractStream:
         fresh = files.join(applied, "file_name", "left_anti")
         elements = contract_elements_with_flags(fresh).persist()
         try:
-            status = C.file_status(elements, self.clients, self.sessions)
+            status = C.file_status(fresh, elements, self.clients, self.sessions)
             accepted = (C.accepted_elements(elements, status)
                         .withColumn("created_at", F.col("received_at")))
             merged = upsert(self.table(before=batch_id), accepted, ["id"],

@@ -7,8 +7,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from formaflow.sources import files
+from formaflow.sources import files, raw
 from formaflow.sources.contracts import contract_elements
 
 
@@ -93,8 +94,6 @@ def test_saved_responses_never_expose_personal_fields(spark):
     assert "0600000000" not in str(page)
 
 
-def test_absent_table_reads_empty_with_its_schema(spark):
-    from formaflow.schema import CONTRACT_FILES
-    from formaflow.sources import raw
-    df = raw.contract_files(spark, _folder())
-    assert df.schema == CONTRACT_FILES and df.count() == 0
+def test_absent_table_is_an_error(spark):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        raw.contract_files(spark, _folder())

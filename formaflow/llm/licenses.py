@@ -33,8 +33,8 @@ LEAST_SHARED = 2
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words; digits with dots inside, such as 2.0, are one word."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"), 1)
+    """Different lower-case words; digits with dots inside, such as 2.0, are one word."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"), 1))
 
 
 def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
@@ -54,14 +54,20 @@ def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
     if weights is None:
         return files.select("path", F.lit(None).cast("string").alias("license"), F.lit(0.0).alias("cosine")).limit(0)
 
+    def idf(word: Column) -> Column:
+        return rarest - F.log(F.coalesce(F.element_at(weights, word), F.lit(1.0))) + F.lit(0.1)
+
+    # A line's cosine is at most the known words' part of its length, so most lines need not be taken apart.
+    known_part = F.aggregate("shared", F.lit(0.0), lambda total, word: total + idf(word) ** 2)
+    other_part = (F.size("words") - F.size("shared")) * (rarest + F.lit(0.1)) ** 2
+    close = (F.size("shared") >= LEAST_SHARED) & (known_part >= (known_part + other_part) * (LEAST_COSINE**2 - 1e-9))
+
     def weighed(table: DataFrame, *keys: str) -> DataFrame:
         """(keys, word, weight, norm): the table's words with their TF-IDF weight and their text's length."""
-        tf = table.select(*keys, F.explode("words").alias("word")).groupBy(*keys, "word").count()
-        idf = rarest - F.log(F.coalesce(F.element_at(weights, F.col("word")), F.lit(1.0))) + F.lit(0.1)
-        tf = tf.withColumn("weight", F.col("count") * idf)
-        return tf.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys))))
+        words = table.select(*keys, F.explode("words").alias("word")).distinct().withColumn("weight", idf(F.col("word")))
+        return words.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys))))
 
-    near = weighed(lines.filter(F.size("shared") >= LEAST_SHARED), "path", "line").alias("f")
+    near = weighed(lines.filter(close), "path", "line").alias("f")
     model = weighed(notices.dropDuplicates(["license", "notice"]), "license", "notice").alias("n")
     cosine = F.sum(F.col("f.weight") * F.col("n.weight") / F.col("f.norm") / F.col("n.norm"))
     return (near.join(model, F.col("f.word") == F.col("n.word")).groupBy("path", "line", "license", "notice")

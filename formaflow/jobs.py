@@ -1,13 +1,14 @@
 """Jobs that check and write the stored tables, all or nothing.
 
-Each job runs every check first and writes only when all pass; tables are
-written to a new folder under the shared checkpoint folder, never over a
-path being read. A job returns its summary DataFrame; the written paths are
-kept on the job result for callers that chain jobs.
+Tables are written to a new folder under the shared checkpoint folder, never
+over a path being read, and are kept only if every check on them passes. A job
+returns its summary and the paths it wrote: a later job or report reads them by
+``Catalog(spark, root, tables)``, and new deliveries merge into them by ``into``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,10 @@ from formaflow import schema as S
 from formaflow.operators.checks import missing_references
 from formaflow.plans import contracts as C
 from formaflow.plans import feedback as FB
+from formaflow.operators.upsert import upsert
 from formaflow.plans.catalog import Catalog
-from formaflow.runtime import materialize, new_folder
+from formaflow.plans.sessions import SessionRuns
+from formaflow.runtime import materialize, new_folder, remove_folder
 
 
 class ConstraintViolation(RuntimeError):
@@ -37,19 +40,32 @@ def write_table(df: DataFrame, name: str) -> str:
     return path
 
 
-def _fail_if_any(df: DataFrame, what: str) -> None:
-    if df.limit(1).count() > 0:
+def write_checked(df: DataFrame, name: str, violations: Callable[[DataFrame], DataFrame], what: str) -> str:
+    """Write the table once and check what was written; on a violation it is removed and the job fails."""
+    spark, path = df.sparkSession, write_table(df, name)
+    if not violations(spark.read.parquet(path)).isEmpty():
+        remove_folder(spark, path)
         raise ConstraintViolation(what)
+    return path
 
 
-def ingest_sessions(cat: Catalog) -> JobResult:
-    """Apply every run, each all or nothing; write clients, sessions, trainees."""
-    report = cat.session_runs.ingest_report()
-    tables = {
-        "clients_table": write_table(cat.clients_table, "clients_table"),
-        "sessions_table": write_table(cat.sessions_table, "sessions_table"),
-        "trainees_table": write_table(cat.trainees_table, "trainees_table"),
-    }
+def _summary(df: DataFrame) -> DataFrame:
+    """A job's report in a folder of its own, so that it outlives what the job staged."""
+    return materialize(df, new_folder(df.sparkSession, "report"))
+
+
+def ingest_sessions(cat: Catalog, into: Catalog | None = None) -> JobResult:
+    """Apply every run, each all or nothing; write clients, sessions, trainees.
+
+    With ``into``, the catalog's runs are new ones and merge into its stored tables.
+    """
+    names = ("clients_table", "sessions_table", "trainees_table")
+    runs = cat.session_runs if into is None else SessionRuns(
+        cat.session_items, cat.trainee_pages, stored={name: getattr(into, name) for name in names})
+    report = _summary(runs.ingest_report())
+    tables = {name: write_table(getattr(runs, name)(), name) for name in names}
+    for name, path in tables.items():
+        cat.store(name, path)
     return JobResult(report, tables)
 
 
@@ -63,66 +79,67 @@ def feedback_violations(stored: DataFrame, sessions: DataFrame) -> DataFrame:
         too_long.select(F.lit("feedback.bounds").alias("relation")))
 
 
-def ingest_feedbacks(cat: Catalog) -> JobResult:
-    """Load all records as one unit; quarantine rejects; write the table."""
-    cat.reuse("feedback_staged", "feedback_stored")
-    stored = cat.feedback_stored
-    _fail_if_any(feedback_violations(stored, cat.sessions_table),
-                 "feedback rows break a constraint; nothing written")
-    tables = {
-        "feedbacks_table": write_table(stored, "feedbacks_table"),
-        "feedback_quarantine": write_table(cat.feedback_rejects, "feedback_quarantine"),
-    }
-    return JobResult(FB.ingest_counts(cat.feedback_staged, stored), tables)
-
+def ingest_feedbacks(cat: Catalog, into: Catalog | None = None) -> JobResult:
+    """Load all records as one unit; quarantine rejects; write the table.
 
-def load_contracts(cat: Catalog) -> JobResult:
-    report = C.load_report(cat.contract_elements, cat.contract_file_status)
-    tables = {"contracts_table": write_table(cat.contracts_table, "contracts_table")}
-    return JobResult(report, tables)
+    With ``into``, the catalog's records are new deliveries and merge into its
+    stored table. A delivery that comes again changes nothing.
+    """
+    last, rows = 0, cat.feedback_stored if into is None else None
+    if into is not None:
+        last = _next_id(into.feedback_stored)
+        rows = FB.merge_batch(into.feedback_stored, cat.feedback_valid, last, idempotent=True)
+    sessions = (into or cat).sessions_table
+    path = write_checked(rows, "feedbacks_table", lambda t: feedback_violations(t, sessions),
+                         "feedback rows break a constraint; nothing written")
+    tables = {"feedbacks_table": path, "feedback_quarantine": write_table(cat.feedback_rejects, "feedback_quarantine")}
+    stored = cat.spark.read.parquet(path)
+    cat.store("feedbacks_table", path)
+    return JobResult(_summary(FB.ingest_counts(cat.feedback_staged, stored.filter(F.col("id") > last))), tables)
 
 
-def retained_table(cat: Catalog, as_of: str) -> DataFrame:
-    return FB.retain(cat.feedback_stored, as_of)
+def load_contracts(cat: Catalog, into: Catalog | None = None) -> JobResult:
+    """Load every accepted contract file; with ``into``, new files merge into its stored table."""
+    table = cat.contracts_table
+    if into is not None:
+        table = upsert(into.contracts_table, table, ["id"], ["created_at"], C.VALUE_COLUMNS, ["created_at"])
+    tables = {"contracts_table": write_table(table, "contracts_table")}
+    return JobResult(_summary(C.load_report(cat.contract_elements, cat.contract_file_status)), tables)
 
 
 def apply_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
-    """Purge and pseudonymise with one as_of; write only if keys stay unique."""
-    retained = materialize(retained_table(cat, as_of))
-    _fail_if_any(FB.key_clashes(retained), "retention would make two rows share a key")
-    tables = {"feedbacks_table": write_table(retained, "feedbacks_retained")}
-    return JobResult(FB.retention_counts(cat.feedback_stored, as_of), tables)
+    """Purge and pseudonymise with one as_of; keep the result only if keys stay unique."""
+    before = cat.feedback_stored
+    path = write_checked(FB.retain(before, as_of), "feedbacks_retained", FB.key_clashes,
+                         "retention would make two rows share a key")
+    return JobResult(_summary(FB.retention_counts(before, as_of)), {"feedbacks_table": path})
 
 
 def _next_id(df: DataFrame) -> int:
     return df.agg(F.max("id")).first()[0] or 0
 
 
+def _table_result(cat: Catalog, path: str) -> JobResult:
+    return JobResult(cat.spark.read.parquet(path).select(*S.FEEDBACKS_TABLE_COLUMNS), {"feedbacks_table": path})
+
+
 def reload_feedbacks(cat: Catalog, idempotent: bool = False) -> JobResult:
-    """Load every valid record again into the loaded table."""
-    cat.reuse("feedback_valid")
+    """Load every valid record again into the loaded table.
+
+    In idempotent mode, records without email match by their file and line.
+    """
+    cat.reuse("feedback_stored")
     target = cat.feedback_stored
-    if idempotent:
-        # Loading into an empty table, then reloading; each load matches
-        # records without email by their file and line.
-        empty = target.limit(0)
-        first = materialize(FB.merge_batch(empty, cat.feedback_valid, 0, idempotent=True))
-        target = first
-    merged = materialize(FB.merge_batch(target, cat.feedback_valid, _next_id(target),
-                                        idempotent=idempotent))
-    path = write_table(merged, "feedbacks_reloaded")
-    return JobResult(merged.select(*S.FEEDBACKS_TABLE_COLUMNS), {"feedbacks_table": path})
+    merged = FB.merge_batch(target, cat.feedback_valid, _next_id(target), idempotent=idempotent)
+    return _table_result(cat, write_table(merged, "feedbacks_reloaded"))
 
 
 def ingest_feedbacks_with_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Reload into a retained table, applying retention to records first."""
-    cat.reuse("feedback_valid")
-    target = materialize(retained_table(cat, as_of))
-    batch = FB.retain_records(cat.feedback_valid, as_of)
-    merged = materialize(FB.merge_batch(target, batch, _next_id(target)))
-    _fail_if_any(FB.key_clashes(merged), "reload would make two rows share a key")
-    path = write_table(merged, "feedbacks_retained_reloaded")
-    return JobResult(merged.select(*S.FEEDBACKS_TABLE_COLUMNS), {"feedbacks_table": path})
+    target = materialize(FB.retain(cat.feedback_stored, as_of))
+    merged = FB.merge_batch(target, FB.retain_records(cat.feedback_valid, as_of), _next_id(target))
+    return _table_result(cat, write_checked(merged, "feedbacks_retained_reloaded", FB.key_clashes,
+                                            "reload would make two rows share a key"))
 
 
 def expire_old_records(cat: Catalog, as_of: str = "2028-07-01", months: int = 60) -> JobResult:
@@ -149,5 +166,5 @@ def expire_old_records(cat: Catalog, as_of: str = "2028-07-01", months: int = 60
                       F.count_if(F.col("_expired")).cast("bigint").alias("removed")).select(
             F.lit(name).alias("table_name"), "kept", "removed")
 
-    return JobResult(counts(trainees, "trainees").unionByName(counts(feedbacks, "feedbacks")),
+    return JobResult(_summary(counts(trainees, "trainees").unionByName(counts(feedbacks, "feedbacks"))),
                      tables)

@@ -47,16 +47,14 @@ def number_in_order(df: DataFrame, bucket: Sequence[str], order: Sequence[str],
     ``bucket`` columns lead the global order and ``order`` breaks ties inside
     a bucket; together they must be unique per row. A bucket should be of
     bounded size, since it is numbered by one window: callers split a large
-    group (a file) into blocks of its order column. The rank
-    and the bucket's size come from the same window partitioning, so the rows
-    are shuffled once; only the small (bucket, size) table is summed. The
-    ranked rows are checkpointed, since both branches read them.
+    group (a file) into blocks of its order column. The buckets' sizes are
+    counted apart, over the bucket columns alone, so wide columns (texts) are
+    shuffled once and never stored on the way.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
     within = Window.partitionBy(*bucket).orderBy(*order)
-    ranked = materialize(df.withColumn("_rank", F.row_number().over(within))
-                         .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*bucket))))
-    sizes = ranked.select(*bucket, "_n").distinct()
+    ranked = df.withColumn("_rank", F.row_number().over(within))
+    sizes = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
     offsets = exclusive_prefix_sum(sizes, list(bucket), "_n", "_offset").drop("_n")
     return (ranked.join(offsets, list(bucket))
             .withColumn(out, (start_col + F.col("_offset") + F.col("_rank")).cast("bigint"))

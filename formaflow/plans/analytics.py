@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer,
-                                StopWordsRemover)
+from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, NGram, Normalizer, RegexTokenizer,
+                                SQLTransformer, StopWordsRemover)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +65,16 @@ def heavy_feedback_sessions(valid: DataFrame, capacity: int = 2000,
 
 def comment_word_counts(feedbacks: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words of stored comments, with rows containing them."""
-    words = (feedbacks.filter(F.col("commentaire").isNotNull())
-             .select("origin_csv", "origin_line", F.explode(word_array("commentaire")).alias("word")))
-    per_row = words.groupBy("word", "origin_csv", "origin_line").agg(F.count(F.lit(1)).alias("_n"))
-    return (per_row.groupBy("word").agg(F.sum("_n").cast("bigint").alias("occurrences"),
-                                         F.count(F.lit(1)).cast("bigint").alias("rows"))
+    def counted(words: F.Column, occurrences: int, rows: int) -> F.Column:
+        return F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(occurrences).alias("n"),
+                                                     F.lit(rows).alias("r")))
+
+    # Every word counts as an occurrence, each distinct word of a comment as a row: one map-side sum by word.
+    split = feedbacks.filter(F.col("commentaire").isNotNull()).select(word_array("commentaire").alias("_w"))
+    words = split.select(F.explode(F.concat(counted(F.col("_w"), 1, 0),
+                                            counted(F.array_distinct("_w"), 0, 1))).alias("_c"))
+    return (words.groupBy("_c.word").agg(F.sum("_c.n").cast("bigint").alias("occurrences"),
+                                          F.sum("_c.r").cast("bigint").alias("rows"))
             .orderBy(F.desc("occurrences"), F.asc("word")).limit(k))
 
 
@@ -83,14 +88,27 @@ def comments_with_personal_data(feedbacks: DataFrame) -> DataFrame:
 
 def near_duplicate_comments(feedbacks: DataFrame, min_words: int = 50,
                             threshold: float = 0.8) -> DataFrame:
-    """Pairs of long comments whose word 3-shingle sets have Jaccard >= threshold."""
+    """Pairs of long comments whose word 3-shingle sets have Jaccard >= threshold.
+
+    Comments with equal sets are compared once, by the smallest id among them,
+    and take part in its pairs afterwards.
+    """
     # Word arrays are checkpointed so that the text is split once per comment:
     # the shingle expression reads the array many times.
     words = materialize(feedbacks.filter(F.col("commentaire").isNotNull())
                         .select("id", word_array("commentaire").alias("_w"))
                         .filter(F.size("_w") >= min_words))
-    docs = materialize(words.select("id", shingles(F.col("_w")).alias("_sh")))
-    return similar_pairs(docs, "id", "_sh", threshold)
+    docs = materialize(words.select("id", F.array_sort(shingles(F.col("_w"))).alias("_sh"))
+                       .withColumn("_set", F.sha2(F.to_json("_sh"), 256)))
+    least = docs.groupBy("_set").agg(F.min("id").alias("_rep"))
+    members = materialize(docs.select("id", "_set").join(least, "_set").select("id", "_rep"))
+    reps = docs.join(members.filter("id = _rep"), "id", "left_semi")
+    same = members.filter("id = _rep").select(F.col("id").alias("id_a"), F.col("id").alias("id_b"),
+                                              F.lit(1.0).alias("similarity"))
+    pairs = similar_pairs(reps, "id", "_sh", threshold).unionByName(same)
+    expanded = (pairs.join(members.toDF("_a", "id_a"), "id_a").join(members.toDF("_b", "id_b"), "id_b")
+                .filter((F.col("id_a") != F.col("id_b")) | (F.col("_a") < F.col("_b"))))
+    return expanded.select(F.least("_a", "_b").alias("id_a"), F.greatest("_a", "_b").alias("id_b"), "similarity")
 
 
 def trainee_identity_groups(trainees: DataFrame) -> DataFrame:
@@ -139,19 +157,32 @@ def low_rating_classifier(feedbacks: DataFrame, features: int = 1 << 16,
         "id", vector_to_array("probability")[1].alias("p_low"))
 
 
-def comment_topic_clusters(feedbacks: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Cluster stored comments into k themes: TF-IDF of their words (French
-    stop words removed), then k-means. One row per comment: id and topic."""
+def comment_topic_clusters(feedbacks: DataFrame, k: int = 8, seed: int = 7,
+                           vocabulary: int = 1 << 13) -> DataFrame:
+    """Cluster stored comments into k themes: (id, topic, leading_words) for each comment.
+
+    Comments are compared by the direction of their TF-IDF vectors, so long and
+    short ones on the same matter meet. A theme is named by the five words that
+    weigh most in it; words outside the ``vocabulary`` most frequent ones and
+    French stop words play no part.
+    """
     rows = feedbacks.filter(F.col("commentaire").isNotNull()).select("id", "commentaire")
-    tokens = RegexTokenizer(inputCol="commentaire", outputCol="_tokens", pattern=r"\p{L}{3,}",
-                            gaps=False, toLowercase=True)
-    stop = StopWordsRemover(inputCol="_tokens", outputCol="_words",
-                            stopWords=StopWordsRemover.loadDefaultStopWords("french"))
-    tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16)
-    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=2)
-    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic")
-    model = Pipeline(stages=[tokens, stop, tf, idf, km]).fit(rows)
-    return model.transform(rows).select("id", F.col("topic").cast("int"))
+    features = Pipeline(stages=[
+        RegexTokenizer(inputCol="commentaire", outputCol="_tokens", pattern=r"\p{L}{3,}",
+                       gaps=False, toLowercase=True),
+        StopWordsRemover(inputCol="_tokens", outputCol="_words",
+                         stopWords=StopWordsRemover.loadDefaultStopWords("french")),
+        CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocabulary, minDF=2, binary=True),
+        IDF(inputCol="_tf", outputCol="_tfidf"),
+        Normalizer(inputCol="_tfidf", outputCol="features"),
+    ]).fit(rows)
+    vectors = materialize(features.transform(rows).select("id", "features"))
+    model = KMeans(k=k, seed=seed, predictionCol="topic").fit(vectors)
+    words = features.stages[2].vocabulary
+    names = [" ".join(words[i] for i in center.argsort()[::-1][:5]) for center in model.clusterCenters()]
+    topic = F.col("topic").cast("int")
+    return model.transform(vectors).select("id", topic.alias("topic"), F.element_at(
+        F.array(*map(F.lit, names)), topic + 1).alias("leading_words"))
 
 
 def sample_feedback_for_review(feedbacks: DataFrame, fraction: float = 0.01,

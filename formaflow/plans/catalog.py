@@ -8,6 +8,7 @@ pipeline twice and a lost executor restarts from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,29 @@ from formaflow.runtime import materialize
 from formaflow.sources import raw
 from formaflow.sources.contracts import ELEMENT_COLUMNS, contract_elements_with_flags
 
+STORED = ("clients_table", "sessions_table", "trainees_table", "contracts_table")
+
 
 class Catalog:
-    """Lazily built tables over the raw inputs found under ``root``."""
+    """Lazily built tables over the raw inputs found under ``root``.
+
+    ``tables`` names the folders of stored tables, as a job's result does. Those
+    are read as they are instead of being built from the raw inputs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root
+        for name, path in (tables or {}).items():
+            self.store(name, path)
+
+    def store(self, name: str, path: str) -> None:
+        """From now on, read the table from ``path``."""
+        if name == "feedbacks_table":
+            self.feedback_stored = self.spark.read.parquet(path)
+            self.feedback_unnumbered = self.feedback_stored.drop("id")
+        elif name in STORED:
+            self.__dict__[name] = self.spark.read.parquet(path)
 
     # raw inputs
     @cached_property

@@ -42,10 +42,10 @@ def _line_block() -> F.Column:
 def distinct_records(rows: DataFrame) -> DataFrame:
     """Rows with equal (source_csv, line) are copies of one record.
 
-    Copies are identical in every field, so a plain ``distinct`` (a hash
-    aggregation, combined map-side) removes them without sorting the texts.
+    Only these two columns tell copies apart, so columns that a query does not
+    return are pruned before the shuffle.
     """
-    return rows.distinct()
+    return rows.dropDuplicates(["source_csv", "line"])
 
 
 def staged_records(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
@@ -54,7 +54,6 @@ def staged_records(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
     Copies of a record are removed unless ``keep_copies`` is set, for callers
     on which copies have no effect (the keyed merge).
     """
-    records = rows if keep_copies else distinct_records(rows)
     short = F.lit(False)
     for f in RAW_FIELDS:
         short = short | F.col(f).isNull()
@@ -68,7 +67,7 @@ def staged_records(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
         ("note_globale", F.col("note_globale").isNotNull()
          & (note.isNull() | ~note.between(1, 5))),
     ])
-    return records.select(
+    records = rows.select(
         "source_csv", "line", "received_at",
         session_id.alias("session_id"),
         blank_to_null("stagiaire_email").alias("stagiaire_email"),
@@ -77,6 +76,7 @@ def staged_records(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
         blank_to_null("commentaire").alias("commentaire"),
         short.alias("short"),
         errors.alias("errors"))
+    return records if keep_copies else distinct_records(records)
 
 
 def feedback_clean(rows: DataFrame) -> DataFrame:

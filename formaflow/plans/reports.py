@@ -167,15 +167,9 @@ def trainee_feedback_coverage(sessions: DataFrame, trainees: DataFrame,
                       F.coalesce("_rows", F.lit(0)).cast("bigint").alias("feedbacks"))
 
 
-def client_running_revenue(contracts: DataFrame, id_block: int = 1 << 16) -> DataFrame:
-    """Each contract with its client's running total in (date, id) order.
-
-    The running sum is split by signature date and by blocks of ids, so a
-    client (or a day) holding a large share of contracts is spread over tasks.
-    """
-    blocked = contracts.withColumn("_block", F.floor(F.col("id") / id_block))
-    out = running_total(blocked, ["client_id"], ["date_signature", "_block"], ["id"],
-                        "montant_ht", "running_total")
+def client_running_revenue(contracts: DataFrame) -> DataFrame:
+    """Each contract with its client's running total in (date, id) order."""
+    out = running_total(contracts, ["client_id"], ["date_signature", "id"], "montant_ht", "running_total")
     return out.select("id", "client_id", "date_signature", "montant_ht",
                       F.col("running_total").cast(S.AMOUNT_SUM))
 

@@ -16,6 +16,7 @@ the first k runs are settled, and in practice two or three rounds suffice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -25,6 +26,7 @@ from formaflow import schema as S
 from formaflow.functions import registration_number, strict_date
 from formaflow.operators.keyed import last_per_key
 from formaflow.operators.rules import ordered_reasons, reasons
+from formaflow.operators.upsert import upsert
 from formaflow.operators.versions import version_history
 from formaflow.runtime import materialize
 from formaflow.sources.crawl import crawl_items
@@ -104,13 +106,19 @@ class SessionRuns:
 
     All static facts (validity of items and crawls, bounds) are computed once
     and checkpointed; the fixed-point rounds work on compact per-run tables.
+
+    ``stored`` holds the tables (clients_table, sessions_table, trainees_table)
+    that earlier runs left. The given runs are then judged against them and
+    merged into them; the earlier runs themselves are not needed.
     """
 
-    def __init__(self, items: DataFrame, pages: DataFrame, max_rounds: int | None = None):
+    def __init__(self, items: DataFrame, pages: DataFrame, max_rounds: int | None = None,
+                 stored: Mapping[str, DataFrame] | None = None):
         self.items = items
         self.pages = pages
         self.crawl = crawl_items(pages)
         self.max_rounds = max_rounds
+        self.stored = stored
         self._state: RunState | None = None
 
     # -- static facts -------------------------------------------------
@@ -212,21 +220,30 @@ class SessionRuns:
         runs = materialize(self._static(self._runs()))
         seqs = runs.select("run_id", "seq")
         keyed_items = self.items.join(seqs, "run_id")
-        run_codes = materialize(last_per_key(
+        run_codes = last_per_key(
             keyed_items.filter(F.col("id").isNotNull() & F.col("code").isNotNull()),
-            ["seq", "id"], ["pos"], ["code"]))
-        run_ids = materialize(keyed_items.filter(F.col("id").isNotNull())
-                              .select("seq", "id").distinct())
+            ["seq", "id"], ["pos"], ["code"])
+        run_ids = keyed_items.filter(F.col("id").isNotNull()).select("seq", "id").distinct()
+        always = runs.select("seq").limit(0)
+        if self.stored is not None:
+            # The stored sessions count as one accepted run before all others.
+            first = F.struct(F.lit("1970-01-01").cast("timestamp_ntz").alias("fetched_at"),
+                             F.lit(0).cast("bigint").alias("run_id")).alias("seq")
+            sessions = self.stored["sessions_table"]
+            run_codes = run_codes.unionByName(sessions.select(first, "id", "code"))
+            run_ids = run_ids.unionByName(sessions.select(first, "id"))
+            always = runs.sparkSession.range(1).select(first)
+        run_codes, run_ids = materialize(run_codes), materialize(run_ids)
         crawl_refs = materialize(
             self.crawl.filter(F.col("session_id").isNotNull()).join(seqs, "run_id")
             .groupBy("seq", "session_id").agg(F.count(F.lit(1)).alias("rows")))
-        accepted = materialize(runs.filter("static_ok").select("seq"))
+        accepted = materialize(runs.filter("static_ok").select("seq").unionByName(always))
         rounds = self.max_rounds or (runs.count() + 1)
         for _ in range(rounds):
             conflicts, missing = self._evaluate(accepted, run_codes, run_ids, crawl_refs)
             blocked = (conflicts.select("seq").unionByName(missing.select("seq")).distinct())
             nxt = materialize(runs.filter("static_ok").select("seq")
-                              .join(blocked, "seq", "left_anti"))
+                              .join(blocked, "seq", "left_anti").unionByName(always))
             same = (nxt.join(accepted, "seq", "left_anti").limit(1).count() == 0
                     and accepted.join(nxt, "seq", "left_anti").limit(1).count() == 0)
             accepted = nxt
@@ -256,6 +273,13 @@ class SessionRuns:
     def accepted_items(self) -> DataFrame:
         return self.items.drop("fetched_at").join(self.accepted_runs(), "run_id")
 
+    def _merged(self, name: str, new: DataFrame) -> DataFrame:
+        """``new`` rows merged into the stored table of that name, which keeps its first created_at."""
+        if self.stored is None:
+            return new
+        values = [c for c in new.columns if c not in ("id", "created_at")]
+        return upsert(self.stored[name].select(*new.columns), new, ["id"], ["created_at"], values, ["created_at"])
+
     def sessions_table(self) -> DataFrame:
         items = self.accepted_items().filter(F.col("id").isNotNull())
         values = F.struct(
@@ -266,16 +290,16 @@ class SessionRuns:
         agg = items.groupBy("id").agg(
             F.max_by(values, F.struct("seq", "pos")).alias("_v"),
             F.min("fetched_at").alias("created_at"))
-        return agg.select("id", "_v.*", "created_at")
+        return self._merged("sessions_table", agg.select("id", "_v.*", "created_at"))
 
     def clients_table(self) -> DataFrame:
         items = self.accepted_items().filter(F.col("client_id").isNotNull())
         agg = items.groupBy("client_id").agg(
             F.max_by("client_raison_sociale", F.struct("seq", "pos")).alias("raison_sociale"),
             F.min("fetched_at").alias("created_at"))
-        return agg.select(F.col("client_id").alias("id"),
-                          registration_number("client_id").alias("siret"),
-                          "raison_sociale", "created_at")
+        return self._merged("clients_table", agg.select(
+            F.col("client_id").alias("id"), registration_number("client_id").alias("siret"),
+            "raison_sociale", "created_at"))
 
     def gated_crawl(self) -> DataFrame:
         return gate_emails(self.crawl, self.items)
@@ -287,7 +311,7 @@ class SessionRuns:
             F.max_by(F.struct("session_id", "prenom", "nom", "email"),
                      F.struct("seq", "page_no", "pos")).alias("_v"),
             F.min("fetched_at").alias("created_at"))
-        return agg.select("id", "_v.*", "created_at")
+        return self._merged("trainees_table", agg.select("id", "_v.*", "created_at"))
 
     def session_history(self) -> DataFrame:
         items = self.accepted_items().filter(F.col("id").isNotNull())

@@ -23,6 +23,7 @@ from formaflow.plans.catalog import Catalog
 from formaflow.plans.sessions import run_clients as split_run_clients
 from formaflow.plans.sessions import session_item_errors as item_errors
 from formaflow.plans.sessions import trainee_item_errors as crawl_item_errors
+from formaflow.runtime import passing_stages, remove_folder
 from formaflow.sources.crawl import crawl_page_gaps as missing_pages
 from formaflow.sources.crawl import crawl_status as crawl_summary
 
@@ -286,53 +287,61 @@ def sample_feedback_for_review(spark: SparkSession, root: str, seed: int = 42) -
 
 # -- jobs ----------------------------------------------------------------------
 
+def _run(spark: SparkSession, root: str, job: Callable[..., jobs.JobResult], *args) -> DataFrame:
+    """A job's summary; what the job staged on the way is removed."""
+    with passing_stages(spark):
+        return job(Catalog(spark, root), *args).summary
+
+
 def ingest_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.ingest_sessions(Catalog(spark, root)).summary
+    return _run(spark, root, jobs.ingest_sessions)
 
 
 def ingest_feedbacks(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.ingest_feedbacks(Catalog(spark, root)).summary
+    return _run(spark, root, jobs.ingest_feedbacks)
 
 
 def load_contracts(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.load_contracts(Catalog(spark, root)).summary
+    return _run(spark, root, jobs.load_contracts)
 
 
 def apply_retention(spark: SparkSession, root: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
-    return jobs.apply_retention(Catalog(spark, root), as_of).summary
+    return _run(spark, root, jobs.apply_retention, as_of)
 
 
 def reload_feedbacks(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.reload_feedbacks(Catalog(spark, root)).summary
+    return _run(spark, root, jobs.reload_feedbacks)
 
 
 def reload_feedbacks_idempotent(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.reload_feedbacks(Catalog(spark, root), idempotent=True).summary
+    return _run(spark, root, jobs.reload_feedbacks, True)
 
 
 def ingest_feedbacks_with_retention(spark: SparkSession, root: str,
                                     as_of: str = RETENTION_AS_OF) -> DataFrame:
-    return jobs.ingest_feedbacks_with_retention(Catalog(spark, root), as_of).summary
+    return _run(spark, root, jobs.ingest_feedbacks_with_retention, as_of)
 
 
 def expire_old_records(spark: SparkSession, root: str, as_of: str = EXPIRY_AS_OF) -> DataFrame:
-    return jobs.expire_old_records(Catalog(spark, root), as_of).summary
+    return _run(spark, root, jobs.expire_old_records, as_of)
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     """Sessions and trainees, then contracts and feedback, then retention, then
-    every named report; one summary row per written table or refreshed report."""
-    cat = Catalog(spark, root)
-    results = [jobs.ingest_sessions(cat), jobs.load_contracts(cat), jobs.ingest_feedbacks(cat),
-               jobs.apply_retention(cat, RETENTION_AS_OF)]
-    rows = [(name, path) for r in results for name, path in r.tables.items()]
-    # From here on the catalog's feedback is the retained table, so no report shows what was purged.
-    cat.feedback_unnumbered = spark.read.parquet(results[-1].tables["feedbacks_table"]).drop("id")
-    for name, report in REPORTS.items():
-        path = jobs.write_table(report(cat), f"report_{name}")
-        rows.append((f"report:{name}", path))
-    written = spark.createDataFrame(rows, "step string, path string")
-    return written
+    every named report; one summary row per written table or refreshed report.
+
+    Only the retained feedback table stays, so no comment outlives its purge.
+    """
+    with passing_stages(spark):
+        cat = Catalog(spark, root)
+        tables = jobs.ingest_sessions(cat).tables | jobs.load_contracts(cat).tables
+        loaded = jobs.ingest_feedbacks(cat).tables
+        tables |= loaded | jobs.apply_retention(cat, RETENTION_AS_OF).tables
+        remove_folder(spark, loaded["feedbacks_table"])
+        stored = Catalog(spark, root, tables)
+        reports = {f"report:{name}": jobs.write_table(report(stored), f"report_{name}")
+                   for name, report in REPORTS.items()}
+    return spark.createDataFrame(list((tables | reports).items()), "step string, path string")
 
 
 # -- reports by name -------------------------------------------------------------

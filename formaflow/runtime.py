@@ -10,11 +10,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 _MADE: set[str] = set()
+_STAGES: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -79,6 +83,23 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     _MADE.discard(folder)
 
 
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` stores inside the block when the block ends, however it ends.
+
+    For jobs, whose results lie in tables of their own: no copy of their input
+    stays behind. Tables that got their own folder stay.
+    """
+    stages: list[str] = []
+    outer = _STAGES.set(stages)
+    try:
+        yield
+    finally:
+        _STAGES.reset(outer)
+        for folder in stages:
+            remove_folder(spark, folder)
+
+
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Cut lineage by writing the rows as a Parquet table in the shared folder.
 
@@ -91,5 +112,7 @@ def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = folder or new_folder(spark, "stage")
+    if folder is None and _STAGES.get() is not None:
+        _STAGES.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

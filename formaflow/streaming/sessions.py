@@ -4,11 +4,11 @@ Both inputs are read as one stream (a union of the two file sources) and
 staged per batch. A run can be applied once its response and the page that
 ends its crawl have arrived; runs apply in (fetched_at, run_id) order, so a
 run waits for every earlier run to be ready. After a batch that makes more
-runs ready, those runs are judged with the same acceptance rules as the batch
-job, recorded once in the applied-runs log (keyed by batch, so a replayed
-batch rewrites its own record) and the tables are written for the ready
-prefix. When the stream has no more input, runs whose crawl never ended are
-judged (and rejected) as well.
+runs ready, those runs alone are judged, with the acceptance rules of the batch
+job, against the tables that earlier runs left. The tables are written anew and
+the runs recorded once in the applied-runs log (keyed by batch, so a replayed
+batch rewrites its own record). When the stream has no more input, ``finish``
+judges (and rejects) the runs whose crawl never ended as well.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 
 from formaflow import schema as S
 from formaflow.plans.sessions import SessionRuns
-from formaflow.runtime import new_folder
+from formaflow.runtime import materialize, new_folder, passing_stages
 from formaflow.streaming.engine import BatchLog
 
 APPLIED = T.StructType([T.StructField("run_id", T.LongType()),
                        T.StructField("accepted", T.BooleanType())])
+TABLES = ("clients_table", "sessions_table", "trainees_table")
+END_OF_INPUT = 1 << 40
 OUTPUTS = {"items": S.SESSION_ITEMS, "pages": S.TRAINEE_PAGES, "applied": APPLIED}
 
 
@@ -64,18 +66,35 @@ class SessionRunStream:
         query.awaitTermination()
 
     def _apply_ready(self, batch_id: int) -> None:
-        """Judge the runs that became ready, record them once, write the tables."""
-        done = self.log.read("applied", before=batch_id).select("run_id")
-        ready = self.ready_runs()
-        fresh = ready.join(done, "run_id", "left_anti")
-        if fresh.limit(1).count() == 0:
-            return
-        runs = self.tables(finished=False)
-        outcome = runs.ingest_report().join(fresh, "run_id").select("run_id", "accepted")
-        for name, table in (("clients", runs.clients_table()), ("sessions", runs.sessions_table()),
-                            ("trainees", runs.trainees_table())):
-            table.write.mode("overwrite").parquet(f"{self.state}/tables/{name}/batch={batch_id}")
-        self.log.write("applied", outcome, batch_id)
+        self._apply(self.ready_runs(), batch_id)
+
+    def finish(self) -> None:
+        """Judge the runs still waiting for the end of a crawl. Call it once no more input will come."""
+        self._apply(self.log.read("items").select("run_id").distinct(), END_OF_INPUT)
+
+    def _apply(self, runs: DataFrame, batch_id: int) -> None:
+        """Judge the runs not yet applied against the stored tables, write the new tables, then record the runs."""
+        with passing_stages(self.spark):
+            done = self.log.read("applied", before=batch_id)
+            fresh = materialize(runs.join(done, "run_id", "left_anti"))
+            last = done.agg(F.max("batch")).first()[0]
+            if fresh.isEmpty() and (last is not None or batch_id != END_OF_INPUT):
+                return
+            items, pages = (staged.join(fresh, "run_id") for staged in self._staged())
+            stored = None if last is None else {name: self._stored(name, last) for name in TABLES}
+            judged = SessionRuns(items, pages, stored=stored)
+            outcome = judged.ingest_report()
+            for name in TABLES:
+                getattr(judged, name)().write.mode("overwrite").parquet(f"{self.state}/{name}/batch={batch_id}")
+            self.log.write("applied", outcome, batch_id)
+
+    def _stored(self, name: str, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.state}/{name}/batch={batch_id}")
+
+    def table(self, name: str) -> DataFrame:
+        """clients_table, sessions_table or trainees_table as the runs applied so far left it."""
+        last = self.log.read("applied").agg(F.max("batch")).first()[0]
+        return self._stored(name, END_OF_INPUT if last is None else last)
 
     def applied_runs(self) -> DataFrame:
         """(run_id, accepted, batch) for every run applied so far, each once."""
@@ -100,12 +119,3 @@ class SessionRunStream:
                    .withColumn("_waiting", F.sum(F.when(F.col("_ended").isNull(), 1).otherwise(0))
                                .over(w)))
         return flagged.filter(F.col("_waiting") == 0).select("run_id")
-
-    def tables(self, finished: bool = True) -> SessionRuns:
-        """Tables after the ready runs, or after all runs once the input ended."""
-        items, pages = self._staged()
-        if not finished:
-            ready = self.ready_runs()
-            items = items.join(ready, "run_id")
-            pages = pages.join(ready, "run_id")
-        return SessionRuns(items, pages)

@@ -30,9 +30,8 @@ def test_ids_follow_the_global_order(spark, sizes, parts):
 def test_running_total_with_a_hot_client(spark):
     rows = [(i, 42 if i % 3 else i, dt.date(2025, 1, 1 + i % 5), i * 1.5) for i in range(60)]
     df = spark.createDataFrame(rows, "id long, client long, d date, amount double")
-    blocked = df.withColumn("b", (df.id / 7).cast("long"))
     got = {r.id: r.total for r in
-           running_total(blocked, ["client"], ["d", "b"], ["id"], "amount", "total").collect()}
+           running_total(df, ["client"], ["d", "id"], "amount", "total").collect()}
     for cid in {r[1] for r in rows}:
         acc = 0.0
         for r in sorted((r for r in rows if r[1] == cid), key=lambda r: (r[2], r[0])):

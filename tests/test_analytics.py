@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from formaflow import queries as q
+from formaflow.plans import analytics as A
 from formaflow.plans.catalog import Catalog
 
 
@@ -142,3 +143,12 @@ def test_histories_end_in_the_stored_tables(spark, folder, tables):
     names = {r.client_id: r.raison_sociale for r in q.client_name_history(spark, folder).collect()
              if r.valid_to is None}
     assert names == {r.id: r.raison_sociale for r in q.clients_table(spark, folder).collect()}
+
+
+def test_topics_part_comments_by_their_words(spark):
+    # Comments made up for the test: one theme is about food, the other about slides, at any length.
+    themes = ["repas froid cantine dessert", "diapositives projecteur lisibles support"]
+    rows = [(i, " ".join([themes[i % 2]] * (1 + i % 5))) for i in range(40)] + [(40, None)]
+    got = A.comment_topic_clusters(spark.createDataFrame(rows, "id long, commentaire string"), k=2).collect()
+    assert len(got) == 40 and len({(r.id % 2, r.topic) for r in got}) == 2
+    assert all(set(r.leading_words.split()[:4]) == set(themes[r.id % 2].split()) for r in got)

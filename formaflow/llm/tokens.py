@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,12 @@ from formaflow.runtime import new_folder
 
 # A space after white space; elsewhere a text may be cut before each space.
 _RUN_OF_SPACE = r"[\s\x0b\x{85}\p{Z}] "
+# Letters that nothing but ASCII other than letters follows: tokenizers always cut there.
+_LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\x00-@\[-`{-\x7f]|\Z)")
+# Byte-level vocabularies spell bytes that do not print as the characters from 256 on, in order.
+_SPELLING = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
+_SPACE = chr(_SPELLING[32])
+_ID = attrgetter("id")
 REMEMBERED = 400_000
 TEXTS_AT_ONCE = 2_000
 
@@ -26,7 +34,9 @@ class Encoder:
     Byte-level tokenizers split a text before the space that follows a word,
     before they do anything else, so a text's ids are those of its words in a
     row, each with its space. Texts with runs of white space are encoded as they
-    are. The string of a special token is ordinary text.
+    are. The string of a special token is ordinary text. The letters that begin a
+    word are one piece to the tokenizer, so they go straight to its model and are
+    remembered apart from the punctuation after them.
     """
 
     def __init__(self, path: str, width: int):
@@ -35,21 +45,34 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.recent: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word; words not seen for long are forgotten."""
-        if len(self.recent) > REMEMBERED:
-            self.earlier, self.recent = self.recent, {}
+    def _unknown(self, words: Iterable[str]) -> list[str]:
         unknown = []
         for word in set(words).difference(self.recent):
             if word in self.earlier:
                 self.recent[word] = self.earlier[word]
             else:
                 unknown.append(word)
-        for word, found in zip(unknown, self.tokenizer.encode_batch(unknown, add_special_tokens=False)):
-            self.recent[word] = array(self.kind, found.ids).tobytes()
+        return unknown
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word; words not seen for long are forgotten."""
+        if len(self.recent) > REMEMBERED:
+            self.earlier, self.recent = self.recent, {}
+        unknown = self._unknown(words)
+        ends = [found.end() if (found := _LETTERS.match(word)) else 0 for word in unknown]
+        for letters in self._unknown(word[:end] for word, end in zip(unknown, ends)):
+            spelled = (letters.replace(" ", _SPACE) if letters.isascii() else
+                       letters.encode().decode("latin-1").translate(_SPELLING))
+            self.recent[letters] = array(self.kind, map(_ID, self.model.tokenize(spelled))).tobytes()
+        others = self._unknown(word[end:] for word, end in zip(unknown, ends))
+        for other, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.recent[other] = array(self.kind, found.ids).tobytes()
+        for word, end in zip(unknown, ends):
+            self.recent[word] = self.recent[word[:end]] + self.recent[word[end:]]
         return list(map(self.recent.__getitem__, words))
 
     def __call__(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
@@ -57,7 +80,7 @@ class Encoder:
         texts = texts.fill_null("")
         whole = pc.match_substring_regex(texts, _RUN_OF_SPACE)
         some = texts.filter(whole).to_pylist()
-        plain = [array(self.kind, x.ids).tobytes() + end for x in self.tokenizer.encode_batch(some, add_special_tokens=False)]
+        plain = [array(self.kind, x.ids).tobytes() + end for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         place = np.argsort(np.argsort(np.asarray(whole), kind="stable"))
         return pa.concat_arrays([self._by_words(texts.filter(pc.invert(whole)), end), pa.array(plain, pa.binary())]).take(pa.array(place))
 

@@ -65,9 +65,9 @@ class Index:
         at = at[self.useful[at]]
         if not len(at):
             return np.zeros(self.n)
-        sizes = self.ends[at] - self.begins[at]
-        rows = np.repeat(self.begins[at] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        return np.bincount(self.docs[rows], self.weights[rows], self.n)
+        lists = [slice(a, b) for a, b in zip(self.begins[at].tolist(), self.ends[at].tolist())]
+        return np.bincount(np.concatenate([self.docs[x] for x in lists]),
+                           np.concatenate([self.weights[x] for x in lists]), self.n)
 
 
 def fill_windows(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:

@@ -35,8 +35,9 @@ def _header(name: str, value: Column) -> Column:
 def warc_records(pages: DataFrame, date: str) -> DataFrame:
     """(archive, page_id, record) for every row of ``pages`` (page_id, url, html), archives being ranges of page_id.
 
-    Null html is an empty body, a null url leaves its header out. The rows are
-    to be stored before they are used twice, as archives are dealt out anew.
+    Null html is an empty body, a null url leaves its header out. Archives are
+    dealt out anew each time the rows are computed, so write all copies at once
+    or store the rows first.
     """
     body = F.coalesce(F.col("html"), F.lit(""))
     record = F.concat(F.lit(VERSION), _header("WARC-Type", F.lit("resource")),
@@ -49,12 +50,20 @@ def warc_records(pages: DataFrame, date: str) -> DataFrame:
             .select(F.spark_partition_id().alias("archive"), "page_id", record.alias("record")))
 
 
-def write_archives(records: DataFrame, folder: str) -> None:
-    """Write (archive, page_id, record) rows as one gzip file for each archive, in order of page_id."""
-    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (records.repartition(parts, "archive").sortWithinPartitions("archive", "page_id", "record")
-     .select("archive", F.col("record").alias("value"))
-     .write.partitionBy("archive").option("lineSep", END).option("compression", "gzip").text(folder))
+def write_archives(records: DataFrame, folder: str, copies: str | None = None, gathered: bool = False) -> None:
+    """Write (archive, page_id, record) rows as one gzip file for each archive, in order of page_id.
+
+    ``gathered`` rows come straight from ``warc_records``, which leaves each
+    archive in one partition; others are shuffled first. ``copies`` names a
+    column that tells several sets of archives apart: each of its values gets
+    its own folder, ``<column>=<value>``.
+    """
+    if not gathered:
+        parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        records = records.repartition(parts, "archive")
+    folders = [copies, "archive"] if copies else ["archive"]
+    (records.sortWithinPartitions(*folders, "page_id", "record").select(*folders, F.col("record").alias("value"))
+     .write.partitionBy(*folders).option("lineSep", END).option("compression", "gzip").text(folder))
 
 
 def record_hashes(spark: SparkSession, folder: str) -> DataFrame:

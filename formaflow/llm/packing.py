@@ -28,13 +28,13 @@ _PIECE = "doc_id long, doc_tokens long, start long, ids binary, near long"
 _PACKED = "doc_id long, doc_tokens long, start long, ids binary, sequence_id long, offset long"
 
 
-def cut_windows(tokens: DataFrame) -> DataFrame:
+def cut_windows(tokens: DataFrame, width: int = 4) -> DataFrame:
     """Each document's whole windows and its remainder; ``near`` is the smallest hash among the remainder's ids."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, packed in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                ids = np.frombuffer(packed.as_buffer(), "<u4")
+                ids = np.frombuffer(packed.as_buffer(), f"<u{width}")
                 near = int((ids[len(ids) // WINDOW * WINDOW:].astype(np.uint64) * MIX >> np.uint64(1)).min(initial=2**62))
                 rows += [(doc_id, len(ids), i, ids[i:i + WINDOW].tobytes(), near) for i in range(0, len(ids), WINDOW)]
             columns = list(zip(*rows)) or [[]] * 5
@@ -69,12 +69,21 @@ class Index:
         return np.bincount(np.concatenate([self.docs[x] for x in lists]),
                            np.concatenate([self.weights[x] for x in lists]), self.n)
 
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget the texts that are not wanted; the weights of the others stay."""
+        kept = wanted[self.docs]
+        before = np.concatenate([[0], np.cumsum(kept)])
+        self.begins, self.ends = before[self.begins], before[self.ends]
+        self.docs, self.weights = self.docs[kept], self.weights[kept]
+
 
 def fill_windows(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     """Windows of (text, from, to) pieces that hold every id of the texts once."""
     index, windows = Index(texts), []
     begins, left = np.zeros(len(texts), int), np.array([len(t) for t in texts])
     for seed in range(len(texts)):
+        if seed % (len(texts) // 16 + 1) == 0:
+            index.keep(left > 0)
         while left[seed]:
             window, room, scores = [], WINDOW, None
             chosen = seed
@@ -111,16 +120,16 @@ def _powers_of_two(window: list[tuple[int, int, int]]) -> Iterator[list[tuple[in
         yield part
 
 
-def pack(tokens: DataFrame) -> DataFrame:
+def pack(tokens: DataFrame, width: int = 4) -> DataFrame:
     """Pieces (doc_id, doc_tokens, start, ids, sequence_id, offset) of sequences of at most 2048 ids.
 
-    ``tokens`` has (doc_id, ids) rows, ids packed as 32-bit integers. Every id lies
-    in exactly one piece; a row without ids has none. Repeated rows are packed
+    ``tokens`` has (doc_id, ids) rows, ids packed as integers of ``width`` bytes;
+    the pieces' ids take 4 bytes each. Every id lies in exactly one piece; a row without ids has none. Repeated rows are packed
     one by one.
     """
-    pieces = stored_ids(cut_windows(tokens))
+    pieces = stored_ids(cut_windows(tokens, width))
     total = pieces.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    shards = max(1, round(total / 4 / SHARD_IDS))
+    shards = max(1, round(total / width / SHARD_IDS))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rest, n = TaskContext.get().partitionId() << 40, [], 0
@@ -133,8 +142,9 @@ def pack(tokens: DataFrame) -> DataFrame:
         for batch in batches:
             full = []
             for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "doc_tokens", "start", "ids"))):
-                if len(row[3]) == 4 * WINDOW:
-                    full.append((*row, first + n, 0))
+                if len(row[3]) == width * WINDOW:
+                    ids = np.frombuffer(row[3], f"<u{width}").astype("<u4").tobytes()
+                    full.append((*row[:3], ids, first + n, 0))
                     n += 1
                 else:
                     rest.append(row)
@@ -143,7 +153,7 @@ def pack(tokens: DataFrame) -> DataFrame:
         if not rest:
             return
         rest.sort(key=lambda row: (row[0] is not None, row[0], row[2]))
-        texts = [np.frombuffer(row[3], "<u4") for row in rest]
+        texts = [np.frombuffer(row[3], f"<u{width}") for row in rest]
         windows = fill_windows(texts)
         if sum(b - a for _, a, b in windows[-1]) < WINDOW:
             windows[-1:] = _powers_of_two(windows[-1])
@@ -153,7 +163,7 @@ def pack(tokens: DataFrame) -> DataFrame:
                 offset = 0
                 for text, a, b in window:
                     doc_id, doc_tokens, start, _ = rest[text]
-                    rows.append((doc_id, doc_tokens, start + a, texts[text][a:b].tobytes(), first + n, offset))
+                    rows.append((doc_id, doc_tokens, start + a, texts[text][a:b].astype("<u4").tobytes(), first + n, offset))
                     offset += b - a
                 n += 1
             yield packed(rows)

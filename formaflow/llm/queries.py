@@ -68,8 +68,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 token ids."""
-    ids = tokens.with_ids(_table(spark, root, "documents"), tokenizer_file(), end_id=1)
-    return packing.pack(ids).select(
+    ids = tokens.with_ids(_table(spark, root, "documents"), tokenizer_file(), end_id=1, width=2)
+    return packing.pack(ids, width=2).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 

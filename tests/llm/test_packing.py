@@ -60,5 +60,12 @@ def test_neighbours_share_a_topic():
     assert np.mean(same) > 0.6
 
 
+def test_narrow_ids_pack_like_wide_ones(spark):
+    texts = [np.random.default_rng(i).integers(0, 60_000, i * 37 % 5000) for i in range(200)]
+    wide, narrow = (pack(spark.createDataFrame([(i, t.astype(f"<u{width}").tobytes()) for i, t in enumerate(texts)],
+                                               "doc_id long, ids binary"), width).collect() for width in (4, 2))
+    assert sorted(wide) == sorted(narrow)
+
+
 def test_nothing_to_pack(spark):
     assert pack(spark.createDataFrame([], "doc_id long, ids binary")).count() == 0

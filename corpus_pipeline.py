@@ -30,7 +30,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pieces of training sequences with their token ids, packed as 32-bit integers."""
-    return packing.pack(tokens.with_ids(docs, queries.tokenizer_file(), end_id=1))
+    return packing.pack(tokens.with_ids(docs, queries.tokenizer_file(), end_id=1, width=2), width=2)
 
 
 STAGES = [

@@ -21,8 +21,7 @@ JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 def amount(text: F.Column) -> F.Column:
     """JSON number text to decimal(12,2), NULL when absent or too large."""
-    exact = text.try_cast("decimal(38,18)")
-    return F.round(exact, 2).try_cast(S.AMOUNT)
+    return text.try_cast(S.AMOUNT)
 
 
 def contract_elements_with_flags(files: DataFrame) -> DataFrame:

@@ -14,19 +14,32 @@ from pyspark.sql import functions as F
 
 from formaflow.runtime import materialize
 
-# Notices by which texts name public licences, under the licences' SPDX names.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+# Notices by which texts name public licences, under the licences' SPDX names, or reserve all rights.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse"
+                     " or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    (RESERVED, "All rights reserved."),
+    (RESERVED, "Copyright (c) All rights reserved."),
 ]
+# Texts of most licences reserve all other rights, and the three BSD clauses begin with the two.
+YIELDING = (RESERVED, "BSD-2-Clause")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.75
 LEAST_SHARED = 2
@@ -37,6 +50,13 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([a-z]+|[0-9]+(?:\.[0-9]+)*)"), 1))
 
 
+def _deciding() -> Column:
+    """Of several notices, the one that decides: the nearest, those of ``YIELDING`` only where no other is."""
+    rank = F.coalesce(F.array_position(F.array(*map(F.lit, YIELDING)), F.col("license")), F.lit(0))
+    rank = F.when(rank == 0, len(YIELDING) + 1).otherwise(rank)
+    return F.max(F.struct(rank.alias("rank"), "cosine", "license"))
+
+
 def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
     """(path, license, cosine) for each path whose text has a line like one of the ``notices`` (license, notice)."""
     notices = notices.withColumn("words", _words(F.col("notice")))
@@ -72,7 +92,7 @@ def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
     cosine = F.sum(F.col("f.weight") * F.col("n.weight") / F.col("f.norm") / F.col("n.norm"))
     return (near.join(model, F.col("f.word") == F.col("n.word")).groupBy("path", "line", "license", "notice")
             .agg(cosine.alias("cosine")).filter(F.col("cosine") >= LEAST_COSINE)
-            .groupBy("path").agg(F.max(F.struct("cosine", "license")).alias("best"))
+            .groupBy("path").agg(_deciding().alias("best"))
             .select("path", "best.license", "best.cosine"))
 
 
@@ -80,15 +100,16 @@ def find_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
     """(path, license, cosine, inherited_from) for every distinct path of ``files`` (path, text).
 
     inherited_from is the directory whose licence file decided, or null where
-    the text has a notice itself. Without either, license is null too. Of
-    several licence files in a directory, the one nearest to its notice counts.
+    the text has a notice itself, be it one that reserves all rights. Without
+    either, license is null too. Of several licence files in a directory, the
+    one nearest to its notice counts, those of ``YIELDING`` only if no other does.
     A null path is a file of its own in no directory.
     """
     own = materialize(own_licences(files.filter("path IS NOT NULL"), notices))
     directory = F.regexp_replace("path", r"/?[^/]*$", "")
     paths = files.select("path").distinct().withColumn("directory", directory)
     granted = (own.filter(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
-               .groupBy(directory.alias("above")).agg(F.max(F.struct("cosine", "license")).alias("granted")))
+               .groupBy(directory.alias("above")).agg(_deciding().alias("granted")))
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
     inherited = (paths.select("directory").distinct().withColumn("above", F.explode(F.array_distinct(above)))

@@ -6,9 +6,10 @@ probabilities into decisions without changing a source's number of words. Two
 open documents exchange probability, weighted by their words, in a random
 direction until one of them is certain to go in or stay out; the other one meets
 the next. Documents meet in order of size, so what stays open gets ever smaller.
-This runs in bounded groups of a source, and the one document that each group
-leaves open goes on to a next, smaller round. The words that the very last one
-has too many or too few are made up for by turning decisions on smaller ones.
+The words that the very last one has too many or too few are made up for by
+turning decisions on others. This runs in bounded groups of a source. The few
+words by which each group still misses its share go on to a next, smaller round,
+along with some of its small documents, whose decisions are turned there.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ WEIGHTS = (1, 2, 3)
 MOST_COPIES = 3
 GROUP = 50_000
 FAN_IN = 64
-_DECIDED = "doc_id long, source string, size long, wanted double, extra double, bucket long"
+SPARE = 100
+_DECIDED = ("doc_id long, source string, size long, wanted double, extra double, missing double, bucket long, "
+            "buckets long, carried boolean")
 
 
 def word_count(text: Column) -> Column:
@@ -58,8 +61,12 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                          F.coalesce(F.least("most", F.col("level") * F.col("weight")), F.col("most")).alias("target"))
 
 
-def _settle(group: pa.Table, last: bool) -> pa.Table:
-    """Decide ``extra`` (0 or 1) for all rows of a group but one, which keeps a fraction unless ``last``."""
+def _settle(group: pa.Table) -> pa.Table:
+    """Decide ``extra`` (0 or 1) for all rows of a group.
+
+    If its source has other groups, the ``SPARE`` smallest documents with words
+    are ``carried``, the first of them with the words that the group misses.
+    """
     group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
     sizes, extra = group["size"].to_pylist(), group["extra"].to_pylist()
     draws = pd.util.hash_array(group["doc_id"].fill_null(-1).to_numpy()) / 2.0**64
@@ -79,15 +86,21 @@ def _settle(group: pa.Table, last: bool) -> pa.Table:
             for j in {held, i}.difference(still):
                 extra[j] = float(round(extra[j]))
             held = still[0] if still else None
-    if last and held is not None:
-        missing = extra[held] * sizes[held]
-        for i in [held, *range(held + 1, len(sizes)), *range(held)]:
-            change = -sizes[i] if extra[i] == 1 else sizes[i]
-            if abs(missing - change) < abs(missing):
-                missing -= change
-                extra[i] = 1.0 - extra[i] if i != held else 1.0
+    missing = sum(group["missing"].to_pylist()) + (extra[held] * sizes[held] if held is not None else 0.0)
+    start = held or 0
+    for i in [*range(start, len(sizes)), *range(start)]:
+        change = -sizes[i] if extra[i] == 1 else sizes[i]
+        if abs(missing - change) < abs(missing):
+            missing -= change
+            extra[i] = 1.0 - extra[i] if i != held else 1.0
+    if held is not None:
         extra[held] = float(extra[held] == 1)
-    return group.set_column(group.column_names.index("extra"), "extra", pa.array(extra, pa.float64()))
+    worded = sum(size > 0 for size in sizes)
+    spare = range(max(0, worded - SPARE), worded) if group["buckets"][0].as_py() > 1 else range(0)
+    columns = {"extra": pa.array(extra, pa.float64()),
+               "missing": pa.array([missing if i == spare.start else 0.0 for i in range(len(sizes))], pa.float64()),
+               "carried": pa.array([i in spare for i in range(len(sizes))])}
+    return pa.table({c: columns.get(c, group[c]) for c in group.column_names})
 
 
 def _is_open(chance: float) -> bool:
@@ -105,26 +118,23 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = materialize(source_targets(sized))
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    bucket = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / GROUP))
+    buckets = F.greatest(F.ceil(F.col("n_docs") / GROUP), F.lit(1))
     rows = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
             .select("doc_id", sized["source"], "size", wanted.alias("wanted"),
                     F.when(F.col("size") > 0, wanted - F.floor(wanted)).otherwise(0.0).alias("extra"),
-                    bucket.alias("bucket")))
-    buckets = -(-(targets.agg(F.max("n_docs")).first()[0] or 0) // GROUP)
+                    F.lit(0.0).alias("missing"), F.pmod(F.xxhash64("doc_id"), buckets).alias("bucket"),
+                    buckets.alias("buckets"), F.lit(False).alias("carried")))
+    most = -(-(targets.agg(F.max("n_docs")).first()[0] or 0) // GROUP)
     decided = None
     while True:
-        last = buckets <= 1
-
-        def settle(group: pa.Table) -> pa.Table:
-            return _settle(group, last)
-
-        rows = materialize(rows.groupBy("source", "bucket").applyInArrow(settle, _DECIDED))
-        settled = rows if last else rows.filter("extra IN (0, 1)")
+        rows = materialize(rows.groupBy("source", "bucket").applyInArrow(_settle, _DECIDED))
+        settled = rows.filter("NOT carried")
         decided = settled if decided is None else decided.union(settled)
-        if last:
+        if most <= 1:
             break
-        rows = rows.filter("extra NOT IN (0, 1)").withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
-        buckets = -(-buckets // FAN_IN)
+        rows = (rows.filter("carried").withColumn("bucket", F.floor(F.col("bucket") / FAN_IN))
+                .withColumn("buckets", F.ceil(F.col("buckets") / FAN_IN)))
+        most = -(-most // FAN_IN)
     return (decided.join(targets, decided["source"].eqNullSafe(targets["source"]))
             .select("doc_id", decided["source"], "size", "source_size", "target",
                     (F.floor("wanted") + F.col("extra")).cast("int").alias("copies")))

@@ -61,6 +61,19 @@ def test_words_taken_come_near_the_targets(spark, monkeypatch, group):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.copies for r in plan if r.copies})
 
 
+def test_long_documents_do_not_move_sources_off_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP", 400)
+    rnd = random.Random(3)
+    rows = [(i, "w " * rnd.randint(5, 300), "large" if i % 3 else f"small{i % 4}") for i in range(3000)]
+    rows += [(5000 + i, "w " * 20_000, s) for i, s in enumerate(["large", "small0", "small1", "small2", "small3"])]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter()
+    for r in plan:
+        taken[r.source, r.target] += r.copies * r.size
+    assert len(plan) == len(rows) and len(taken) == 5
+    assert all(abs(words - target) <= 10 for (_, target), words in taken.items())
+
+
 def test_word_counts_and_empty_tables(spark):
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, source string")
     got = {r.doc_id: r.size for r in mixing.plan_mix(docs).collect()}

@@ -4,7 +4,8 @@ Each archive is one gzip file of WARC records. For the audit, every record is
 hashed, the hashes of a stretch of 256 KB are hashed together, those of 16 such
 stretches again, and so on up to one hash for each archive. Two copies are
 compared from the top: only below a hash that differs are the next ones looked
-at, down to the records that differ.
+at. The records there are matched by id and hash, wherever they lie in the
+archive, so those behind a lost or longer record count as intact.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formaflow.runtime import materialize
@@ -84,7 +85,7 @@ def record_hashes(spark: SparkSession, folder: str) -> DataFrame:
             length = len(body) + len(END) + (len(VERSION) if offset else 0)
             named = body.partition(b"WARC-Record-ID: ")[2].partition(b"\r\n")[0].decode(errors="replace")
             rows.append(dict(archive=archive, offset=offset, length=length, record_id=named,
-                             hash=hashlib.sha256(body).hexdigest()))
+                             hash=hashlib.sha256(body if offset else body.removeprefix(VERSION.encode())).hexdigest()))
             offset = 0 if ends else offset + length
             if ends or len(rows) == 10_000:
                 yield pa.RecordBatch.from_pylist(rows, _LEAF_TYPES)
@@ -105,29 +106,44 @@ def hash_tree(leaves: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def _unmatched(records: DataFrame, *keys: str) -> DataFrame:
+    """For the records of both sides with equal ``keys``, paired in order of offset: (keys, a, b), null where one is left over."""
+    turn = F.row_number().over(Window.partitionBy("side", *keys).orderBy("offset"))
+    place = F.struct("offset", "length", "hash")
+    return (records.withColumn("turn", turn).groupBy(*keys, "turn")
+            .agg(F.max(F.when(F.col("side") == "a", place)).alias("a"), F.max(F.when(F.col("side") == "b", place)).alias("b")))
+
+
 def audit_archives(spark: SparkSession, folder: str, copy: str) -> DataFrame:
     """(archive, offset, length, record_id, problem) of every record that differs between two copies.
 
     The problem is ``changed``, ``missing`` from the second copy, or ``added``
-    in it. Records are matched by offset, so whatever follows a record of
-    another length in its archive differs as well.
+    in it. Within an archive, records are matched by id and hash, and what is
+    left by id alone; offsets only tell repeats apart. The offset and length
+    are those in the first copy, for added records those in the second.
     """
     sides = [materialize(record_hashes(spark, f)) for f in (folder, copy)]
     trees = [hash_tree(leaves) for leaves in sides]
-    levels = [*zip(*trees), tuple(sides)]
     suspects = None
-    for depth, (left, right) in enumerate([*levels[-2::-1], levels[-1]]):
+
+    def below(table: DataFrame, bits: int) -> DataFrame:
+        above = suspects.withColumnRenamed("offset", "above")
+        return (table.withColumn("above", F.shiftleft(F.shiftright("offset", bits), bits))
+                .join(above, ["archive", "above"], "left_semi").drop("above"))
+
+    for depth, (left, right) in enumerate([*zip(*trees)][::-1]):
         if suspects is not None:
-            bits = STRETCHES[-depth]
-            above = suspects.withColumnRenamed("offset", "above")
-            left, right = (t.withColumn("above", F.shiftleft(F.shiftright("offset", bits), bits))
-                           .join(above, ["archive", "above"], "left_semi").drop("above") for t in (left, right))
+            left, right = (below(t, STRETCHES[-depth]) for t in (left, right))
         a, b = left.alias("a"), right.alias("b")
         both = a.join(b, (F.col("a.archive") == F.col("b.archive")) & (F.col("a.offset") == F.col("b.offset")), "full")
         differing = both.filter(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
-        suspects = differing.select(F.coalesce("a.archive", "b.archive").alias("archive"), F.coalesce("a.offset", "b.offset").alias("offset"))
-        if depth < len(STRETCHES):
-            suspects = materialize(suspects)
-    problem = F.when(F.col("a.hash").isNull(), "added").when(F.col("b.hash").isNull(), "missing").otherwise("changed")
-    return differing.select(*[F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("archive", "offset", "length", "record_id")],
-                            problem.alias("problem"))
+        suspects = materialize(differing.select(F.coalesce("a.archive", "b.archive").alias("archive"),
+                                                F.coalesce("a.offset", "b.offset").alias("offset")))
+    # A stretch that is equal in both copies holds the same records, so leaving it out changes no match.
+    left, right = (below(t, STRETCHES[0]).withColumn("side", F.lit(side)) for t, side in zip(sides, "ab"))
+    single = _unmatched(left.union(right), "archive", "record_id", "hash").filter("a IS NULL OR b IS NULL")
+    single = single.select("archive", "record_id", F.when(F.col("a").isNull(), "b").otherwise("a").alias("side"),
+                           F.inline(F.array(F.coalesce("a", "b"))))
+    problem = F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "missing").otherwise("changed")
+    return _unmatched(single, "archive", "record_id").select(
+        "archive", *[F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("offset", "length")], "record_id", problem.alias("problem"))

@@ -33,3 +33,18 @@ def test_damage_is_located(spark, tmp_path):
         head, _, body = raw.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n") and r.record_id.encode() in head and raw.endswith(b"\r\n\r\n")
         assert f"Content-Length: {len(body) - 4}".encode() in head
+
+
+def test_records_behind_damage_count_as_intact(spark, tmp_path):
+    df = spark.range(2000).selectExpr("id AS page_id", "'http://a.org/' AS url", "repeat(concat('<p>', id), 200) AS html")
+    records = warc_records(df, "2025-01-01T00:00:00Z").cache()
+    # Made-up damage: the first record and others lost, one longer, one twice, one under a new id.
+    longer = F.when(F.col("page_id") == 40, F.concat("record", F.lit("more"))).otherwise(F.col("record"))
+    bad = records.withColumn("record", longer).filter("page_id NOT IN (0, 700, 1999)")
+    again = records.filter("page_id IN (900, 1200)").withColumn(
+        "record", F.when(F.col("page_id") == 1200, F.regexp_replace("record", "page:1200", "page:new")).otherwise(F.col("record")))
+    write_archives(records, str(tmp_path / "good"))
+    write_archives(bad.union(again), str(tmp_path / "bad"))
+    got = sorted((r.record_id, r.problem) for r in audit_archives(spark, str(tmp_path / "good"), str(tmp_path / "bad")).collect())
+    want = {"0": "missing", "700": "missing", "1999": "missing", "40": "changed", "900": "added", "new": "added"}
+    assert got == sorted((f"<urn:page:{i}>", problem) for i, problem in want.items())

@@ -26,7 +26,7 @@ MOST_COPIES = 3
 GROUP = 50_000
 FAN_IN = 64
 SPARE = 100
-_DECIDED = ("doc_id long, source string, size long, wanted double, extra double, missing double, bucket long, "
+_DECIDED = ("_row long, doc_id long, source string, size long, wanted double, extra double, missing double, bucket long, "
             "buckets long, carried boolean")
 
 
@@ -67,7 +67,7 @@ def _settle(group: pa.Table) -> pa.Table:
     If its source has other groups, the ``SPARE`` smallest documents with words
     are ``carried``, the first of them with the words that the group misses.
     """
-    group = group.sort_by([("size", "descending"), ("doc_id", "ascending")])
+    group = group.sort_by([("size", "descending"), ("doc_id", "ascending"), ("_row", "ascending")])
     sizes, extra = group["size"].to_pylist(), group["extra"].to_pylist()
     draws = pd.util.hash_array(group["doc_id"].fill_null(-1).to_numpy()) / 2.0**64
     held = None
@@ -115,12 +115,17 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     small document. Choices hang on ids and sizes alone, so reruns agree. Texts
     without words are taken as often as is certain for their source.
     """
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    return _plan(docs.withColumn("_row", F.monotonically_increasing_id())).drop("_row")
+
+
+def _plan(rows: DataFrame) -> DataFrame:
+    """The plan of ``plan_mix``, with the key ``_row`` of each row."""
+    sized = materialize(rows.select("_row", "doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = materialize(source_targets(sized))
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     buckets = F.greatest(F.ceil(F.col("n_docs") / GROUP), F.lit(1))
     rows = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
-            .select("doc_id", sized["source"], "size", wanted.alias("wanted"),
+            .select("_row", "doc_id", sized["source"], "size", wanted.alias("wanted"),
                     F.when(F.col("size") > 0, wanted - F.floor(wanted)).otherwise(0.0).alias("extra"),
                     F.lit(0.0).alias("missing"), F.pmod(F.xxhash64("doc_id"), buckets).alias("bucket"),
                     buckets.alias("buckets"), F.lit(False).alias("carried")))
@@ -136,18 +141,13 @@ def plan_mix(docs: DataFrame) -> DataFrame:
                 .withColumn("buckets", F.ceil(F.col("buckets") / FAN_IN)))
         most = -(-most // FAN_IN)
     return (decided.join(targets, decided["source"].eqNullSafe(targets["source"]))
-            .select("doc_id", decided["source"], "size", "source_size", "target",
+            .select("_row", "doc_id", decided["source"], "size", "source_size", "target",
                     (F.floor("wanted") + F.col("extra")).cast("int").alias("copies")))
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: each row of ``docs`` as often as the plan takes it.
-
-    Rows that repeat a doc_id and source are planned one by one and share their copies.
-    """
-    copies = (plan_mix(docs).groupBy("doc_id", "source").agg(F.sum("copies").alias("_all"), F.count("copies").alias("_rows")))
-    each = F.floor(F.col("_all") / F.col("_rows"))
-    named = copies.select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), each.cast("int").alias("_copies"))
-    joined = docs.join(named, docs["doc_id"].eqNullSafe(F.col("_doc")) & docs["source"].eqNullSafe(F.col("_source")))
-    repeated = joined.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(*[docs[c] for c in docs.columns])
+    """The documents of the mix: each row of ``docs`` as often as the plan takes it, also where ids are null or repeated."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = _plan(rows).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(*docs.columns)

@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formaflow.operators.components import linked_components
@@ -53,14 +53,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, fp) for every row, fp being the 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int, *more: str) -> DataFrame:
+    """(doc_id, fp, ...) for every row, fp being the 64 bits as a signed long; ``more`` names long columns to keep."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64)), *[batch[c] for c in more]],
+                                             ["doc_id", "fp", *more])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fp long")
+    return docs.select("doc_id", "text", *more).mapInArrow(compute, ", ".join(f"{c} long" for c in ("doc_id", "fp", *more)))
 
 
 @cache
@@ -135,6 +136,16 @@ def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
             .groupBy("prefix").applyInArrow(meet, "a long, b long"))
 
 
+def _groups(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """(fp, first) for each fingerprint: the smallest value of ``first`` among all rows of its group of near copies."""
+    firsts = materialize(prints.groupBy("fp").agg(F.min(first).alias("first")))
+    links = near_fingerprints(firsts.select("fp"), max_bits)
+    groups = linked_components(links).withColumnRenamed("node", "fp")
+    named = firsts.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    smallest = named.groupBy("component").agg(F.min("first").alias("first"))
+    return named.drop("first").join(smallest, "component").select("fp", "first")
+
+
 def near_copies(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """(doc_id, fp, component_id) for every row of ``docs``.
 
@@ -144,17 +155,17 @@ def near_copies(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     component that has another.
     """
     prints = materialize(fingerprints(docs, shingle))
-    firsts = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first")))
-    links = near_fingerprints(firsts.select("fp"), max_bits)
-    groups = linked_components(links).withColumnRenamed("node", "fp")
-    named = firsts.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (prints.join(named.join(smallest, "component").select("fp", "component_id"), "fp")
-            .select("doc_id", "fp", "component_id"))
+    return (prints.join(_groups(prints, F.col("doc_id"), max_bits), "fp")
+            .select("doc_id", "fp", F.col("first").alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """The documents without near copies: of each group, the one with the smallest doc_id stays."""
-    kept = (near_copies(docs, shingle, max_bits).filter("doc_id = component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents without near copies: of each group, one row with the smallest doc_id stays.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    prints = materialize(fingerprints(rows, shingle, "_row"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = _groups(prints, first, max_bits).select("first._row").distinct()
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

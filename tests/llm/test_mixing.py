@@ -80,3 +80,14 @@ def test_word_counts_and_empty_tables(spark):
     assert got == {i: len((t or "").encode().split()) for i, t in enumerate(ODD_TEXTS)}
     assert mixing.mix(docs.limit(0)).count() == 0
     assert mixing.mix(docs.filter("text IS NULL")).count() == 0
+
+
+def test_null_and_repeated_ids_are_taken_as_planned(spark):
+    rows = [(i % 7 or None, "w " * (10 + i), "ab"[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned, taken = Counter(), Counter()
+    for r in mixing.plan_mix(docs).collect():
+        planned[r.source] += r.size * r.copies
+    for r in mixing.mix(docs).collect():
+        taken[r.source] += len(r.text.split())
+    assert taken == planned

@@ -57,3 +57,10 @@ def test_documents_keep_one_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
     assert near_copies(docs.limit(0), 4, 4).count() == 0
+
+
+def test_null_and_repeated_ids_keep_one_row_of_each_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[2]), (1, texts[3]), (2, texts[3])]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [*zip(texts, (None, None, 1, 1))]

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formaflow.llm import (mixing, near_vectors, nearest, packing, quality, simhash, token_files, tokens,
-                           url_rules)
+from formaflow.llm import (mixing, near_vectors, nearest, packing, quality, simhash, spelling, token_files, tokens,
+                           url_rules, whitening)
 from formaflow.runtime import new_folder
 
 QUALITY_BAR = 0.3
@@ -89,3 +89,21 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return nearest.nearest(_table(spark, root, "embeddings"), asks="vec_id % 50 = 0", k=5)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every embedding, and how well the whitening fits."""
+    rows = _table(spark, root, "embeddings")
+    model, error = whitening.fit_whitening(rows, steps=256, check=4)
+    explained = F.array(*map(F.lit, model.explained()[:4] if model else [])).cast("array<double>")
+    return (whitening.whiten(rows, model, k=4)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, "place").alias("explained"),
+                    F.lit(error).alias("identity_error")))
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Each word of five letters or more with its near words; one in 97 words of a document gets a slip to find again."""
+    words = spelling.count_words(_table(spark, root, "documents"), least_length=5, least_count=3, slips=97)
+    return spelling.spelling_variants(words, more_frequent=2)

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formaflow.llm import (mixing, near_vectors, nearest, packing, quality, simhash, spelling, token_files, tokens,
-                           url_rules, whitening)
+                           toxicity, url_rules, whitening)
 from formaflow.runtime import new_folder
 
 QUALITY_BAR = 0.3
+TOXICITY_BAR = 0.3
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
              ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
@@ -107,3 +108,11 @@ def word_variants(spark: SparkSession, root: str) -> DataFrame:
     """Each word of five letters or more with its near words; one in 97 words of a document gets a slip to find again."""
     words = spelling.count_words(_table(spark, root, "documents"), least_length=5, least_count=3, slips=97)
     return spelling.spelling_variants(words, more_frequent=2)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document from 0 to 1, and whether it reaches the bar of 0.3. One label in four is held out."""
+    docs, rest = _table(spark, root, "documents"), F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
+    model = toxicity.fit_toxicity(docs, _table(spark, root, "labels").filter(rest != 2))
+    return toxicity.with_toxicity(docs, model).select(
+        "doc_id", (rest == 2).alias("held_out"), "score", (F.col("score") >= TOXICITY_BAR).cast("int").alias("predicted"))

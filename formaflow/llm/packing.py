@@ -22,6 +22,7 @@ from formaflow.llm.tokens import stored_ids
 
 WINDOW = 2048
 SHARD_IDS = 4_000_000
+SHARD_TEXTS = 100_000
 K1, B = 1.2, 0.75
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = "doc_id long, doc_tokens long, start long, ids binary, near long"
@@ -52,8 +53,10 @@ class Index:
         sizes = np.array([len(t) for t in texts])
         doc = np.repeat(np.arange(len(texts)), sizes)
         both, tf = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + doc, return_counts=True)
-        term, self.docs = both // len(texts), both % len(texts)
-        self.terms, self.begins, df = np.unique(term, return_index=True, return_counts=True)
+        self.docs = (both % len(texts)).astype(np.int32)
+        both //= len(texts)
+        self.terms, self.begins, df = np.unique(both, return_index=True, return_counts=True)
+        del both, doc
         self.ends = self.begins + df
         idf = np.maximum(0, np.log((len(texts) - df + 0.5) / (df + 0.5)))
         norm = tf + K1 * (1 - B + B * sizes / sizes.mean())[self.docs]
@@ -77,30 +80,54 @@ class Index:
         self.docs, self.weights = self.docs[kept], self.weights[kept]
 
 
+def _nearest_first(scores: np.ndarray, left: np.ndarray) -> Iterator[int]:
+    """Unused texts that share words with the seed, best first; only as many are sorted as are asked for."""
+    found = np.flatnonzero(scores > 0)
+    found, some = found[left[found] > 0], 256
+    while len(found):
+        cut = np.partition(scores[found], -some)[-some] if len(found) > some else 0
+        best = found[scores[found] >= cut]
+        yield from best[np.lexsort((best, -scores[best]))].tolist()
+        found, some = found[scores[found] < cut], some * 8
+
+
 def fill_windows(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
-    """Windows of (text, from, to) pieces that hold every id of the texts once."""
-    index, windows = Index(texts), []
+    """Windows of (text, from, to) pieces that hold every id of the texts once.
+
+    A window takes the seed's best neighbours that fit whole, then the best one
+    that doesn't, cut to fit. If no neighbours are left, the next unused texts follow.
+    """
+    index, windows, following = Index(texts), [], 0
     begins, left = np.zeros(len(texts), int), np.array([len(t) for t in texts])
     for seed in range(len(texts)):
         if seed % (len(texts) // 16 + 1) == 0:
             index.keep(left > 0)
         while left[seed]:
-            window, room, scores = [], WINDOW, None
-            chosen = seed
-            while True:
-                size = min(int(left[chosen]), room)
-                window.append((chosen, int(begins[chosen]), int(begins[chosen]) + size))
-                begins[chosen] += size
-                left[chosen] -= size
-                room -= size
-                unused = np.flatnonzero(left) if room else []
-                if not len(unused):
-                    break
-                if scores is None:
-                    scores = index.scores(texts[seed])
-                whole = unused[left[unused] <= room]
-                among = whole if len(whole) else unused
-                chosen = int(among[np.argmax(scores[among])])
+            window, room = [], WINDOW
+
+            def take(text: int) -> int:
+                size = min(int(left[text]), room)
+                window.append((text, int(begins[text]), int(begins[text]) + size))
+                begins[text] += size
+                left[text] -= size
+                return room - size
+
+            room = take(seed)
+            if room:
+                too_long = None
+                for text in _nearest_first(index.scores(texts[seed]), left):
+                    if left[text] <= room:
+                        room = take(text)
+                    elif too_long is None:
+                        too_long = text
+                    if not room:
+                        break
+                if room and too_long is not None:
+                    room = take(too_long)
+            while room and following < len(texts):
+                if left[following]:
+                    room = take(following)
+                following += not left[following]
             windows.append(window)
     return windows
 
@@ -128,8 +155,8 @@ def pack(tokens: DataFrame, width: int = 4) -> DataFrame:
     one by one.
     """
     pieces = stored_ids(cut_windows(tokens, width))
-    total = pieces.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    shards = max(1, round(total / width / SHARD_IDS))
+    total, texts = pieces.agg(F.sum(F.octet_length("ids")), F.count("ids")).first()
+    shards = max(1, round((total or 0) / width / SHARD_IDS), texts // SHARD_TEXTS)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, rest, n = TaskContext.get().partitionId() << 40, [], 0

@@ -40,11 +40,11 @@ def write_token_files(tokens: DataFrame, folder: str, width: int = 4) -> None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                n = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
-                n[:len(total)] += total
-                total = n
+        for ids in (batch["ids"] for batch in batches if batch.num_rows):
+            ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:][:len(ids) + 1]
+            n = np.bincount(np.frombuffer(ids.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]].view(kind), minlength=len(total))
+            n[:len(total)] += total
+            total = n
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 

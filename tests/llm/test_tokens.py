@@ -17,17 +17,17 @@ from formaflow.llm.token_files import read_token_files, write_token_files
 from tests.llm.conftest import ODD_TEXTS
 
 
-_TEXT = st.text(st.sampled_from("abZ.-%é'st1,! \t\n\x0b\x1c\x1f\x85\xa0\u3000中 "), max_size=30)
+_TEXT = st.lists(st.sampled_from([*"abZ.-%é'st1,! \t\n\x0b\x1c\x1f\x85\xa0\u3000中 ", "<|endoftext|>"]), max_size=30).map("".join)
 
 
 @settings(max_examples=150, deadline=None)
-@given(texts=st.lists(st.none() | _TEXT, max_size=5), limit=st.sampled_from([3, 1000]))
+@given(texts=st.lists(st.none() | _TEXT, max_size=5), limit=st.sampled_from([30, 10_000]))
 def test_word_by_word_equals_the_whole_text(tokenizer, texts, limit):
-    tokens.REMEMBERED, before = limit, tokens.REMEMBERED
+    tokens.REMEMBERED_BYTES, before = limit, tokens.REMEMBERED_BYTES
     try:
         got = tokens.encoder(tokenizer)(pa.array(["x", *texts], pa.string()).slice(1), b"endx").to_pylist()
     finally:
-        tokens.REMEMBERED = before
+        tokens.REMEMBERED_BYTES = before
     plain = Tokenizer.from_file(tokenizer)
     want = [np.array(plain.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() + b"endx" for t in texts]
     assert got == want
@@ -67,7 +67,6 @@ def test_files_give_back_every_document(spark, tokenizer, tmp_path, width):
     write_token_files(tokens.with_ids(docs, tokenizer, 2, width), str(tmp_path / "set"), width)
     got = {r.doc_id: r for r in read_token_files(spark, str(tmp_path / "set")).collect()}
     plain, start = Tokenizer.from_file(tokenizer), 0
-    plain.encode_special_tokens = True
     for doc_id, text, _ in sorted(rows):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 2]
         assert got[doc_id].start == start

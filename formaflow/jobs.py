@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formaflow import schema as S
@@ -22,6 +22,8 @@ from formaflow.operators.upsert import upsert
 from formaflow.plans.catalog import Catalog
 from formaflow.plans.sessions import SessionRuns
 from formaflow.runtime import materialize, new_folder, remove_folder
+from formaflow.sources import responses
+from formaflow.sources.files import read_feedback_csv
 
 
 class ConstraintViolation(RuntimeError):
@@ -98,6 +100,26 @@ def ingest_feedbacks(cat: Catalog, into: Catalog | None = None) -> JobResult:
     return JobResult(_summary(FB.ingest_counts(cat.feedback_staged, stored.filter(F.col("id") > last))), tables)
 
 
+def ingest_responses(sessions: DataFrame, pages: DataFrame, into: Catalog | None = None) -> JobResult:
+    """``ingest_sessions`` over saved API responses: (run_id, fetched_at, body), and with page_no for trainee pages.
+
+    All bodies are parsed first, so a damaged one fails the job before it writes a table.
+    """
+    cat = Catalog.given(sessions.sparkSession, session_items=responses.session_items(sessions),
+                        trainee_pages=responses.trainee_pages(pages))
+    cat.reuse("session_items", "trainee_pages")
+    return ingest_sessions(cat, into)
+
+
+def load_feedback_files(spark: SparkSession, path: str, arrivals: DataFrame | None = None) -> JobResult:
+    """Load CSV exports into a new feedback table and set rejected records aside; the files are parsed once."""
+    cat = Catalog.given(spark, feedback_rows=read_feedback_csv(spark, path, arrivals=arrivals))
+    cat.reuse("feedback_staged")
+    quarantine = write_table(cat.feedback_rejects, "feedback_quarantine")
+    result = _table_result(cat, write_table(cat.feedback_stored, "feedbacks_table"))
+    return JobResult(result.summary, result.tables | {"feedback_quarantine": quarantine})
+
+
 def load_contracts(cat: Catalog, into: Catalog | None = None) -> JobResult:
     """Load every accepted contract file; with ``into``, new files merge into its stored table."""
     table = cat.contracts_table

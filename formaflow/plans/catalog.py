@@ -37,6 +37,13 @@ class Catalog:
         for name, path in (tables or {}).items():
             self.store(name, path)
 
+    @classmethod
+    def given(cls, spark: SparkSession, **raw_inputs: DataFrame) -> Catalog:
+        """A catalog over raw inputs that are DataFrames instead of tables in a folder."""
+        cat = cls(spark, "")
+        cat.__dict__.update(raw_inputs)
+        return cat
+
     def store(self, name: str, path: str) -> None:
         """From now on, read the table from ``path``."""
         if name == "feedbacks_table":

@@ -1,51 +1,23 @@
 """Raw deliveries read from files, in the shape of the raw tables.
 
 - Feedback exports: UTF-8, ';'-separated CSV with a header, quoted fields,
-  doubled quotes and embedded newlines. Fields bind by each file's own header
-  name (files are grouped by header and the groups unioned by name); a short
-  record gets NULL for its missing fields and surplus fields are ignored.
-  Each record keeps its file name, its record number (the header is line 1)
-  and the file's modification time as ``received_at``.
+  doubled quotes and embedded newlines. Each record keeps its file name, its
+  record number (the header is line 1) and when the file was received.
 - Contract files: a whole file per row, as (file_name, received_at, body).
 - Saved API responses: a sessions response per file named ``<run_id>.json``;
-  a trainee page per file named ``<run_id>_<page_no>.json``. They are parsed
-  with declared schemas, so fields outside them (phone numbers, birth dates)
-  are never read.
-
-With ``multiLine`` a CSV file is read by one task in record order; record
-numbers are ranks within a file, so no step orders rows across files.
+  a trainee page per file named ``<run_id>_<page_no>.json``.
 """
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from formaflow import schema as S
+from formaflow.sources import responses
+from formaflow.sources.csv_records import read_csv_records
 
 FEEDBACK_FIELDS = ["session_id", "stagiaire_email", "date_saisie", "note_globale", "commentaire"]
 
-SESSIONS_RESPONSE = T.StructType([
-    T.StructField("items", T.ArrayType(T.StructType(
-        [f for f in S.SESSION_ITEMS.fields if f.name not in ("run_id", "pos", "fetched_at")]))),
-    T.StructField("count", T.IntegerType()),
-])
-
-TRAINEE_PAGE = T.StructType([
-    T.StructField("items", T.ArrayType(S.TRAINEE_ITEM)),
-    T.StructField("next_cursor", T.StringType()),
-    T.StructField("count", T.IntegerType()),
-    T.StructField("total", T.IntegerType()),
-])
-
-
-# A body that does not parse, such as a truncated page, stops the read.
-FAIL = {"mode": "FAILFAST"}
-
 
 def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern, wholetext=True).select(
@@ -54,49 +26,14 @@ def _whole_files(spark: SparkSession, pattern: str) -> DataFrame:
         F.col("value").alias("body"))
 
 
-def file_headers(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
-    """Header line -> files having it. One small row per file reaches the driver."""
-    heads = (spark.read.text(pattern, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.regexp_extract("value", r"^\uFEFF?([^\r\n]*)", 1).alias("header"))
-             .collect())
-    groups: dict[str, list[str]] = {}
-    for row in heads:
-        groups.setdefault(row["header"], []).append(row["path"])
-    return groups
-
-
-def read_feedback_csv(spark: SparkSession, pattern: str, sep: str = ";") -> DataFrame:
-    """Feedback CSV files as (source_csv, line, received_at, five raw text fields)."""
-    frames = []
-    for header, paths in file_headers(spark, pattern).items():
-        names = [h.strip().strip('"') for h in header.split(sep)]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "_record"]])
-        df = (spark.read.schema(schema)
-              .options(header=True, sep=sep, multiLine=True, quote='"', escape='"',
-                       mode="PERMISSIVE", encoding="UTF-8",
-                       columnNameOfCorruptRecord="_record")
-              .csv(paths)
-              .withColumn("_order", F.monotonically_increasing_id())
-              .withColumn("source_csv", F.col("_metadata.file_name"))
-              .withColumn("received_at",
-                          F.col("_metadata.file_modification_time").cast("timestamp_ntz")))
-        # The reader gives null for blank fields as for absent ones. Only a record with
-        # another number of fields than the header comes with its text, to count them.
-        unquoted = F.regexp_replace("_record", r'"(?:[^"]|"")*"', "")
-        fields = F.coalesce(F.size(F.split(unquoted, re.escape(sep))), F.lit(len(names)))
-        fields = F.when(F.col("_record").isNull(), len(names)).otherwise(fields)
-        for f in FEEDBACK_FIELDS:
-            blank = F.when(fields > names.index(f), "") if f in names else F.lit(None)
-            df = df.withColumn(f, F.coalesce(f, blank) if f in names else blank.cast("string"))
-        frames.append(df.select("source_csv", "received_at", "_order", *FEEDBACK_FIELDS))
-    if not frames:
-        return spark.createDataFrame([], S.FEEDBACK_ROWS)
-    rows = reduce(DataFrame.unionByName, frames)
-    # A file is read by one task in record order: rank within the file.
-    line = F.row_number().over(Window.partitionBy("source_csv").orderBy("_order")) + 1
-    return rows.select("source_csv", line.cast("bigint").alias("line"), "received_at",
-                       *FEEDBACK_FIELDS)
+def read_feedback_csv(spark: SparkSession, path: str, sep: str = ";", arrivals: DataFrame | None = None) -> DataFrame:
+    """Feedback CSV files as (source_csv, line, received_at, five raw text fields).
+
+    ``arrivals`` (source_csv, received_at) tells when each file was received;
+    without it, the files' modification times do.
+    """
+    rows = read_csv_records(spark, path, FEEDBACK_FIELDS, sep)
+    return rows if arrivals is None else rows.drop("received_at").join(arrivals, "source_csv").select(rows.columns)
 
 
 def read_contract_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -106,21 +43,13 @@ def read_contract_files(spark: SparkSession, pattern: str) -> DataFrame:
 
 def read_session_responses(spark: SparkSession, pattern: str) -> DataFrame:
     """Saved sessions responses (``<run_id>.json``) as session items."""
-    files = _whole_files(spark, pattern)
-    parsed = files.select(
-        F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("bigint").alias("run_id"),
-        F.col("received_at").alias("fetched_at"),
-        F.posexplode(F.from_json("body", SESSIONS_RESPONSE, FAIL)["items"]).alias("pos", "it"))
-    return parsed.select("run_id", F.col("pos").cast("int").alias("pos"), "fetched_at", "it.*")
+    run = F.regexp_extract("file_name", r"^([0-9]+)", 1).cast("bigint")
+    return responses.session_items(_whole_files(spark, pattern).select(
+        run.alias("run_id"), F.col("received_at").alias("fetched_at"), "body"))
 
 
 def read_trainee_pages(spark: SparkSession, pattern: str) -> DataFrame:
     """Saved trainee pages (``<run_id>_<page_no>.json``) as trainee pages."""
-    files = _whole_files(spark, pattern)
-    page = F.from_json("body", TRAINEE_PAGE, FAIL)
-    return files.select(
-        F.regexp_extract("file_name", r"^([0-9]+)_", 1).cast("bigint").alias("run_id"),
-        F.regexp_extract("file_name", r"_([0-9]+)\.json$", 1).cast("int").alias("page_no"),
-        F.col("received_at").alias("fetched_at"),
-        page["next_cursor"].alias("next_cursor"), page["count"].alias("count"),
-        page["total"].alias("total"), page["items"].alias("items"))
+    run, page = (F.regexp_extract("file_name", p, 1) for p in (r"^([0-9]+)_", r"_([0-9]+)\.json$"))
+    return responses.trainee_pages(_whole_files(spark, pattern).select(
+        run.cast("bigint").alias("run_id"), page.cast("int").alias("page_no"), F.col("received_at").alias("fetched_at"), "body"))

@@ -23,8 +23,6 @@ PIECE = 500
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 SAMPLED_DOCS = 12_000
-PIECES_PER_DOC = 8
-PIECES_PER_LABEL = 6_000
 
 
 def _pieces(text: str | None) -> list[bytes]:
@@ -95,8 +93,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from the documents that ``labels`` (doc_id, quality) marks 1 or 0.
 
     Uses ``SAMPLED_DOCS`` labelled documents, picked by a hash of their id: half
-    build the dictionaries with up to ``PIECES_PER_DOC`` pieces each, spread over
-    the whole text, half fit the curve. Null labels are left out.
+    build the dictionaries with their whole texts, half fit the curve. Null labels
+    are left out.
     """
     chosen = (labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -109,8 +107,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         for batch in batches:
             for label, text in zip(batch["quality"].to_pylist(), batch["text"]):
                 pieces = _pieces(text.as_py())
-                some = pieces[::-(-len(pieces) // PIECES_PER_DOC)]
-                yield pa.RecordBatch.from_arrays([pa.array([label] * len(some), pa.int32()), pa.array(some, pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array([label] * len(pieces), pa.int32()), pa.array(pieces, pa.binary())],
                                                  ["quality", "piece"])
 
     found: dict[int, list[bytes]] = {0: [], 1: []}
@@ -119,7 +116,6 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     for pieces in found.values():
         pieces.sort()
         random.Random(1).shuffle(pieces)
-        del pieces[PIECES_PER_LABEL:]
     counts = {r.quality: r["count"] for r in chosen.groupBy("quality").count().collect()}
     share = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
     if not all(any(p) for p in found.values()):

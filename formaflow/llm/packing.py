@@ -24,6 +24,7 @@ WINDOW = 2048
 SHARD_IDS = 4_000_000
 SHARD_TEXTS = 100_000
 K1, B = 1.2, 0.75
+BEST = 32
 MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = "doc_id long, doc_tokens long, start long, ids binary, near long"
 _PACKED = "doc_id long, doc_tokens long, start long, ids binary, sequence_id long, offset long"
@@ -80,17 +81,6 @@ class Index:
         self.docs, self.weights = self.docs[kept], self.weights[kept]
 
 
-def _nearest_first(scores: np.ndarray, left: np.ndarray) -> Iterator[int]:
-    """Unused texts that share words with the seed, best first; only as many are sorted as are asked for."""
-    found = np.flatnonzero(scores > 0)
-    found, some = found[left[found] > 0], 256
-    while len(found):
-        cut = np.partition(scores[found], -some)[-some] if len(found) > some else 0
-        best = found[scores[found] >= cut]
-        yield from best[np.lexsort((best, -scores[best]))].tolist()
-        found, some = found[scores[found] < cut], some * 8
-
-
 def fill_windows(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
     """Windows of (text, from, to) pieces that hold every id of the texts once.
 
@@ -114,16 +104,21 @@ def fill_windows(texts: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
 
             room = take(seed)
             if room:
-                too_long = None
-                for text in _nearest_first(index.scores(texts[seed]), left):
-                    if left[text] <= room:
-                        room = take(text)
-                    elif too_long is None:
-                        too_long = text
-                    if not room:
-                        break
-                if room and too_long is not None:
-                    room = take(too_long)
+                scores = index.scores(texts[seed])
+                near = np.flatnonzero((scores > 0) & (left > 0))
+                fits = near[left[near] <= room]
+                while room and len(fits):
+                    # Only the best few are sorted.
+                    least = np.partition(scores[fits], -BEST)[-BEST] if len(fits) > BEST else 0
+                    best = fits[scores[fits] >= least]
+                    for text in best[np.lexsort((best, -scores[best]))].tolist():
+                        if left[text] <= room:
+                            room = take(text)
+                    fits = fits[scores[fits] < least]
+                    fits = fits[left[fits] <= room]
+                near = near[left[near] > 0] if room else near[:0]
+                if len(near):
+                    room = take(int(near[np.argmax(scores[near])]))
             while room and following < len(texts):
                 if left[following]:
                     room = take(following)

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formaflow.llm.batches import in_small_batches
+
 PIECE = 500
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
@@ -100,7 +102,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
               .groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .withColumn("order", F.xxhash64("doc_id")).orderBy("order", "doc_id").limit(SAMPLED_DOCS))
     # At most SAMPLED_DOCS rows of three numbers.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = in_small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     builds = F.pmod(F.col("order"), F.lit(2)) == 0
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +146,7 @@ def with_scores(docs: DataFrame, model: QualityModel) -> DataFrame:
             scores = model.scores(t.as_py() for t in batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
@@ -153,4 +155,4 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(model.scores(t.as_py() for t in batch["text"]) >= least))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formaflow.llm.batches import in_small_batches
 from formaflow.operators.components import linked_components
 from formaflow.runtime import materialize
 
@@ -61,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle: int, *more: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64)), *[batch[c] for c in more]],
                                              ["doc_id", "fp", *more])
 
-    return docs.select("doc_id", "text", *more).mapInArrow(compute, ", ".join(f"{c} long" for c in ("doc_id", "fp", *more)))
+    return in_small_batches(docs).select("doc_id", "text", *more).mapInArrow(compute, ", ".join(f"{c} long" for c in ("doc_id", "fp", *more)))
 
 
 @cache

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from formaflow.llm.batches import in_chunks, in_small_batches
 from formaflow.runtime import new_folder
 
 # A space after white space; elsewhere a text may be cut before each space.
@@ -26,7 +27,7 @@ _SPACE = chr(_SPELLING[32])
 _ID = attrgetter("id")
 REMEMBERED_BYTES = 32 << 20
 ENDINGS = 50_000
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 4_000
 
 
 class Encoder:
@@ -116,13 +117,12 @@ def with_ids(docs: DataFrame, tokenizer: str, end_id: int, width: int = 4) -> Da
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, end = encoder(tokenizer, width), np.array([end_id], f"<u{width}").tobytes()
-        for batch in batches:
-            for part in (batch.slice(i, TEXTS_AT_ONCE) for i in range(0, batch.num_rows, TEXTS_AT_ONCE)):
-                yield pa.RecordBatch.from_arrays([part["doc_id"], ids_of(part["text"], end)], ["doc_id", "ids"])
-                # Workers share an executor's memory, so what the pool holds in reserve goes back.
-                pa.default_memory_pool().release_unused()
+        for part in in_chunks(batches, TEXTS_AT_ONCE):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids_of(part["text"], end)], ["doc_id", "ids"])
+            # Workers share an executor's memory, so what the pool holds in reserve goes back.
+            pa.default_memory_pool().release_unused()
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
 def stored_ids(ids: DataFrame) -> DataFrame:

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formaflow import schema as S
+from formaflow.operators.changes import changed_rows
 from formaflow.operators.checks import missing_references
 from formaflow.plans import contracts as C
 from formaflow.plans import feedback as FB
 from formaflow.operators.upsert import upsert
 from formaflow.plans.catalog import Catalog
 from formaflow.plans.sessions import SessionRuns
-from formaflow.runtime import materialize, new_folder, remove_folder
+from formaflow.runtime import all_or_nothing, materialize, new_folder, remove_folder
 from formaflow.sources import responses
 from formaflow.sources.files import read_feedback_csv
 
@@ -129,6 +131,38 @@ def load_contracts(cat: Catalog, into: Catalog | None = None) -> JobResult:
     return JobResult(_summary(C.load_report(cat.contract_elements, cat.contract_file_status)), tables)
 
 
+# The stored tables by the names that change reports give them.
+REPORTED = {"clients": ("clients_table", S.CLIENTS_TABLE_COLUMNS), "sessions": ("sessions_table", S.SESSIONS_TABLE_COLUMNS),
+            "trainees": ("trainees_table", S.TRAINEES_TABLE_COLUMNS), "contracts": ("contracts_table", S.CONTRACTS_TABLE_COLUMNS),
+            "feedbacks": ("feedbacks_table", S.FEEDBACKS_TABLE_COLUMNS)}
+
+
+def load_new_deliveries(cat: Catalog, since: str) -> JobResult:
+    """Merge the deliveries since a moment into tables that hold the earlier ones; report each row added or altered.
+
+    Contracts and feedback of either time may name sessions that came with the
+    later runs. All five tables are written, or none.
+    """
+    spark, (old, new) = cat.spark, cat.split_at(since)
+    with all_or_nothing(spark):
+        before = ingest_sessions(old).tables
+        after = ingest_sessions(new, Catalog(spark, "", before)).tables
+        for name, path in after.items():
+            old.store(name, path)
+            new.store(name, path)
+        for job in (load_contracts, ingest_feedbacks):
+            loaded = job(old).tables
+            before |= loaded
+            after |= job(new, Catalog(spark, "", after | loaded)).tables
+        changes = [changed_rows(*(spark.read.parquet(tables[name]).select(*columns) for tables in (before, after)), "id",
+                                wide=["commentaire"]).select(F.lit(label).alias("table_name"), "id", "change")
+                   for label, (name, columns) in REPORTED.items()]
+        report = _summary(reduce(DataFrame.union, changes))
+    for path in before.values():
+        remove_folder(spark, path)
+    return JobResult(report, after)
+
+
 def apply_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Purge and pseudonymise with one as_of; keep the result only if keys stay unique."""
     before = cat.feedback_stored

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formaflow import schema as S
 from formaflow.plans import contracts as C
@@ -44,6 +45,22 @@ class Catalog:
         cat.__dict__.update(raw_inputs)
         return cat
 
+    def split_at(self, moment: str) -> tuple[Catalog, Catalog]:
+        """The deliveries that came before a moment, and the others. Trainee pages go with their run's response."""
+        def came(df: DataFrame, column: str, later: bool) -> DataFrame:
+            is_later = F.col(column) >= F.lit(moment).cast("timestamp_ntz")
+            return df.filter(is_later if later else ~is_later)
+
+        def part(later: bool) -> Catalog:
+            items = came(self.session_items, "fetched_at", later)
+            return Catalog.given(
+                self.spark, session_items=items,
+                trainee_pages=self.trainee_pages.join(items.select("run_id").distinct(), "run_id", "left_semi"),
+                contract_files=came(self.contract_files, "received_at", later),
+                feedback_rows=came(self.feedback_rows, "received_at", later))
+
+        return part(False), part(True)
+
     def store(self, name: str, path: str) -> None:
         """From now on, read the table from ``path``."""
         if name == "feedbacks_table":

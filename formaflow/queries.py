@@ -30,6 +30,7 @@ from formaflow.sources.crawl import crawl_status as crawl_summary
 RETENTION_AS_OF = "2025-10-01"
 RECENT_AS_OF = "2025-10-01 00:00:00"
 EXPIRY_AS_OF = "2028-07-01"
+NEW_SINCE = "2025-01-01 00:00:00"
 
 
 # -- staged inputs -------------------------------------------------------------
@@ -305,6 +306,11 @@ def load_contracts(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, jobs.load_contracts)
 
 
+def load_new_deliveries(spark: SparkSession, root: str, since: str = NEW_SINCE) -> DataFrame:
+    """Merge what was delivered since a moment into the stored tables; every row this added or altered."""
+    return _run(spark, root, jobs.load_new_deliveries, since)
+
+
 def apply_retention(spark: SparkSession, root: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
     return _run(spark, root, jobs.apply_retention, as_of)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_ROOTS: dict[int, str] = {}
 _MADE: set[str] = set()
 _STAGES: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+_UNDONE: ContextVar[list[str] | None] = ContextVar("undone", default=None)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -71,6 +72,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     folder = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
     _MADE.add(folder)
+    if _UNDONE.get() is not None:
+        _UNDONE.get().append(folder)
     return folder
 
 
@@ -96,10 +99,25 @@ def passing_stages(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _STAGES.reset(outer)
-        for folder in stages:
+        for folder in _MADE.intersection(stages):
             remove_folder(spark, folder)
 
 
+@contextmanager
+def all_or_nothing(spark: SparkSession) -> Iterator[None]:
+    """If the block fails, remove every folder that was written inside."""
+    folders: list[str] = []
+    outer = _UNDONE.set(folders)
+    try:
+        yield
+    except BaseException:
+        for folder in _MADE.intersection(folders):
+            remove_folder(spark, folder)
+        raise
+    finally:
+        _UNDONE.reset(outer)
+
+
 def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Cut lineage by writing the rows as a Parquet table in the shared folder.
 

@@ -53,6 +53,35 @@ def test_loading_in_two_steps_equals_loading_at_once(spark, folder, halves):
         assert want.count() > 0 and canon(got.select(*want.columns).collect()) == canon(want.collect()), name
 
 
+def test_new_deliveries_are_merged_and_reported(spark, folder):
+    at_once, since = Catalog(spark, folder), "2025-01-01 00:00:00"
+    result = jobs.load_new_deliveries(Catalog(spark, folder), since)
+    stored = Catalog(spark, folder, result.tables)
+    for name in TABLES[:3]:
+        assert canon(getattr(stored, name).collect()) == canon(getattr(at_once, name).collect()), name
+    earlier, _ = Catalog(spark, folder).split_at(since)
+    before = {r.id: r for r in earlier.sessions_table.collect()}
+    want = {(r.id, "updated" if r.id in before else "inserted") for r in at_once.sessions_table.collect() if before.get(r.id) != r}
+    got = result.summary.collect()
+    assert {(r.id, r.change) for r in got if r.table_name == "sessions"} == want and want
+    ids = {r.id for r in stored.feedbacks_table.collect()}
+    new = {r.id for r in got if (r.table_name, r.change) == ("feedbacks", "inserted")}
+    assert new and new == set(range(len(ids) - len(new) + 1, len(ids) + 1))
+
+
+def test_nothing_new_changes_nothing(spark, folder):
+    assert q.load_new_deliveries(spark, folder, "2999-01-01 00:00:00").count() == 0
+
+
+def test_a_failed_load_leaves_no_table(spark, data_dir):
+    # This folder's feedback names sessions that no accepted run holds.
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("*"))
+    with pytest.raises(jobs.ConstraintViolation):
+        q.load_new_deliveries(spark, f"{data_dir}/odd")
+    assert set(root.glob("*")) == before
+
+
 def test_retention_applied_to_its_own_output_changes_nothing(spark, folder):
     first = jobs.apply_retention(Catalog(spark, folder), "2025-10-01")
     again = jobs.apply_retention(Catalog(spark, folder, first.tables), "2025-10-01")

@@ -25,7 +25,7 @@ _LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\x00-@\[-`{-\x7f]|\Z)")
 _SPELLING = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _SPACE = chr(_SPELLING[32])
 _ID = attrgetter("id")
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 64 << 20
 ENDINGS = 50_000
 TEXTS_AT_ONCE = 4_000
 

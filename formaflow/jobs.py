@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from formaflow import schema as S
 from formaflow.operators.changes import changed_rows
 from formaflow.operators.checks import missing_references
+from formaflow.operators.monthly import MONTH, write_months
 from formaflow.plans import contracts as C
 from formaflow.plans import feedback as FB
 from formaflow.operators.upsert import upsert
@@ -163,12 +165,61 @@ def load_new_deliveries(cat: Catalog, since: str) -> JobResult:
     return JobResult(report, after)
 
 
+def _observed(spark: SparkSession, schema: str, *counts: tuple[tuple, Observation]) -> DataFrame:
+    """A row for each (leading values, counts), the counts being those taken while a table was written."""
+    names = spark.createDataFrame([], schema).columns
+    return _summary(spark.createDataFrame([(*given, *[counted.get[n] for n in names[len(given):]])
+                                           for given, counted in counts], schema))
+
+
 def apply_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Purge and pseudonymise with one as_of; keep the result only if keys stay unique."""
-    before = cat.feedback_stored
+    counts = Observation()
+    before = cat.feedback_stored.observe(counts, *FB.retention_metrics(as_of))
     path = write_checked(FB.retain(before, as_of), "feedbacks_retained", FB.key_clashes,
                          "retention would make two rows share a key")
-    return JobResult(_summary(FB.retention_counts(before, as_of)), {"feedbacks_table": path})
+    return JobResult(_observed(cat.spark, "comments_purged bigint, emails_hashed bigint", ((), counts)),
+                     {"feedbacks_table": path})
+
+
+RETENTION_LOG = "as_of date, year int, month int, comments_purged bigint, emails_hashed bigint"
+
+
+def retain_months(spark: SparkSession, path: str, as_of: str, since: str | None = None) -> list[tuple]:
+    """Apply retention to a feedback table that ``write_months`` wrote, in place; a ``RETENTION_LOG`` row per changed month.
+
+    Only months with a row to change are rewritten. With ``since``, the as_of
+    date of the run before, only the months whose rows came of age after it are
+    read at all; records loaded in between must have gone through retention
+    themselves. Without it, all old months are looked through. If two rows
+    would share a key, the job fails before it writes.
+    """
+    table = spark.read.schema(f"{FB.STORED_TYPES}, {MONTH} date").parquet(path)
+    aged = table.filter(FB.month_may_change(MONTH, as_of, since))
+    changes = [r for r in aged.groupBy(MONTH).agg(*FB.retention_metrics(as_of)).orderBy(MONTH).collect()
+               if r.comments_purged or r.emails_hashed]
+
+    def retained(months: list[date]) -> DataFrame:
+        return FB.retain(table.filter(F.col(MONTH).isin(months)), as_of)
+
+    hashed = [r[MONTH] for r in changes if r.emails_hashed]
+    if hashed and not FB.key_clashes(retained(hashed)).isEmpty():
+        raise ConstraintViolation("retention would make two rows share a key")
+    if changes:
+        write_months(retained([r[MONTH] for r in changes]), "date_saisie", path)
+    return [(date.fromisoformat(as_of), r[MONTH].year, r[MONTH].month, r.comments_purged, r.emails_hashed) for r in changes]
+
+
+def weekly_retention(cat: Catalog, first_run: str = "2025-07-02", last_run: str = "2025-10-01") -> JobResult:
+    """Store feedback by month of entry and apply retention to it every seven days; what each run erased in which month."""
+    spark, day, since, log = cat.spark, date.fromisoformat(first_run), None, []
+    with all_or_nothing(spark):
+        path = new_folder(spark, "feedbacks_by_month")
+        write_months(cat.feedback_stored, "date_saisie", path)
+        while day <= date.fromisoformat(last_run):
+            log += retain_months(spark, path, day.isoformat(), since)
+            since, day = day.isoformat(), day + timedelta(days=7)
+        return JobResult(_summary(spark.createDataFrame(log, RETENTION_LOG)), {"feedbacks_table": path})
 
 
 def _next_id(df: DataFrame) -> int:
@@ -204,23 +255,14 @@ def expire_old_records(cat: Catalog, as_of: str = "2028-07-01", months: int = 60
                                      F.add_months("date_fin", months).alias("_expires"))
     cutoff = F.lit(as_of).cast("date")
 
-    def split(df: DataFrame) -> DataFrame:
-        return df.join(ends, "session_id", "left").withColumn(
-            "_expired", F.coalesce(F.col("_expires") < cutoff, F.lit(False)))
-
-    trainees = split(cat.trainees_table)
-    feedbacks = split(cat.feedback_stored)
-    tables = {
-        "trainees_table": write_table(trainees.filter(~F.col("_expired"))
-                                      .select(*S.TRAINEES_TABLE_COLUMNS), "trainees_unexpired"),
-        "feedbacks_table": write_table(feedbacks.filter(~F.col("_expired"))
-                                       .drop("_expires", "_expired"), "feedbacks_unexpired"),
-    }
-
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count_if(~F.col("_expired")).cast("bigint").alias("kept"),
-                      F.count_if(F.col("_expired")).cast("bigint").alias("removed")).select(
-            F.lit(name).alias("table_name"), "kept", "removed")
-
-    return JobResult(_summary(counts(trainees, "trainees").unionByName(counts(feedbacks, "feedbacks"))),
-                     tables)
+    def unexpired(df: DataFrame, counts: Observation) -> DataFrame:
+        expired = F.coalesce(F.col("_expires") < cutoff, F.lit(False))
+        return (df.join(ends, "session_id", "left")
+                .observe(counts, F.count_if(~expired).alias("kept"), F.count_if(expired).alias("removed"))
+                .filter(~expired).select(*df.columns))
+
+    trainees, feedbacks = Observation(), Observation()
+    tables = {"trainees_table": write_table(unexpired(cat.trainees_table, trainees), "trainees_unexpired"),
+              "feedbacks_table": write_table(unexpired(cat.feedback_stored, feedbacks), "feedbacks_unexpired")}
+    return JobResult(_observed(cat.spark, "table_name string, kept bigint, removed bigint",
+                               (("trainees",), trainees), (("feedbacks",), feedbacks)), tables)

@@ -30,6 +30,8 @@ VALID_COLUMNS = ["source_csv", "line", "received_at", "session_id", "stagiaire_e
 # Stored rows carry the file and line of the record that created them, so a
 # row without an email can be matched again on reload (idempotent mode).
 STORED_COLUMNS = S.FEEDBACKS_TABLE_COLUMNS + ["origin_csv", "origin_line"]
+STORED_TYPES = ("id bigint, session_id bigint, stagiaire_email string, date_saisie date, note_globale int, commentaire string,"
+                " source_csv string, created_at timestamp_ntz, origin_csv string, origin_line bigint")
 # Rows are numbered in blocks of this many lines of one file, so even a file
 # holding a large share of all records is numbered by many tasks.
 LINE_BLOCK = 1 << 16
@@ -214,15 +216,19 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
 
 # -- retention ---------------------------------------------------------------
 
+# Days after entry until a comment is erased, and until an email is replaced by its digest.
+COMMENT_DAYS = 30
+EMAIL_DAYS = 180
+
 def purge_comments(df: DataFrame, as_of: str) -> DataFrame:
     """Comment set to NULL where date_saisie < as_of - 30 days; rows kept."""
-    old = F.col("date_saisie") < F.date_sub(F.lit(as_of).cast("date"), 30)
+    old = F.col("date_saisie") < F.date_sub(F.lit(as_of).cast("date"), COMMENT_DAYS)
     return df.withColumn("commentaire", F.when(old, F.lit(None).cast("string"))
                          .otherwise(F.col("commentaire")))
 
 
 def email_is_old(as_of: str) -> F.Column:
-    return F.col("date_saisie") < F.date_sub(F.lit(as_of).cast("date"), 180)
+    return F.col("date_saisie") < F.date_sub(F.lit(as_of).cast("date"), EMAIL_DAYS)
 
 
 def pseudonymize(df: DataFrame, condition: F.Column) -> DataFrame:
@@ -240,14 +246,31 @@ def pseudonymize_emails(df: DataFrame, as_of: str) -> DataFrame:
     return pseudonymize(df, email_is_old(as_of))
 
 
+def retention_metrics(as_of: str) -> list[F.Column]:
+    """Aggregates over unretained rows: comments that purge would erase, emails that would be hashed."""
+    return [F.count_if((F.col("date_saisie") < F.date_sub(F.lit(as_of).cast("date"), COMMENT_DAYS))
+                       & F.col("commentaire").isNotNull()).cast("bigint").alias("comments_purged"),
+            F.count_if(email_is_old(as_of) & F.col("stagiaire_email").contains("@"))
+            .cast("bigint").alias("emails_hashed")]
+
+
 def retention_counts(df: DataFrame, as_of: str) -> DataFrame:
-    """One row: comments that purge would erase, emails that would be hashed."""
-    as_of_date = F.lit(as_of).cast("date")
-    return df.agg(
-        F.count_if((F.col("date_saisie") < F.date_sub(as_of_date, 30))
-                   & F.col("commentaire").isNotNull()).cast("bigint").alias("comments_purged"),
-        F.count_if(email_is_old(as_of) & F.col("stagiaire_email").contains("@"))
-        .cast("bigint").alias("emails_hashed"))
+    """The ``retention_metrics`` of the table, as one row."""
+    return df.agg(*retention_metrics(as_of))
+
+
+def month_may_change(month: str, as_of: str, since: str | None = None) -> F.Column:
+    """Whether retention can change rows of the calendar month that starts on the date in column ``month``.
+
+    ``since`` is the as_of date of an earlier run on the same rows: months that
+    lie wholly before its cutoffs are done.
+    """
+    def reached(days: int) -> F.Column:
+        cutoff, done = (F.date_sub(F.lit(day).cast("date"), days) for day in (as_of, since or as_of))
+        old = F.col(month) < cutoff
+        return old & (F.col(month) >= F.trunc(done, "month")) if since else old
+
+    return reached(COMMENT_DAYS) | reached(EMAIL_DAYS)
 
 
 def retain(df: DataFrame, as_of: str) -> DataFrame:

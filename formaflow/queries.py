@@ -315,6 +315,12 @@ def apply_retention(spark: SparkSession, root: str, as_of: str = RETENTION_AS_OF
     return _run(spark, root, jobs.apply_retention, as_of)
 
 
+def weekly_retention(spark: SparkSession, root: str, first_run: str = "2025-07-02",
+                     last_run: str = RETENTION_AS_OF) -> DataFrame:
+    """What each weekly retention run erased, by month of entry; a run rewrites only the months it changes."""
+    return _run(spark, root, jobs.weekly_retention, first_run, last_run)
+
+
 def reload_feedbacks(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, jobs.reload_feedbacks)
 

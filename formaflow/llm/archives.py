@@ -11,8 +11,10 @@ archive, so those behind a lost or longer record count as intact.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections import deque
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +23,9 @@ from pyspark.sql import functions as F
 from formaflow.runtime import materialize
 
 VERSION, END = "WARC/1.1\r\n", "\r\n\r\n"
+BORDER = (END + VERSION).encode()
+# A record that states more bytes than this beyond a quoted version line is taken as damaged, not searched for its end.
+MOST_QUOTING = 1 << 26
 # Bits of the offset that lie within a stretch, from the narrowest to a whole archive.
 STRETCHES = (18, 22, 26, 63)
 _LEAF_TYPES = pa.schema([("archive", pa.int32()), ("offset", pa.int64()), ("length", pa.int64()),
@@ -67,21 +72,53 @@ def write_archives(records: DataFrame, folder: str, copies: str | None = None, g
      .write.partitionBy(*folders).option("lineSep", END).option("compression", "gzip").text(folder))
 
 
-def record_hashes(spark: SparkSession, folder: str) -> DataFrame:
+def _whole_records(pieces: Iterator[tuple[int, bool, bytes]]) -> Iterator[tuple[int, bool, bytes]]:
+    """Records from what lies between version lines: (archive, whether the file ends here, bytes).
+
+    A body may quote a version line. Pieces that together have exactly the
+    length that the first one states are one record; otherwise the record was
+    cut or lengthened, and the next version line begins another.
+    """
+    ahead: deque[tuple[int, bool, bytes]] = deque()
+    while ahead or (ahead := deque(islice(pieces, 1))):
+        archive, ends, first = ahead[0]
+        head, _, body = first.partition(END.encode())
+        stated = re.search(rb"(?i)\nContent-Length: *(\d+)", head)
+        missing, taken = (int(stated[1]) - len(body) if stated else 0), 1
+        if missing <= MOST_QUOTING:
+            while missing > 0 and not ends:
+                if taken == len(ahead):
+                    ahead.append(next(pieces))
+                _, ends, more = ahead[taken]
+                missing, taken = missing - len(BORDER) - len(more), taken + 1
+        if missing or taken == 1:
+            yield ahead.popleft()
+        else:
+            yield archive, ends, BORDER.join(ahead.popleft()[2] for _ in range(taken))
+
+
+def record_hashes(spark: SparkSession, folder: str, copies: str | None = None, copy: str | None = None) -> DataFrame:
     """(archive, offset, length, record_id, hash) of every record, offsets being those in the unpacked file.
 
-    A record ends where the next one's version line begins, so a body that
-    itself quotes the start of a record counts as two.
+    Where ``write_archives`` wrote several sets of archives, ``copies`` is the
+    column that tells them apart and ``copy`` the one to read. A table without
+    rows leaves no archive, which gives no records. A body that quotes the
+    start of a record is still one, unless it is over ``MOST_QUOTING`` bytes
+    long or damage changed its length.
     """
-    text = (spark.read.schema("value string, archive int").option("lineSep", END + VERSION).text(folder)
-            .select("archive", F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value")))
+    # The path tells a file's archive, since a folder without files has no columns for it.
+    file = F.col("_metadata.file_path")
+    text = (spark.read.schema("value string").option("lineSep", END + VERSION).text(folder)
+            .filter(file.contains(f"/{copies}={copy}/") if copies else F.lit(True))
+            .select(F.regexp_extract(file, "/archive=([0-9]+)/", 1).cast("int").alias("archive"), file.alias("file"),
+                    F.col("value").cast("binary").alias("value")))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset, rows = 0, []
         read = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("archive", "file", "value"))))
-        for (archive, file, value), after in pairwise(chain(read, [(None, None, None)])):
-            ends = file != after[1]
-            body = value.removesuffix(END.encode()) if ends else value
+        pieces = ((archive, file != after[1], value.removesuffix(END.encode()) if file != after[1] else value)
+                  for (archive, file, value), after in pairwise(chain(read, [(None, None, None)])))
+        for archive, ends, body in _whole_records(pieces):
             length = len(body) + len(END) + (len(VERSION) if offset else 0)
             named = body.partition(b"WARC-Record-ID: ")[2].partition(b"\r\n")[0].decode(errors="replace")
             rows.append(dict(archive=archive, offset=offset, length=length, record_id=named,
@@ -115,14 +152,19 @@ def _unmatched(records: DataFrame, *keys: str) -> DataFrame:
 
 
 def audit_archives(spark: SparkSession, folder: str, copy: str) -> DataFrame:
-    """(archive, offset, length, record_id, problem) of every record that differs between two copies.
+    """``differing_records`` of the archives in two folders."""
+    return differing_records(record_hashes(spark, folder), record_hashes(spark, copy))
+
+
+def differing_records(first: DataFrame, second: DataFrame) -> DataFrame:
+    """(archive, offset, length, record_id, problem) of every record that differs between two copies' ``record_hashes``.
 
     The problem is ``changed``, ``missing`` from the second copy, or ``added``
     in it. Within an archive, records are matched by id and hash, and what is
     left by id alone; offsets only tell repeats apart. The offset and length
     are those in the first copy, for added records those in the second.
     """
-    sides = [materialize(record_hashes(spark, f)) for f in (folder, copy)]
+    sides = [materialize(first), materialize(second)]
     trees = [hash_tree(leaves) for leaves in sides]
     suspects = None
 

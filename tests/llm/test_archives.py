@@ -7,7 +7,7 @@ import gzip
 
 from pyspark.sql import functions as F
 
-from formaflow.llm.archives import audit_archives, record_hashes, warc_records, write_archives
+from formaflow.llm.archives import audit_archives, differing_records, record_hashes, warc_records, write_archives
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -48,3 +48,23 @@ def test_records_behind_damage_count_as_intact(spark, tmp_path):
     got = sorted((r.record_id, r.problem) for r in audit_archives(spark, str(tmp_path / "good"), str(tmp_path / "bad")).collect())
     want = {"0": "missing", "700": "missing", "1999": "missing", "40": "changed", "900": "added", "new": "added"}
     assert got == sorted((f"<urn:page:{i}>", problem) for i, problem in want.items())
+
+
+def test_quoted_records_and_empty_tables(spark, tmp_path):
+    # Made-up pages that quote whole WARC records, one of them twice.
+    quoted = "see\r\n\r\nWARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 3\r\n\r\nabc"
+    pages = [(1, "<p>"), (2, quoted), (3, quoted * 2 + "\r\n\r\n"), (4, ""), (5, quoted)]
+    df = spark.createDataFrame([(i, "http://a.org/", html) for i, html in pages], "page_id long, url string, html string")
+    records = warc_records(df.coalesce(1), "2025-01-01T00:00:00Z").withColumn("archive", F.lit(0)).cache()
+    write_archives(records, str(tmp_path / "good"))
+    cut = F.when(F.col("page_id") == 1, F.expr("left(record, length(record) - 1)")).otherwise(F.col("record"))
+    write_archives(records.withColumn("record", cut), str(tmp_path / "cut"))
+    found = record_hashes(spark, str(tmp_path / "good")).orderBy("offset").collect()
+    assert [r.record_id for r in found] == [f"<urn:page:{i}>" for i in range(1, 6)]
+    assert [a.offset + a.length for a in found[:-1]] == [b.offset for b in found[1:]]
+    damage = audit_archives(spark, str(tmp_path / "good"), str(tmp_path / "cut")).collect()
+    assert [(r.record_id, r.problem) for r in damage] == [("<urn:page:1>", "changed")]
+    none = records.limit(0).withColumn("copy", F.lit("first"))
+    write_archives(none, str(tmp_path / "none"), copies="copy")
+    sides = [record_hashes(spark, str(tmp_path / "none"), "copy", name) for name in ("first", "second")]
+    assert differing_records(*sides).count() == 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formaflow.llm.vectors import by_size, matrix, principal_axes, to_blocks, usable
+from formaflow.llm.vectors import by_size, matrix, one_per_id, principal_axes, to_blocks, usable
 from formaflow.operators.components import linked_components
 from formaflow.runtime import materialize
 
@@ -102,10 +102,10 @@ def near_vectors(rows: DataFrame, least: float, vec_id: str = "vec_id", vector:
     cosine is at least ``least``. Vectors that are null, zero, or hold null or
     non-finite components have no links, nor have vectors of different lengths.
     n_links counts linked vectors; component_id is the smallest id reachable.
-    Repeated rows of one id count once.
+    Of several rows of one id with a label and a usable vector, one counts.
     """
     width = float(np.sqrt(2 - 2 * least)) + 1e-9
-    vectors = usable(rows.dropDuplicates([vec_id]), vec_id, vector, F.col(label).alias("label")).filter("label IS NOT NULL")
+    vectors = one_per_id(usable(rows.filter(F.col(label).isNotNull()), vec_id, vector, F.col(label).alias("label")))
     axes = principal_axes(vectors, AXES)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

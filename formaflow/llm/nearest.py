@@ -123,11 +123,11 @@ def nearest(rows: DataFrame, asks: str, k: int, vec_id: str = "vec_id", vector:
     Nearness is the cosine, ties go to smaller ids, and all are returned if
     there are fewer. Vectors that are null, zero, or hold null or non-finite
     components neither ask nor are found; vectors of different lengths have
-    nothing to do with each other. Repeated rows of one id count once. With
+    nothing to do with each other. Of several usable rows of one id, one counts. With
     ``exact`` off, the curves' surroundings are all that is searched.
     """
     spark = rows.sparkSession
-    given = V.usable(rows.dropDuplicates([vec_id]), vec_id, vector, F.coalesce(F.expr(asks), F.lit(False)).alias("asks"))
+    given = V.one_per_id(V.usable(rows, vec_id, vector, F.coalesce(F.expr(asks), F.lit(False)).alias("asks")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -20,6 +20,12 @@ def usable(rows: DataFrame, vec_id: str, vector: str, *more: str) -> DataFrame:
                     F.size(vector).alias("size"), *more))
 
 
+def one_per_id(vectors: DataFrame) -> DataFrame:
+    """One row of each vec_id, the smallest by its other columns, so that reruns choose the same."""
+    others = [c for c in vectors.columns if c != "vec_id"]
+    return vectors.groupBy("vec_id").agg(F.min(F.struct(*others)).alias("chosen")).select("vec_id", "chosen.*")
+
+
 def unit_rows(column: pa.Array, size: int) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, each of length 1.
 

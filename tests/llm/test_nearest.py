@@ -6,6 +6,7 @@ import numpy as np
 
 from formaflow.llm import nearest as nn
 from formaflow.llm import vectors
+from formaflow.llm.near_vectors import near_vectors
 
 
 def _brute(x, ids, queries, k):
@@ -50,3 +51,10 @@ def test_result_is_exact_and_curves_alone_find_most(spark, monkeypatch):
     near = _got(nn.nearest(df, "vec_id % 50 = 0", 5, exact=False))
     assert np.mean([len(set(near.get(q, [])) & set(ids)) / len(ids) for q, ids in want.items()]) > 0.8
     assert nn.nearest(df.limit(0), "vec_id % 50 = 0", 5).count() == 0
+
+
+def test_a_repeated_id_keeps_its_usable_vector(spark):
+    rows = [(1, None, None), (1, [1.0, 0.0], "a"), (1, [float("nan"), 1.0], "a"), (2, [1.0, 0.001], "a"), (2, [0.0, 0.0], None)] * 3
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string").repartition(5)
+    assert [(r.query_id, r.vec_id) for r in nn.nearest(df, asks="vec_id = 1", k=3).collect()] == [(1, 2)]
+    assert sorted(tuple(r) for r in near_vectors(df, 0.98).select("vec_id", "n_links", "component_id").collect()) == [(1, 1, 1), (2, 1, 1)]

@@ -22,6 +22,7 @@ from formaflow import schema as S
 from formaflow.functions import blank_to_null, email_digest, plain_int, strict_date
 from formaflow.operators.rules import reasons
 from formaflow.operators.sequence import number_in_order
+from formaflow.runtime import materialize
 
 RAW_FIELDS = ["session_id", "stagiaire_email", "date_saisie", "note_globale", "commentaire"]
 KEY = ["session_id", "stagiaire_email", "date_saisie"]
@@ -161,19 +162,16 @@ def ingest_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
-                idempotent: bool = False, order: tuple[str, ...] = FILE_ORDER,
-                mark_changes: bool = False) -> DataFrame:
+                idempotent: bool = False) -> DataFrame:
     """Merge valid records into a stored table (with origin columns).
 
     Rows of ``target`` whose key (or, in idempotent mode, whose origin for rows
     without email) appears in the batch take the batch's last values and keep
     id and created_at. Other batch rows are added with ids from ``next_id`` + 1
     in load order of their first record. Rows without an email never match in
-    the default mode, so each reload adds them again. ``order`` is the load
-    order (file name, or arrival time then file name); with ``mark_changes`` a
-    boolean ``_changed`` column tells which rows the batch touched.
+    the default mode, so each reload adds them again.
     """
-    batch_keyed = _keyed_rows(valid, order)
+    batch_keyed = _keyed_rows(valid)
     t_keyed = target.filter(F.col("stagiaire_email").isNotNull())
     t_anon = target.filter(F.col("stagiaire_email").isNull())
     batch_anon = _anonymous_rows(valid)
@@ -193,7 +191,7 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
             if c in value_cols:
                 return F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
             return F.col(f"_t_{c}").alias(c)
-        kept = j.filter(in_t).select(*[pick(c) for c in STORED_COLUMNS], in_b.alias("_changed"))
+        kept = j.filter(in_t).select(*[pick(c) for c in STORED_COLUMNS])
         new = j.filter(~in_t).select(*keys, *[F.col(f"_b_{c}").alias(c) for c in b.columns
                                               if c not in keys])
         return kept, new
@@ -202,16 +200,31 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
     if idempotent:
         kept_anon, new_anon = combine(t_anon, batch_anon, ["origin_csv", "origin_line"])
     else:
-        kept_anon = t_anon.select(*STORED_COLUMNS, F.lit(False).alias("_changed"))
+        kept_anon = t_anon.select(*STORED_COLUMNS)
         new_anon = batch_anon
     new_rows = (new_keyed.unionByName(new_anon.select(*new_keyed.columns))
                 .withColumn("_block", _line_block()))
-    bucket = (["created_at", "origin_csv", "_block"] if order == ARRIVAL_ORDER
-              else ["origin_csv", "_block"])
-    numbered = number_in_order(new_rows, bucket, ["origin_line"], "id", next_id)
-    merged = (kept_keyed.unionByName(kept_anon)
-              .unionByName(numbered.select(*STORED_COLUMNS, F.lit(True).alias("_changed"))))
-    return merged if mark_changes else merged.drop("_changed")
+    numbered = number_in_order(new_rows, ["origin_csv", "_block"], ["origin_line"], "id", next_id)
+    return kept_keyed.unionByName(kept_anon).unionByName(numbered.select(*STORED_COLUMNS))
+
+
+def changed_by_batch(stored: DataFrame, valid: DataFrame, last_id: int) -> DataFrame:
+    """The rows that a batch in arrival order adds to a stored table or gives new values.
+
+    A stored row keeps its id, created_at and origin, and all its values come
+    from the batch, so ``stored`` holds only those columns and the key. Copies
+    among the ``valid`` records count once.
+    """
+    anonymous = _anonymous_rows(distinct_records(valid.filter(F.col("stagiaire_email").isNull())))
+    kept = ["id", "created_at", "origin_csv", "origin_line"]
+    found = stored.filter(F.col("stagiaire_email").isNotNull()).select(*KEY, F.struct(*kept).alias("_stored"))
+    # Written once: the new rows among them are counted, numbered and returned.
+    rows = materialize(_keyed_rows(valid, ARRIVAL_ORDER).join(found, KEY, "left")
+                       .unionByName(anonymous, allowMissingColumns=True))
+    new = rows.filter(F.col("_stored").isNull()).withColumn("_block", _line_block())
+    numbered = number_in_order(new, ["created_at", "origin_csv", "_block"], ["origin_line"], "id", last_id)
+    updated = rows.filter(F.col("_stored").isNotNull()).drop(*kept).select("*", "_stored.*")
+    return numbered.select(*STORED_COLUMNS).unionByName(updated.select(*STORED_COLUMNS))
 
 
 # -- retention ---------------------------------------------------------------

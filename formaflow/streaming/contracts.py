@@ -19,7 +19,7 @@ from formaflow.plans import contracts as C
 from formaflow.runtime import new_folder
 from formaflow.operators.upsert import upsert
 from formaflow.sources.contracts import contract_elements_with_flags
-from formaflow.streaming.engine import BatchLog, KeyedTable, run_file_stream
+from formaflow.streaming.engine import BatchLog, KeyedTable, file_source, run_file_stream
 
 TABLE = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("client_id", T.LongType()),
@@ -49,12 +49,12 @@ class ContractStream:
         self.checkpoint = f"{self.state}/checkpoint"
         self._initialized = state is not None
 
-    def run(self, files_per_batch: int = 2) -> None:
+    def run(self, files_per_batch: int | None = None) -> None:
         if not self._initialized:
             self.log.initialize()
             self._initialized = True
-        run_file_stream(self.spark, self.landing_glob, S.CONTRACT_FILES, self.checkpoint,
-                        self._apply, files_per_batch)
+        run_file_stream(file_source(self.spark, self.landing_glob, S.CONTRACT_FILES, files_per_batch),
+                        self.checkpoint, self._apply)
 
     def _apply(self, files: DataFrame, batch_id: int) -> None:
         applied = self.log.read("applied", before=batch_id).select("file_name")

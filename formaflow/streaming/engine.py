@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
+# Files of one micro-batch: small files are taken together, so the number of
+# batches follows the amount of data and not the number of files.
+BATCH_SIZE = 512 << 20
 
 
 class BatchLog:
@@ -82,6 +85,13 @@ class KeyedTable:
         base = self.log.read(f"{self.name}_snapshot").filter(F.col(BATCH) == marks)
         return latest_rows(base.unionByName(deltas.filter(F.col(BATCH) > marks)), self.key)
 
+    def read_fixed(self, columns: list[str], before: int | None = None) -> DataFrame:
+        """The key and ``columns`` of every row, for columns that never change once a row exists.
+
+        All images of a row agree on them, so the other columns are not read.
+        """
+        return self.log.read(self.name, before).select(self.key, *columns).distinct()
+
     def write(self, changed: DataFrame, batch_id: int) -> None:
         self.log.write(self.name, changed, batch_id)
         if batch_id % self.every == self.every - 1:
@@ -90,28 +100,24 @@ class KeyedTable:
             self.log.write(f"{self.name}_marks", marks, batch_id)
 
 
-def run_file_stream(spark: SparkSession, landing_glob: str, schema: T.StructType,
-                    checkpoint: str, handler: Callable[[DataFrame, int], None],
-                    files_per_batch: int = 4) -> None:
+def file_source(spark: SparkSession, landing_glob: str, schema: T.StructType,
+                files_per_batch: int | None = None) -> DataFrame:
+    """The files of a landing folder as a stream, oldest first by modification time.
+
+    A micro-batch takes files up to ``BATCH_SIZE``, or ``files_per_batch`` of them.
+    """
+    size = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(schema).option(*size)
+            .option("maxFileAge", "36500d").parquet(landing_glob))
+
+
+def run_file_stream(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
     """Process every file now in the landing folder, then stop.
 
-    Files are taken oldest first by modification time, ``files_per_batch``
-    per micro-batch. Running it again later (after more files landed, or after
-    a failure) resumes from ``checkpoint``.
+    Running it again later (after more files landed, or after a failure)
+    resumes from ``checkpoint``.
     """
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .option("maxFileAge", "36500d")
-              .parquet(landing_glob))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    query = (stream.writeStream.foreachBatch(on_batch)
+    query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from formaflow import schema as S
 from formaflow.plans import feedback as FB
-from formaflow.runtime import new_folder
-from formaflow.streaming.engine import BATCH, BatchLog, KeyedTable, run_file_stream
+from formaflow.runtime import new_folder, passing_stages
+from formaflow.streaming.engine import BATCH, BatchLog, KeyedTable, file_source, run_file_stream
 
 STORED = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("session_id", T.LongType()),
@@ -70,37 +70,41 @@ class FeedbackStream:
         self.checkpoint = f"{self.state}/checkpoint"
         self._initialized = state is not None
 
-    def run(self, files_per_batch: int = 4) -> None:
+    def run(self, files_per_batch: int | None = None) -> None:
         if not self._initialized:
             self.log.initialize()
             self._initialized = True
-        run_file_stream(self.spark, self.landing_glob, S.FEEDBACK_ROWS, self.checkpoint,
-                        self._apply, files_per_batch)
+        run_file_stream(file_source(self.spark, self.landing_glob, S.FEEDBACK_ROWS, files_per_batch),
+                        self.checkpoint, self._apply)
 
     # -- one batch -------------------------------------------------------------
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         applied = self.log.read("applied", before=batch_id).select("source_csv")
         fresh = rows.join(applied, "source_csv", "left_anti")
-        staged = FB.staged_records(fresh).persist()
+        # Copies of a record are removed by each output, over the few columns it needs.
+        staged = FB.staged_records(fresh, keep_copies=True)
+        if len(self.keep) > 1:
+            staged = staged.persist()
         try:
             valid = FB.valid_records(staged)
             if "table" in self.keep:
                 self._merge(valid, batch_id)
             if "quarantine" in self.keep:
-                self.log.write("quarantine", staged.filter(F.size("errors") > 0), batch_id)
+                self.log.write("quarantine", FB.distinct_records(staged.filter(F.size("errors") > 0)), batch_id)
             if "weekly" in self.keep:
-                self._weekly(valid, batch_id)
+                self._weekly(FB.distinct_records(valid), batch_id)
             if "alerts" in self.keep:
-                self._alerts(valid, batch_id)
+                self._alerts(FB.distinct_records(valid), batch_id)
             self.log.write("applied", fresh.select("source_csv").distinct(), batch_id)
         finally:
-            staged.unpersist()
+            if len(self.keep) > 1:
+                staged.unpersist()
 
     def _merge(self, valid: DataFrame, batch_id: int) -> None:
-        current = self.current_table(before=batch_id)
-        top = current.agg(F.max("id")).first()[0] or 0
-        merged = FB.merge_batch(current, valid, top, order=FB.ARRIVAL_ORDER, mark_changes=True)
-        self.stored.write(merged.filter("_changed"), batch_id)
+        fixed = self.stored.read_fixed([*FB.KEY, "created_at", "origin_csv", "origin_line"], before=batch_id)
+        top = self.log.read("table", before=batch_id).agg(F.max("id")).first()[0] or 0
+        with passing_stages(self.spark):
+            self.stored.write(FB.changed_by_batch(fixed, valid, top), batch_id)
 
     def _weekly(self, valid: DataFrame, batch_id: int) -> None:
         partial = valid.groupBy(F.date_trunc("week", "date_saisie").cast("date").alias("week_start")) \
@@ -112,7 +116,7 @@ class FeedbackStream:
                   .agg(F.sum("n").alias("_n0"), F.sum("note_sum").alias("_s0")))
         alerted = self.log.read("alerts", before=batch_id).select("session_id")
         per_file = valid.groupBy("session_id", "received_at", "source_csv").agg(
-            F.count(F.lit(1)).alias("_n"), F.sum("note_globale").alias("_s"))
+            F.count(F.lit(1)).alias("_n"), F.sum("note_globale").alias("_s")).persist()
         # One row per (session, file) of this batch: a session's window is small.
         w = Window.partitionBy("session_id").orderBy("received_at", "source_csv").rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
@@ -128,6 +132,7 @@ class FeedbackStream:
         self.log.write("alerts", hits, batch_id)
         self.log.write("session_counts", per_file.groupBy("session_id").agg(
             F.sum("_n").alias("n"), F.sum("_s").cast("bigint").alias("note_sum")), batch_id)
+        per_file.unpersist()
 
     # -- results ---------------------------------------------------------------
     def current_table(self, before: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from formaflow import schema as S
 from formaflow.plans.sessions import SessionRuns
 from formaflow.runtime import materialize, new_folder, passing_stages
-from formaflow.streaming.engine import BatchLog
+from formaflow.streaming.engine import BatchLog, file_source, run_file_stream
 
 APPLIED = T.StructType([T.StructField("run_id", T.LongType()),
                        T.StructField("accepted", T.BooleanType())])
@@ -40,18 +40,16 @@ class SessionRunStream:
         self.checkpoint = f"{self.state}/checkpoint"
         self._initialized = state is not None
 
-    def run(self, files_per_batch: int = 4) -> None:
+    def run(self, files_per_batch: int | None = None) -> None:
         if not self._initialized:
             self.log.initialize()
             self._initialized = True
         item_type = S.SESSION_ITEMS
         page_type = S.TRAINEE_PAGES
-        items = (self.spark.readStream.schema(item_type).option("maxFilesPerTrigger", files_per_batch)
-                 .option("maxFileAge", "36500d").parquet(self.items_glob)
+        items = (file_source(self.spark, self.items_glob, item_type, files_per_batch)
                  .select(F.lit("item").alias("kind"), F.struct(*item_type.fieldNames()).alias("item"),
                          F.lit(None).cast(page_type).alias("page")))
-        pages = (self.spark.readStream.schema(page_type).option("maxFilesPerTrigger", files_per_batch)
-                 .option("maxFileAge", "36500d").parquet(self.pages_glob)
+        pages = (file_source(self.spark, self.pages_glob, page_type, files_per_batch)
                  .select(F.lit("page").alias("kind"), F.lit(None).cast(item_type).alias("item"),
                          F.struct(*page_type.fieldNames()).alias("page")))
 
@@ -60,10 +58,7 @@ class SessionRunStream:
             self.log.write("pages", batch.filter("kind = 'page'").select("page.*"), batch_id)
             self._apply_ready(batch_id)
 
-        query = (items.unionByName(pages).writeStream.foreachBatch(on_batch)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        run_file_stream(items.unionByName(pages), self.checkpoint, on_batch)
 
     def _apply_ready(self, batch_id: int) -> None:
         self._apply(self.ready_runs(), batch_id)
@@ -80,7 +75,7 @@ class SessionRunStream:
             last = done.agg(F.max("batch")).first()[0]
             if fresh.isEmpty() and (last is not None or batch_id != END_OF_INPUT):
                 return
-            items, pages = (staged.join(fresh, "run_id") for staged in self._staged())
+            items, pages = (materialize(staged.join(fresh, "run_id")) for staged in self._staged())
             stored = None if last is None else {name: self._stored(name, last) for name in TABLES}
             judged = SessionRuns(items, pages, stored=stored)
             outcome = judged.ingest_report()

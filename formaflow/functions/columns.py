@@ -26,8 +26,14 @@ def _col(c) -> Column:
 
 
 def strip_unicode(c) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    Few texts have any, so the first and last character are looked at before
+    the whole text is searched.
+    """
+    text = _col(c)
+    edges = F.concat(F.substring(text, 1, 1), F.substring(text, -1, 1))
+    return F.when(edges.rlike(r"(?U)\s"), F.regexp_replace(text, EDGE_WHITE_SPACE, "")).otherwise(text)
 
 
 def blank_to_null(c) -> Column:
@@ -39,14 +45,13 @@ def blank_to_null(c) -> Column:
 def plain_int(c, to: str = "bigint") -> Column:
     """Strip, then accept ASCII digits with an optional '.0'; else NULL."""
     s = strip_unicode(c)
-    digits = F.regexp_replace(s, r"\.0$", "")
-    return F.when(s.rlike(PLAIN_INT), digits.try_cast(to))
+    return F.when(s.rlike(PLAIN_INT), F.substring_index(s, ".", 1).try_cast(to))
 
 
 def strict_date(c) -> Column:
     """A date written exactly yyyy-MM-dd that names a real day; else NULL."""
     raw = _col(c)
-    return F.when(raw.rlike(ISO_DATE), F.try_to_date(raw, "yyyy-MM-dd"))
+    return F.when(raw.rlike(ISO_DATE), raw.try_cast("date"))
 
 
 def email_digest(c) -> Column:

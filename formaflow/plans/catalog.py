@@ -97,6 +97,13 @@ class Catalog:
     def feedback_valid(self) -> DataFrame:
         return FB.valid_records(self.feedback_staged)
 
+    @property
+    def feedback_records(self) -> DataFrame:
+        """Valid records for a keyed merge, on which copies have no effect: they are left in where none were removed yet."""
+        if "feedback_staged" in self.__dict__:
+            return self.feedback_valid
+        return FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
+
     @cached_property
     def feedback_rejects(self) -> DataFrame:
         return FB.rejected_records(self.feedback_staged)
@@ -104,18 +111,14 @@ class Catalog:
     @cached_property
     def feedback_stored(self) -> DataFrame:
         """The feedback table with the origin (file, line) of each row."""
-        if "feedback_staged" in self.__dict__:
-            return FB.stored_rows(self.feedback_valid)
-        records = FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
-        return FB.stored_rows(records, with_copies=True)
+        return FB.stored_rows(self.feedback_records, with_copies="feedback_staged" not in self.__dict__)
 
     @cached_property
     def feedback_unnumbered(self) -> DataFrame:
         """Stored feedback rows without ids, for reports that never show them."""
         if "feedback_stored" in self.__dict__:
             return self.feedback_stored.drop("id")
-        records = FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
-        return FB.unnumbered_rows(records, with_copies=True)
+        return FB.unnumbered_rows(self.feedback_records, with_copies=True)
 
     def reuse(self, *names: str) -> None:
         """Checkpoint the named tables, for a job that reads them several times."""

@@ -135,10 +135,21 @@ def unnumbered_rows(valid: DataFrame, with_copies: bool = False) -> DataFrame:
 
 def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
     """The feedback table built from valid records, with origin columns; ids
-    number the rows in (origin_csv, origin_line) order."""
-    rows = unnumbered_rows(valid, with_copies).withColumn("_block", _line_block())
-    return number_in_order(rows, ["origin_csv", "_block"], ["origin_line"], "id",
-                           start).select(*STORED_COLUMNS)
+    number the rows in (origin_csv, origin_line) order.
+
+    Ids are found over the keys and origins alone and joined by key, as the
+    rows are grouped already, so texts are shuffled once.
+    """
+    origin = ["origin_csv", "origin_line"]
+    anonymous = valid.filter(F.col("stagiaire_email").isNull())
+    anonymous = materialize(_anonymous_rows(distinct_records(anonymous) if with_copies else anonymous))
+    keyed = _keyed_rows(valid)
+    origins = materialize(keyed.select(*KEY, *origin).unionByName(anonymous.select(*KEY, *origin)))
+    ids = number_in_order(origins.withColumn("_block", _line_block()), ["origin_csv", "_block"],
+                          ["origin_line"], "id", start)
+    keyed = keyed.join(ids.filter(F.col("stagiaire_email").isNotNull()).select(*KEY, "id"), KEY)
+    anonymous = anonymous.join(ids.filter(F.col("stagiaire_email").isNull()).select(*origin, "id"), origin)
+    return keyed.select(*STORED_COLUMNS).unionByName(anonymous.select(*STORED_COLUMNS))
 
 
 def feedbacks_table(valid: DataFrame) -> DataFrame:
@@ -161,6 +172,42 @@ def ingest_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
                     .alias("updated")))
 
 
+STORED_ONCE = [*KEY, "id", "created_at", "origin_csv", "origin_line"]
+
+
+def _batch_rows(stored: DataFrame, valid: DataFrame, order: tuple[str, ...], idempotent: bool = False) -> DataFrame:
+    """The rows that a batch makes, each with the stored row that it changes, if any, as ``_stored``.
+
+    Copies among the ``valid`` records count once. The rows are written, as
+    the new ones among them are counted, numbered and returned.
+    """
+    stored = stored.select(F.struct(*STORED_ONCE).alias("_stored"), *KEY, "origin_csv", "origin_line")
+    has_email = F.col("stagiaire_email").isNotNull()
+    keyed = _keyed_rows(valid, order).join(stored.filter(has_email).select(*KEY, "_stored"), KEY, "left")
+    anonymous = _anonymous_rows(distinct_records(valid.filter(~has_email)))
+    if idempotent:
+        origin = ["origin_csv", "origin_line"]
+        anonymous = anonymous.join(stored.filter(~has_email).select(*origin, "_stored"), origin, "left")
+    return materialize(keyed.unionByName(anonymous, allowMissingColumns=True))
+
+
+def _changes(rows: DataFrame, last_id: int, bucket: list[str]) -> DataFrame:
+    """Stored rows with the batch's values, and new rows with ids from ``last_id`` + 1."""
+    new = rows.filter(F.col("_stored").isNull()).withColumn("_block", _line_block())
+    numbered = number_in_order(new, [*bucket, "_block"], ["origin_line"], "id", last_id)
+    updated = rows.filter(F.col("_stored").isNotNull()).select("note_globale", "commentaire", "source_csv", "_stored.*")
+    return numbered.select(*STORED_COLUMNS).unionByName(updated.select(*STORED_COLUMNS))
+
+
+def changed_by_batch(stored: DataFrame, valid: DataFrame, last_id: int) -> DataFrame:
+    """The rows that a batch in arrival order adds to a stored table or gives new values.
+
+    A stored row keeps its ``STORED_ONCE`` columns and takes all others from the
+    batch, so ``stored`` needs only those.
+    """
+    return _changes(_batch_rows(stored, valid, ARRIVAL_ORDER), last_id, ["created_at", "origin_csv"])
+
+
 def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
                 idempotent: bool = False) -> DataFrame:
     """Merge valid records into a stored table (with origin columns).
@@ -171,60 +218,10 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
     in load order of their first record. Rows without an email never match in
     the default mode, so each reload adds them again.
     """
-    batch_keyed = _keyed_rows(valid)
-    t_keyed = target.filter(F.col("stagiaire_email").isNotNull())
-    t_anon = target.filter(F.col("stagiaire_email").isNull())
-    batch_anon = _anonymous_rows(valid)
-    value_cols = ["note_globale", "commentaire", "source_csv"]
-
-    def combine(t: DataFrame, b: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        tb = t.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in t.columns if c not in keys],
-                      F.lit(True).alias("_in_t"))
-        bb = b.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in b.columns if c not in keys],
-                      F.lit(True).alias("_in_b"))
-        j = tb.join(bb, keys, "full_outer")
-        in_t = F.coalesce("_in_t", F.lit(False))
-        in_b = F.coalesce("_in_b", F.lit(False))
-        def pick(c):
-            if c in keys:
-                return F.col(c)
-            if c in value_cols:
-                return F.when(in_b, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c)
-            return F.col(f"_t_{c}").alias(c)
-        kept = j.filter(in_t).select(*[pick(c) for c in STORED_COLUMNS])
-        new = j.filter(~in_t).select(*keys, *[F.col(f"_b_{c}").alias(c) for c in b.columns
-                                              if c not in keys])
-        return kept, new
-
-    kept_keyed, new_keyed = combine(t_keyed, batch_keyed, KEY)
-    if idempotent:
-        kept_anon, new_anon = combine(t_anon, batch_anon, ["origin_csv", "origin_line"])
-    else:
-        kept_anon = t_anon.select(*STORED_COLUMNS)
-        new_anon = batch_anon
-    new_rows = (new_keyed.unionByName(new_anon.select(*new_keyed.columns))
-                .withColumn("_block", _line_block()))
-    numbered = number_in_order(new_rows, ["origin_csv", "_block"], ["origin_line"], "id", next_id)
-    return kept_keyed.unionByName(kept_anon).unionByName(numbered.select(*STORED_COLUMNS))
-
-
-def changed_by_batch(stored: DataFrame, valid: DataFrame, last_id: int) -> DataFrame:
-    """The rows that a batch in arrival order adds to a stored table or gives new values.
-
-    A stored row keeps its id, created_at and origin, and all its values come
-    from the batch, so ``stored`` holds only those columns and the key. Copies
-    among the ``valid`` records count once.
-    """
-    anonymous = _anonymous_rows(distinct_records(valid.filter(F.col("stagiaire_email").isNull())))
-    kept = ["id", "created_at", "origin_csv", "origin_line"]
-    found = stored.filter(F.col("stagiaire_email").isNotNull()).select(*KEY, F.struct(*kept).alias("_stored"))
-    # Written once: the new rows among them are counted, numbered and returned.
-    rows = materialize(_keyed_rows(valid, ARRIVAL_ORDER).join(found, KEY, "left")
-                       .unionByName(anonymous, allowMissingColumns=True))
-    new = rows.filter(F.col("_stored").isNull()).withColumn("_block", _line_block())
-    numbered = number_in_order(new, ["created_at", "origin_csv", "_block"], ["origin_line"], "id", last_id)
-    updated = rows.filter(F.col("_stored").isNotNull()).drop(*kept).select("*", "_stored.*")
-    return numbered.select(*STORED_COLUMNS).unionByName(updated.select(*STORED_COLUMNS))
+    rows = _batch_rows(target, valid, FILE_ORDER, idempotent)
+    touched = rows.filter(F.col("_stored").isNotNull()).select("_stored.id")
+    untouched = target.select(*STORED_COLUMNS).join(touched, "id", "left_anti")
+    return untouched.unionByName(_changes(rows, next_id, ["origin_csv"]))
 
 
 # -- retention ---------------------------------------------------------------

@@ -101,7 +101,7 @@ class FeedbackStream:
                 staged.unpersist()
 
     def _merge(self, valid: DataFrame, batch_id: int) -> None:
-        fixed = self.stored.read_fixed([*FB.KEY, "created_at", "origin_csv", "origin_line"], before=batch_id)
+        fixed = self.stored.read_fixed([c for c in FB.STORED_ONCE if c != "id"], before=batch_id)
         top = self.log.read("table", before=batch_id).agg(F.max("id")).first()[0] or 0
         with passing_stages(self.spark):
             self.stored.write(FB.changed_by_batch(fixed, valid, top), batch_id)

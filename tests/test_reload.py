@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from formaflow import queries as q
+from formaflow import schema as S
 from formaflow.plans import feedback as FB
 from formaflow.plans.catalog import Catalog
 
@@ -45,3 +48,23 @@ def test_recent_feedbacks_is_a_valid_top_50(spark, folder):
     assert sorted((r.created_at for r in got), reverse=True) == times[:len(got)]
     keys = {(r.session_id, r.stagiaire_email, r.date_saisie, r.note_globale) for r in eligible.collect()}
     assert all((r.session_id, r.stagiaire_email, r.date_saisie, r.note_globale) in keys for r in got)
+
+
+def test_merge_reads_the_stored_texts_once(spark, tmp_path):
+    day = dt.datetime(2025, 2, 1)
+    rows = [("a.csv", n, day, "7", f"p{n}@example.org" if n else "", "2025-01-01", "4", f"text {n}") for n in range(3)]
+    valid = FB.valid_records(FB.staged_records(spark.createDataFrame(rows, S.FEEDBACK_ROWS)))
+    path = str(tmp_path / "stored")
+    FB.stored_rows(valid).write.parquet(path)
+    later = [("b.csv", 1, day, "7", "p1@example.org", "2025-01-01", "2", None), ("b.csv", 2, day, "8", "q@example.org", "2025-01-01", "5", "new")]
+    batch = FB.valid_records(FB.staged_records(spark.createDataFrame(
+        [tuple("" if v is None else v for v in r) for r in later], S.FEEDBACK_ROWS), keep_copies=True))
+    merged = FB.merge_batch(spark.read.parquet(path), batch, 3)
+    assert sorted((r.id, r.note_globale, r.commentaire, r.origin_csv) for r in merged.collect() if r.id != 2) == [
+        (1, 4, "text 0", "a.csv"), (3, 4, "text 2", "a.csv"), (4, 5, "new", "b.csv")]
+    assert [(r.note_globale, r.commentaire, r.source_csv, r.origin_csv) for r in merged.filter("id = 2").collect()] == [
+        (2, None, "b.csv", "a.csv")]
+    leaves = merged._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = [leaves.apply(i).relation().location().rootPaths().toString() for i in range(leaves.size())
+            if "Relation" in leaves.apply(i).nodeName()]
+    assert sum(path in r for r in read) == 1

@@ -22,6 +22,9 @@ BATCH = "batch"
 # Files of one micro-batch: small files are taken together, so the number of
 # batches follows the amount of data and not the number of files.
 BATCH_SIZE = 512 << 20
+# Spark looks up the files of a batch in parallel, by default with a task for
+# each file, which takes longer than reading small files.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class BatchLog:
@@ -37,9 +40,10 @@ class BatchLog:
 
     def initialize(self) -> None:
         """Give every output an empty first part so that reads never fail."""
+        nothing = self.spark.range(0, 0, 1, 1)
         for name, schema in self.schemas.items():
-            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-                f"{self.path(name)}/{BATCH}=-1")
+            nothing.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).write.mode(
+                "overwrite").parquet(f"{self.path(name)}/{BATCH}=-1")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schemas[name].fields]).write.mode("overwrite") \
@@ -117,9 +121,15 @@ def run_file_stream(stream: DataFrame, checkpoint: str, handler: Callable[[DataF
     Running it again later (after more files landed, or after a failure)
     resumes from ``checkpoint``.
     """
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    conf = stream.sparkSession.conf
+    listed_at_once = conf.get(LISTING_TASKS)
+    conf.set(LISTING_TASKS, stream.sparkSession.sparkContext.defaultParallelism)
+    try:
+        query = (stream.writeStream.foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.set(LISTING_TASKS, listed_at_once)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

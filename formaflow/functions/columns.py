@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space (tabs, no-break spaces included).
 EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
-# ASCII digits, optionally followed by ".0".
-PLAIN_INT = r"^[0-9]+(\.0)?\z"
+# ASCII digits, optionally followed by ".0", between Unicode white space.
+PLAIN_INT = r"(?U)\A\s*+([0-9]++)(?:\.0)?\s*+\z"
 # A date written exactly as yyyy-MM-dd.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A word is a maximal run of Unicode letters.
@@ -43,9 +43,11 @@ def blank_to_null(c) -> Column:
 
 
 def plain_int(c, to: str = "bigint") -> Column:
-    """Strip, then accept ASCII digits with an optional '.0'; else NULL."""
-    s = strip_unicode(c)
-    return F.when(s.rlike(PLAIN_INT), F.substring_index(s, ".", 1).try_cast(to))
+    """ASCII digits with an optional '.0', white space around them ignored; else NULL.
+
+    One search checks the value and takes its digits.
+    """
+    return F.regexp_extract(_col(c), PLAIN_INT, 1).try_cast(to)
 
 
 def strict_date(c) -> Column:

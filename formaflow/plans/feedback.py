@@ -26,6 +26,7 @@ from formaflow.runtime import materialize
 
 RAW_FIELDS = ["session_id", "stagiaire_email", "date_saisie", "note_globale", "commentaire"]
 KEY = ["session_id", "stagiaire_email", "date_saisie"]
+RATINGS = [1, 2, 3, 4, 5]
 VALID_COLUMNS = ["source_csv", "line", "received_at", "session_id", "stagiaire_email",
                  "date_saisie", "note_globale", "commentaire"]
 # Stored rows carry the file and line of the record that created them, so a
@@ -68,7 +69,7 @@ def staged_records(rows: DataFrame, keep_copies: bool = False) -> DataFrame:
         ("session_id", F.col("session_id").isNotNull() & session_id.isNull()),
         ("date_saisie", F.col("date_saisie").isNotNull() & date_saisie.isNull()),
         ("note_globale", F.col("note_globale").isNotNull()
-         & (note.isNull() | ~note.between(1, 5))),
+         & ~F.coalesce(note.isin(RATINGS), F.lit(False))),
     ])
     records = rows.select(
         "source_csv", "line", "received_at",
@@ -87,7 +88,10 @@ def feedback_clean(rows: DataFrame) -> DataFrame:
 
 
 def valid_records(staged: DataFrame) -> DataFrame:
-    return staged.filter(F.size("errors") == 0).select(*VALID_COLUMNS)
+    """The records without errors, told by their values so that no reasons are built for them."""
+    valid = (~F.col("short") & F.col("session_id").isNotNull() & F.col("date_saisie").isNotNull()
+             & F.col("note_globale").isin(RATINGS))
+    return staged.filter(valid).select(*VALID_COLUMNS)
 
 
 def rejected_records(staged: DataFrame) -> DataFrame:

@@ -138,3 +138,15 @@ def test_ids_follow_file_and_line_across_line_blocks(spark, monkeypatch):
     by_id = sorted((r.id, r.stagiaire_email) for r in table)
     want = [f"{f}{ln}@example.org" for f in ("a.csv", "b.csv") for ln in range(2, 9)]
     assert by_id == list(enumerate(want, start=1))
+
+
+def test_valid_records_are_told_without_building_reasons(spark):
+    row = ("f.csv", 1, dt.datetime(2025, 1, 1), " 7.0 ", "a@example.org", "2025-01-01", "\t5\n", "")
+    bad = [row[:3] + ("7.00",) + row[4:], row[:3] + ("9" * 20,) + row[4:], row[:6] + ("6", ""), row[:6] + ("0", ""),
+           row[:5] + ("2025-02-30", "5", ""), row[:7] + (None,)]
+    rows = [row, *[r[:1] + (n,) + r[2:] for n, r in enumerate(bad, 2)]]
+    staged = FB.staged_records(spark.createDataFrame(rows, S.FEEDBACK_ROWS), keep_copies=True)
+    valid = FB.valid_records(staged)
+    assert [(r.line, r.session_id, r.note_globale) for r in valid.collect()] == [(1, 7, 5)]
+    assert {r.line for r in FB.rejected_records(staged).collect()} == {2, 3, 4, 5, 6, 7}
+    assert "array_sort" not in valid._jdf.queryExecution().executedPlan().toString()

@@ -166,7 +166,8 @@ def comment_topic_clusters(feedbacks: DataFrame, k: int = 8, seed: int = 7,
     weigh most in it; words outside the ``vocabulary`` most frequent ones and
     French stop words play no part.
     """
-    rows = feedbacks.filter(F.col("commentaire").isNotNull()).select("id", "commentaire")
+    # Stored, as the vocabulary, the weights and the vectors are each a pass over the comments.
+    rows = materialize(feedbacks.filter(F.col("commentaire").isNotNull()).select("id", "commentaire"))
     features = Pipeline(stages=[
         RegexTokenizer(inputCol="commentaire", outputCol="_tokens", pattern=r"\p{L}{3,}",
                        gaps=False, toLowercase=True),

@@ -134,12 +134,12 @@ def low_rating_classifier(feedbacks: DataFrame, features: int = 1 << 16,
 
     Rows whose id is divisible by 5 are held out; only the other rows' text and
     labels train the model: hashed counts of words and word pairs, IDF weights
-    and a logistic regression. The training features are checkpointed once,
-    since every optimizer iteration reads them.
+    and a logistic regression. The comments and the training features are
+    checkpointed once, since several steps and every optimizer iteration read them.
     """
-    rows = (feedbacks.filter(F.col("commentaire").isNotNull())
-            .select("id", "commentaire",
-                    F.col("note_globale").isin(1, 2).cast("double").alias("label")))
+    rows = materialize(feedbacks.filter(F.col("commentaire").isNotNull())
+                       .select("id", "commentaire",
+                               F.col("note_globale").isin(1, 2).cast("double").alias("label")))
     featurize = Pipeline(stages=[
         RegexTokenizer(inputCol="commentaire", outputCol="_tokens", pattern=r"\p{L}+",
                        gaps=False, toLowercase=True),

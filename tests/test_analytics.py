@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from formaflow import queries as q
 from formaflow.plans import analytics as A
@@ -152,3 +153,20 @@ def test_topics_part_comments_by_their_words(spark):
     got = A.comment_topic_clusters(spark.createDataFrame(rows, "id long, commentaire string"), k=2).collect()
     assert len(got) == 40 and len({(r.id % 2, r.topic) for r in got}) == 2
     assert all(set(r.leading_words.split()[:4]) == set(themes[r.id % 2].split()) for r in got)
+
+
+@pytest.mark.parametrize("job", [A.low_rating_classifier, lambda rows: A.comment_topic_clusters(rows, k=2)])
+def test_models_build_their_comments_once(spark, job):
+    # Comments made up for the test.
+    texts = ["salle trop froide", "formateur clair patient"]
+    rows = spark.createDataFrame([(i, texts[i % 2], 1 + 4 * (i % 2)) for i in range(40)],
+                                 "id long, commentaire string, note_globale int")
+    built = spark.sparkContext.accumulator(0)
+
+    def count(i):
+        built.add(1)
+        return i
+
+    counted = rows.withColumn("id", F.udf(count, "long").asNondeterministic()("id"))
+    assert job(counted).count() in (8, 40)
+    assert built.value == 40

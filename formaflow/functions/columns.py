@@ -25,29 +25,40 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _firm_edges(text: Column) -> Column:
+    """Whether the first and last character lie in ranges without white space; false for an empty text."""
+    def firm(char: Column) -> Column:
+        return char.between("!", "~") | char.between("\u00a1", "\u167f")
+
+    return firm(F.substring(text, 1, 1)) & firm(F.substring(text, -1, 1))
+
+
 def strip_unicode(c) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL.
 
-    Few texts have any, so the first and last character are looked at before
+    Few texts have any, so the first and last character are compared before
     the whole text is searched.
     """
     text = _col(c)
-    edges = F.concat(F.substring(text, 1, 1), F.substring(text, -1, 1))
-    return F.when(edges.rlike(r"(?U)\s"), F.regexp_replace(text, EDGE_WHITE_SPACE, "")).otherwise(text)
+    return F.when(_firm_edges(text), text).otherwise(F.regexp_replace(text, EDGE_WHITE_SPACE, ""))
 
 
 def blank_to_null(c) -> Column:
     """Strip, then turn an empty result into NULL. Case and inner text kept."""
-    stripped = strip_unicode(c)
-    return F.when(stripped != "", stripped)
+    text = _col(c)
+    stripped = F.regexp_replace(text, EDGE_WHITE_SPACE, "")
+    return F.when(_firm_edges(text), text).otherwise(F.when(stripped != "", stripped))
 
 
 def plain_int(c, to: str = "bigint") -> Column:
     """ASCII digits with an optional '.0', white space around them ignored; else NULL.
 
-    One search checks the value and takes its digits.
+    Most values are digits alone and need no search; for the others, one search
+    checks the value and takes its digits.
     """
-    return F.regexp_extract(_col(c), PLAIN_INT, 1).try_cast(to)
+    text = _col(c)
+    only_digits = (F.ltrim(text, F.lit("0123456789")) == "") & (text != "")
+    return F.when(only_digits, text).otherwise(F.regexp_extract(text, PLAIN_INT, 1)).try_cast(to)
 
 
 def strict_date(c) -> Column:

@@ -103,9 +103,9 @@ FILE_ORDER = ("source_csv", "line")
 ARRIVAL_ORDER = ("received_at", "source_csv", "line")
 
 
-def _keyed_rows(valid: DataFrame, order: tuple[str, ...] = FILE_ORDER) -> DataFrame:
+def _keyed_rows(valid: DataFrame) -> DataFrame:
     """One row per complete key: last values, first record, first file time."""
-    by = F.struct(*order)
+    by = F.struct(*FILE_ORDER)
     return (valid.filter(F.col("stagiaire_email").isNotNull())
             .groupBy(*KEY).agg(
                 F.max_by(F.struct("note_globale", "commentaire", "source_csv"), by).alias("_last"),
@@ -137,23 +137,37 @@ def unnumbered_rows(valid: DataFrame, with_copies: bool = False) -> DataFrame:
     return _keyed_rows(valid).unionByName(_anonymous_rows(anonymous))
 
 
+def _row_records(valid: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The rows that records make, without texts: one for each complete key and each record without an email.
+
+    (source_csv, line) is the last record of a row, which gives its values, and
+    (origin_csv, origin_line) its first. Copies of a record make no difference.
+    """
+    own = F.when(F.col("stagiaire_email").isNull(), F.struct("source_csv", "line")).alias("_own")
+    return (valid.groupBy(*KEY, own).agg(
+                F.max(F.struct(*order)).alias("_last"),
+                F.min(F.struct(*dict.fromkeys([*order, "received_at"]))).alias("_first"))
+            .select(*KEY, "_last.source_csv", "_last.line", F.col("_first.source_csv").alias("origin_csv"),
+                    F.col("_first.line").alias("origin_line"), F.col("_first.received_at").alias("created_at")))
+
+
+def _with_values(rows: DataFrame, valid: DataFrame, with_copies: bool = True) -> DataFrame:
+    """Stored rows with the values of their last record. Texts are shuffled once, and evenly, as records are few to a line."""
+    record = ["source_csv", "line"]
+    values = valid.select(*record, "note_globale", "commentaire")
+    if with_copies:
+        values = distinct_records(values.repartition(*record))
+    return rows.join(values, record).select(*STORED_COLUMNS)
+
+
 def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
     """The feedback table built from valid records, with origin columns; ids
     number the rows in (origin_csv, origin_line) order.
 
-    Ids are found over the keys and origins alone and joined by key, as the
-    rows are grouped already, so texts are shuffled once.
+    Rows are found and numbered without their texts, which then join them.
     """
-    origin = ["origin_csv", "origin_line"]
-    anonymous = valid.filter(F.col("stagiaire_email").isNull())
-    anonymous = materialize(_anonymous_rows(distinct_records(anonymous) if with_copies else anonymous))
-    keyed = _keyed_rows(valid)
-    origins = materialize(keyed.select(*KEY, *origin).unionByName(anonymous.select(*KEY, *origin)))
-    ids = number_in_order(origins.withColumn("_block", _line_block()), ["origin_csv", "_block"],
-                          ["origin_line"], "id", start)
-    keyed = keyed.join(ids.filter(F.col("stagiaire_email").isNotNull()).select(*KEY, "id"), KEY)
-    anonymous = anonymous.join(ids.filter(F.col("stagiaire_email").isNull()).select(*origin, "id"), origin)
-    return keyed.select(*STORED_COLUMNS).unionByName(anonymous.select(*STORED_COLUMNS))
+    rows = materialize(_row_records(valid, FILE_ORDER)).withColumn("_block", _line_block())
+    return _with_values(number_in_order(rows, ["origin_csv", "_block"], ["origin_line"], "id", start), valid, with_copies)
 
 
 def feedbacks_table(valid: DataFrame) -> DataFrame:
@@ -180,27 +194,29 @@ STORED_ONCE = [*KEY, "id", "created_at", "origin_csv", "origin_line"]
 
 
 def _batch_rows(stored: DataFrame, valid: DataFrame, order: tuple[str, ...], idempotent: bool = False) -> DataFrame:
-    """The rows that a batch makes, each with the stored row that it changes, if any, as ``_stored``.
+    """The rows that a batch makes, without texts, each with the stored row that it changes, if any, as ``_stored``.
 
-    Copies among the ``valid`` records count once. The rows are written, as
-    the new ones among them are counted, numbered and returned.
+    The rows are written, as the new ones among them are counted, numbered and returned.
     """
+    rows = _row_records(valid, order)
     stored = stored.select(F.struct(*STORED_ONCE).alias("_stored"), *KEY, "origin_csv", "origin_line")
     has_email = F.col("stagiaire_email").isNotNull()
-    keyed = _keyed_rows(valid, order).join(stored.filter(has_email).select(*KEY, "_stored"), KEY, "left")
-    anonymous = _anonymous_rows(distinct_records(valid.filter(~has_email)))
-    if idempotent:
-        origin = ["origin_csv", "origin_line"]
-        anonymous = anonymous.join(stored.filter(~has_email).select(*origin, "_stored"), origin, "left")
-    return materialize(keyed.unionByName(anonymous, allowMissingColumns=True))
+    by_key = stored.filter(has_email).select(*KEY, "_stored")
+    if not idempotent:
+        return materialize(rows.join(by_key, KEY, "left"))
+    rows, origin = materialize(rows), ["origin_csv", "origin_line"]
+    by_origin = stored.filter(~has_email).select(*origin, "_stored")
+    return materialize(rows.filter(has_email).join(by_key, KEY, "left")
+                       .unionByName(rows.filter(~has_email).join(by_origin, origin, "left")))
 
 
-def _changes(rows: DataFrame, last_id: int, bucket: list[str]) -> DataFrame:
+def _changes(rows: DataFrame, valid: DataFrame, last_id: int, bucket: list[str]) -> DataFrame:
     """Stored rows with the batch's values, and new rows with ids from ``last_id`` + 1."""
+    record = ["source_csv", "line"]
     new = rows.filter(F.col("_stored").isNull()).withColumn("_block", _line_block())
     numbered = number_in_order(new, [*bucket, "_block"], ["origin_line"], "id", last_id)
-    updated = rows.filter(F.col("_stored").isNotNull()).select("note_globale", "commentaire", "source_csv", "_stored.*")
-    return numbered.select(*STORED_COLUMNS).unionByName(updated.select(*STORED_COLUMNS))
+    updated = rows.filter(F.col("_stored").isNotNull()).select(*record, "_stored.*")
+    return _with_values(numbered.select(*record, *STORED_ONCE).unionByName(updated), valid)
 
 
 def changed_by_batch(stored: DataFrame, valid: DataFrame, last_id: int) -> DataFrame:
@@ -209,7 +225,7 @@ def changed_by_batch(stored: DataFrame, valid: DataFrame, last_id: int) -> DataF
     A stored row keeps its ``STORED_ONCE`` columns and takes all others from the
     batch, so ``stored`` needs only those.
     """
-    return _changes(_batch_rows(stored, valid, ARRIVAL_ORDER), last_id, ["created_at", "origin_csv"])
+    return _changes(_batch_rows(stored, valid, ARRIVAL_ORDER), valid, last_id, ["created_at", "origin_csv"])
 
 
 def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
@@ -225,7 +241,7 @@ def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
     rows = _batch_rows(target, valid, FILE_ORDER, idempotent)
     touched = rows.filter(F.col("_stored").isNotNull()).select("_stored.id")
     untouched = target.select(*STORED_COLUMNS).join(touched, "id", "left_anti")
-    return untouched.unionByName(_changes(rows, next_id, ["origin_csv"]))
+    return untouched.unionByName(_changes(rows, valid, next_id, ["origin_csv"]))
 
 
 # -- retention ---------------------------------------------------------------

@@ -68,3 +68,17 @@ def test_merge_reads_the_stored_texts_once(spark, tmp_path):
     read = [leaves.apply(i).relation().location().rootPaths().toString() for i in range(leaves.size())
             if "Relation" in leaves.apply(i).nodeName()]
     assert sum(path in r for r in read) == 1
+
+
+def test_rows_are_found_and_numbered_without_their_texts(spark, monkeypatch):
+    stored, day = [], dt.datetime(2025, 2, 1)
+    monkeypatch.setattr(FB, "materialize", lambda df: stored.append(df.columns) or df)
+    rows = [("a.csv", 2, day, "7", "p@example.org", "2025-01-01", "4", "old"), ("a.csv", 3, day, "7", "", "2025-01-01", "3", "none"),
+            ("b.csv", 2, day, "7", "p@example.org", "2025-01-01", "5", "new"), ("a.csv", 3, day, "7", "", "2025-01-01", "3", "none")]
+    valid = FB.valid_records(FB.staged_records(spark.createDataFrame(rows, S.FEEDBACK_ROWS), keep_copies=True))
+    table = FB.stored_rows(valid, with_copies=True)
+    expected = [(1, 5, "new", "b.csv", "a.csv", 2), (2, 3, "none", "a.csv", "a.csv", 3)]
+    for loaded in (table, FB.changed_by_batch(table.limit(0), valid, 0)):
+        assert sorted((r.id, r.note_globale, r.commentaire, r.source_csv, r.origin_csv, r.origin_line)
+                      for r in loaded.collect()) == expected
+    assert len(stored) == 2 and not any("commentaire" in columns for columns in stored)

@@ -1,8 +1,8 @@
 """Feedback export files ingested as they land.
 
 Files are applied in arrival order, (received_at, source_csv); a file seen
-before is skipped. Each batch cleans its records once and feeds the outputs
-the stream keeps, among:
+before is skipped. Each batch feeds the outputs that the stream
+keeps, among:
 
 - ``table``: the stored feedback table, as per-batch deltas of the rows the
   batch inserted or changed plus periodic snapshots; ids continue from the
@@ -81,24 +81,19 @@ class FeedbackStream:
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         applied = self.log.read("applied", before=batch_id).select("source_csv")
         fresh = rows.join(applied, "source_csv", "left_anti")
-        # Copies of a record are removed by each output, over the few columns it needs.
+        # Each output reads and cleans the few columns it needs, which costs less than keeping all of them,
+        # and removes copies of a record over those.
         staged = FB.staged_records(fresh, keep_copies=True)
-        if len(self.keep) > 1:
-            staged = staged.persist()
-        try:
-            valid = FB.valid_records(staged)
-            if "table" in self.keep:
-                self._merge(valid, batch_id)
-            if "quarantine" in self.keep:
-                self.log.write("quarantine", FB.distinct_records(staged.filter(F.size("errors") > 0)), batch_id)
-            if "weekly" in self.keep:
-                self._weekly(FB.distinct_records(valid), batch_id)
-            if "alerts" in self.keep:
-                self._alerts(FB.distinct_records(valid), batch_id)
-            self.log.write("applied", fresh.select("source_csv").distinct(), batch_id)
-        finally:
-            if len(self.keep) > 1:
-                staged.unpersist()
+        valid = FB.valid_records(staged)
+        if "table" in self.keep:
+            self._merge(valid, batch_id)
+        if "quarantine" in self.keep:
+            self.log.write("quarantine", FB.distinct_records(staged.filter(F.size("errors") > 0)), batch_id)
+        if "weekly" in self.keep:
+            self._weekly(FB.distinct_records(valid), batch_id)
+        if "alerts" in self.keep:
+            self._alerts(FB.distinct_records(valid), batch_id)
+        self.log.write("applied", fresh.select("source_csv").distinct(), batch_id)
 
     def _merge(self, valid: DataFrame, batch_id: int) -> None:
         fixed = self.stored.read_fixed([c for c in FB.STORED_ONCE if c != "id"], before=batch_id)

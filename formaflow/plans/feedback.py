@@ -87,16 +87,19 @@ def feedback_clean(rows: DataFrame) -> DataFrame:
     return staged_records(rows).drop("errors")
 
 
+def _without_errors() -> F.Column:
+    """Whether a staged record has no errors, told by its values so that no reasons are built for it."""
+    return (~F.col("short") & F.col("session_id").isNotNull() & F.col("date_saisie").isNotNull()
+            & F.coalesce(F.col("note_globale").isin(RATINGS), F.lit(False)))
+
+
 def valid_records(staged: DataFrame) -> DataFrame:
-    """The records without errors, told by their values so that no reasons are built for them."""
-    valid = (~F.col("short") & F.col("session_id").isNotNull() & F.col("date_saisie").isNotNull()
-             & F.col("note_globale").isin(RATINGS))
-    return staged.filter(valid).select(*VALID_COLUMNS)
+    return staged.filter(_without_errors()).select(*VALID_COLUMNS)
 
 
-def rejected_records(staged: DataFrame) -> DataFrame:
-    """(source_csv, line, errors): no raw value leaves this function."""
-    return staged.filter(F.size("errors") > 0).select("source_csv", "line", "errors")
+def rejected_records(staged: DataFrame, *others: str) -> DataFrame:
+    """(source_csv, line, errors) and the ``others`` named: no raw value leaves this function."""
+    return staged.filter(~_without_errors()).select("source_csv", "line", *others, "errors")
 
 
 FILE_ORDER = ("source_csv", "line")
@@ -178,8 +181,8 @@ def ingest_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file: read, valid, rejected, inserted (started a row), updated."""
     per_file = staged.groupBy("source_csv").agg(
         F.count(F.lit(1)).alias("read"),
-        F.count_if(F.size("errors") == 0).alias("valid"),
-        F.count_if(F.size("errors") > 0).alias("rejected"))
+        F.count_if(_without_errors()).alias("valid"),
+        F.count_if(~_without_errors()).alias("rejected"))
     inserted = stored.groupBy(F.col("origin_csv").alias("source_csv")).agg(
         F.count(F.lit(1)).alias("inserted"))
     return (per_file.join(inserted, "source_csv", "left")

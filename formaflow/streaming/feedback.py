@@ -88,7 +88,7 @@ class FeedbackStream:
         if "table" in self.keep:
             self._merge(valid, batch_id)
         if "quarantine" in self.keep:
-            self.log.write("quarantine", FB.distinct_records(staged.filter(F.size("errors") > 0)), batch_id)
+            self.log.write("quarantine", FB.distinct_records(FB.rejected_records(staged, "received_at")), batch_id)
         if "weekly" in self.keep:
             self._weekly(FB.distinct_records(valid), batch_id)
         if "alerts" in self.keep:

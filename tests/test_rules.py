@@ -10,7 +10,7 @@ from formaflow import schema as S
 from formaflow.plans import feedback as FB
 from formaflow.plans import reports as R
 from formaflow.plans.sessions import gate_emails
-from formaflow.functions import email_digest, registration_number
+from formaflow.functions import blank_to_null, email_digest, plain_int, registration_number
 
 T0 = dt.datetime(2025, 1, 10, 8, 0)
 
@@ -150,3 +150,13 @@ def test_valid_records_are_told_without_building_reasons(spark):
     assert [(r.line, r.session_id, r.note_globale) for r in valid.collect()] == [(1, 7, 5)]
     assert {r.line for r in FB.rejected_records(staged).collect()} == {2, 3, 4, 5, 6, 7}
     assert "array_sort" not in valid._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_unicode_white_space_is_stripped_and_nothing_else(spark):
+    white = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+    other = [0x21, 0x7E, 0x7F, 0x84, 0x86, 0x9F, 0xA1, 0x167F, 0x1681, 0x200B, 0x3001, 0x1F600]
+    rows = [(f"{chr(c)}a b", f"a b{chr(c)}", f"7{chr(c)}", c in white, chr(c)) for c in white + other]
+    df = spark.createDataFrame(rows, "l string, r string, n string, white boolean, c string")
+    got = df.select("l", "r", "white", "c", *[blank_to_null(x).alias(f"s{x}") for x in "lrc"], plain_int("n").alias("n")).collect()
+    for r in got:
+        assert (r.sl, r.sr, r.sc, r.n) == (("a b", "a b", None, 7) if r.white else (r.l, r.r, r.c, None))

@@ -26,7 +26,10 @@ APPLIED = T.StructType([T.StructField("run_id", T.LongType()),
                        T.StructField("accepted", T.BooleanType())])
 TABLES = ("clients_table", "sessions_table", "trainees_table")
 END_OF_INPUT = 1 << 40
-OUTPUTS = {"items": S.SESSION_ITEMS, "pages": S.TRAINEE_PAGES, "applied": APPLIED}
+# Session items and trainee pages share a table, so that a batch is read once to stage both.
+ARRIVED = T.StructType([T.StructField("kind", T.StringType()), T.StructField("item", S.SESSION_ITEMS),
+                        T.StructField("page", S.TRAINEE_PAGES)])
+OUTPUTS = {"arrived": ARRIVED, "applied": APPLIED}
 
 
 class SessionRunStream:
@@ -54,8 +57,7 @@ class SessionRunStream:
                          F.struct(*page_type.fieldNames()).alias("page")))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.log.write("items", batch.filter("kind = 'item'").select("item.*"), batch_id)
-            self.log.write("pages", batch.filter("kind = 'page'").select("page.*"), batch_id)
+            self.log.write("arrived", batch, batch_id)
             self._apply_ready(batch_id)
 
         run_file_stream(items.unionByName(pages), self.checkpoint, on_batch)
@@ -65,7 +67,7 @@ class SessionRunStream:
 
     def finish(self) -> None:
         """Judge the runs still waiting for the end of a crawl. Call it once no more input will come."""
-        self._apply(self.log.read("items").select("run_id").distinct(), END_OF_INPUT)
+        self._apply(self._arrived("item").select("run_id").distinct(), END_OF_INPUT)
 
     def _apply(self, runs: DataFrame, batch_id: int) -> None:
         """Judge the runs not yet applied against the stored tables, write the new tables, then record the runs."""
@@ -75,7 +77,9 @@ class SessionRunStream:
             last = done.agg(F.max("batch")).first()[0]
             if fresh.isEmpty() and (last is not None or batch_id != END_OF_INPUT):
                 return
-            items, pages = (materialize(staged.join(fresh, "run_id")) for staged in self._staged())
+            # Saved rows are snapshots: a row staged twice (a replayed batch) counts once.
+            items, pages = (materialize(self._arrived(kind).join(fresh, "run_id").dropDuplicates(["run_id", place]))
+                            for kind, place in (("item", "pos"), ("page", "page_no")))
             stored = None if last is None else {name: self._stored(name, last) for name in TABLES}
             judged = SessionRuns(items, pages, stored=stored)
             outcome = judged.ingest_report()
@@ -95,15 +99,13 @@ class SessionRunStream:
         """(run_id, accepted, batch) for every run applied so far, each once."""
         return self.log.read("applied")
 
-    def _staged(self) -> tuple[DataFrame, DataFrame]:
-        # Saved rows are snapshots: a row staged twice (a replayed batch) counts once.
-        items = self.log.read("items").drop("batch").dropDuplicates(["run_id", "pos"])
-        pages = self.log.read("pages").drop("batch").dropDuplicates(["run_id", "page_no"])
-        return items, pages
+    def _arrived(self, kind: str) -> DataFrame:
+        """The session items ('item') or trainee pages ('page') staged so far."""
+        return self.log.read("arrived").filter(F.col("kind") == kind).select(f"{kind}.*")
 
     def ready_runs(self) -> DataFrame:
         """Runs up to (excluding) the first run, in order, whose crawl has not ended."""
-        items, pages = self._staged()
+        items, pages = self._arrived("item"), self._arrived("page")
         runs = items.groupBy("run_id").agg(F.min("fetched_at").alias("fetched_at"))
         ended = (pages.filter(F.col("next_cursor").isNull() | (F.col("next_cursor") == ""))
                  .select("run_id").distinct().withColumn("_ended", F.lit(True)))

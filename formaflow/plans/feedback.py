@@ -15,7 +15,7 @@ rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formaflow import schema as S
@@ -34,15 +34,13 @@ VALID_COLUMNS = ["source_csv", "line", "received_at", "session_id", "stagiaire_e
 STORED_COLUMNS = S.FEEDBACKS_TABLE_COLUMNS + ["origin_csv", "origin_line"]
 STORED_TYPES = ("id bigint, session_id bigint, stagiaire_email string, date_saisie date, note_globale int, commentaire string,"
                 " source_csv string, created_at timestamp_ntz, origin_csv string, origin_line bigint")
+# What a stored row keeps for good, besides its key.
+STORED_ONCE = ["id", "created_at", "origin_csv", "origin_line"]
 # Rows are numbered in blocks of this many lines of one file, so even a file
 # holding a large share of all records is numbered by many tasks.
 LINE_BLOCK = 1 << 16
 
 
-def _line_block() -> F.Column:
-    return F.floor(F.col("origin_line") / LINE_BLOCK).alias("_block")
-
-
 def distinct_records(rows: DataFrame) -> DataFrame:
     """Rows with equal (source_csv, line) are copies of one record.
 
@@ -102,13 +100,29 @@ def rejected_records(staged: DataFrame, *others: str) -> DataFrame:
     return staged.filter(~_without_errors()).select("source_csv", "line", *others, "errors")
 
 
-FILE_ORDER = ("source_csv", "line")
-ARRIVAL_ORDER = ("received_at", "source_csv", "line")
+# The order in which files load: by name, or as they arrive.
+BY_NAME = ("source_csv",)
+BY_ARRIVAL = ("received_at", "source_csv")
+# A record's number is its file's number times 2 to this power, plus its line.
+LINE_BITS = 40
+
+
+def load_files(rows: DataFrame, order: tuple[str, ...] = BY_NAME) -> DataFrame:
+    """(source_csv, received_at, file_no) for each file that records came in, numbered in load order."""
+    # One row for each file: numbered by one task, and small enough for every task.
+    files = rows.groupBy("source_csv").agg(F.min("received_at").alias("received_at"))
+    return files.withColumn("file_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def _numbered_records(valid: DataFrame, files: DataFrame) -> DataFrame:
+    """Records with their number in load order as ``_record``; copies share it."""
+    number = F.shiftleft("file_no", LINE_BITS) + F.col("line")
+    return valid.join(F.broadcast(files.select("source_csv", "file_no")), "source_csv").withColumn("_record", number)
 
 
 def _keyed_rows(valid: DataFrame) -> DataFrame:
     """One row per complete key: last values, first record, first file time."""
-    by = F.struct(*FILE_ORDER)
+    by = F.struct("source_csv", "line")
     return (valid.filter(F.col("stagiaire_email").isNotNull())
             .groupBy(*KEY).agg(
                 F.max_by(F.struct("note_globale", "commentaire", "source_csv"), by).alias("_last"),
@@ -140,37 +154,48 @@ def unnumbered_rows(valid: DataFrame, with_copies: bool = False) -> DataFrame:
     return _keyed_rows(valid).unionByName(_anonymous_rows(anonymous))
 
 
-def _row_records(valid: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """The rows that records make, without texts: one for each complete key and each record without an email.
+def _row_records(records: DataFrame) -> DataFrame:
+    """The rows that records make: one for each complete key and each record without an email.
 
-    (source_csv, line) is the last record of a row, which gives its values, and
-    (origin_csv, origin_line) its first. Copies of a record make no difference.
+    ``_record`` is the last record of a row, which gives its values, and ``_first``
+    its first. Both are numbers, so Spark finds them by hashing and sorts nothing.
+    Copies of a record make no difference.
     """
-    own = F.when(F.col("stagiaire_email").isNull(), F.struct("source_csv", "line")).alias("_own")
-    return (valid.groupBy(*KEY, own).agg(
-                F.max(F.struct(*order)).alias("_last"),
-                F.min(F.struct(*dict.fromkeys([*order, "received_at"]))).alias("_first"))
-            .select(*KEY, "_last.source_csv", "_last.line", F.col("_first.source_csv").alias("origin_csv"),
-                    F.col("_first.line").alias("origin_line"), F.col("_first.received_at").alias("created_at")))
-
-
-def _with_values(rows: DataFrame, valid: DataFrame, with_copies: bool = True) -> DataFrame:
-    """Stored rows with the values of their last record. Texts are shuffled once, and evenly, as records are few to a line."""
-    record = ["source_csv", "line"]
-    values = valid.select(*record, "note_globale", "commentaire")
+    own = F.when(F.col("stagiaire_email").isNull(), F.col("_record")).alias("_own")
+    return (records.groupBy(*KEY, own).agg(F.max("_record").alias("_last"), F.min("_record").alias("_first"))
+            .withColumnRenamed("_last", "_record"))
+
+
+def _new_rows(rows: DataFrame, files: DataFrame, start: int) -> DataFrame:
+    """Ids from ``start`` + 1 in order of the rows' first records, and where and when these came."""
+    blocks = rows.select("_record", "_first", (F.col("_first") - F.pmod("_first", F.lit(LINE_BLOCK))).alias("_block"))
+    origin = files.select(F.col("source_csv").alias("origin_csv"), F.col("received_at").alias("created_at"), "file_no")
+    return (number_in_order(blocks, ["_block"], ["_first"], "id", start)
+            .withColumn("file_no", F.shiftright("_first", LINE_BITS)).join(F.broadcast(origin), "file_no")
+            .withColumn("origin_line", F.col("_first") - F.shiftleft("file_no", LINE_BITS))
+            .select("_record", *STORED_ONCE))
+
+
+def _with_values(rows: DataFrame, records: DataFrame, with_copies: bool = True) -> DataFrame:
+    """Stored rows with the key and values of their last record. Texts are shuffled once, and evenly."""
+    values = records.select("_record", *KEY, "note_globale", "commentaire", "source_csv")
     if with_copies:
-        values = distinct_records(values.repartition(*record))
-    return rows.join(values, record).select(*STORED_COLUMNS)
+        values = values.repartition("_record").dropDuplicates(["_record"])
+    return rows.join(values, "_record").select(*STORED_COLUMNS)
 
 
-def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False) -> DataFrame:
+def stored_rows(valid: DataFrame, start: int = 0, with_copies: bool = False, files: DataFrame | None = None) -> DataFrame:
     """The feedback table built from valid records, with origin columns; ids
     number the rows in (origin_csv, origin_line) order.
 
-    Rows are found and numbered without their texts, which then join them.
+    Rows are found and numbered by the numbers of their records alone, and
+    their values join them at the end. ``files`` are the records' ``load_files``,
+    for callers that have them at less cost than from valid records.
     """
-    rows = materialize(_row_records(valid, FILE_ORDER)).withColumn("_block", _line_block())
-    return _with_values(number_in_order(rows, ["origin_csv", "_block"], ["origin_line"], "id", start), valid, with_copies)
+    files = load_files(valid) if files is None else files
+    records = _numbered_records(valid, files)
+    rows = materialize(_row_records(records).select("_record", "_first"))
+    return _with_values(_new_rows(rows, files, start), records, with_copies)
 
 
 def feedbacks_table(valid: DataFrame) -> DataFrame:
@@ -193,58 +218,62 @@ def ingest_counts(staged: DataFrame, stored: DataFrame) -> DataFrame:
                     .alias("updated")))
 
 
-STORED_ONCE = [*KEY, "id", "created_at", "origin_csv", "origin_line"]
-
-
-def _batch_rows(stored: DataFrame, valid: DataFrame, order: tuple[str, ...], idempotent: bool = False) -> DataFrame:
-    """The rows that a batch makes, without texts, each with the stored row that it changes, if any, as ``_stored``.
+def _batch_rows(stored: DataFrame, records: DataFrame, files: DataFrame, idempotent: bool = False) -> DataFrame:
+    """The rows that a batch makes, by their records, each with the stored row that it changes, if any, as ``_stored``.
 
     The rows are written, as the new ones among them are counted, numbered and returned.
     """
-    rows = _row_records(valid, order)
-    stored = stored.select(F.struct(*STORED_ONCE).alias("_stored"), *KEY, "origin_csv", "origin_line")
+    rows = _row_records(records)
     has_email = F.col("stagiaire_email").isNotNull()
-    by_key = stored.filter(has_email).select(*KEY, "_stored")
+    known = F.struct(*STORED_ONCE).alias("_stored")
+    by_key = stored.filter(has_email).select(*KEY, known)
+    found = ["_record", "_first", "_stored"]
     if not idempotent:
-        return materialize(rows.join(by_key, KEY, "left"))
-    rows, origin = materialize(rows), ["origin_csv", "origin_line"]
-    by_origin = stored.filter(~has_email).select(*origin, "_stored")
-    return materialize(rows.filter(has_email).join(by_key, KEY, "left")
-                       .unionByName(rows.filter(~has_email).join(by_origin, origin, "left")))
+        return materialize(rows.join(by_key, KEY, "left").select(*found))
+    rows = materialize(rows)
+    number = F.shiftleft("file_no", LINE_BITS) + F.col("origin_line")
+    by_origin = (stored.filter(~has_email).join(F.broadcast(files.select(F.col("source_csv").alias("origin_csv"), "file_no")), "origin_csv")
+                 .select(number.alias("_first"), known))
+    return materialize(rows.filter(has_email).join(by_key, KEY, "left").select(*found)
+                       .unionByName(rows.filter(~has_email).join(by_origin, "_first", "left").select(*found)))
 
 
-def _changes(rows: DataFrame, valid: DataFrame, last_id: int, bucket: list[str]) -> DataFrame:
+def _changes(rows: DataFrame, records: DataFrame, files: DataFrame, last_id: int) -> DataFrame:
     """Stored rows with the batch's values, and new rows with ids from ``last_id`` + 1."""
-    record = ["source_csv", "line"]
-    new = rows.filter(F.col("_stored").isNull()).withColumn("_block", _line_block())
-    numbered = number_in_order(new, [*bucket, "_block"], ["origin_line"], "id", last_id)
-    updated = rows.filter(F.col("_stored").isNotNull()).select(*record, "_stored.*")
-    return _with_values(numbered.select(*record, *STORED_ONCE).unionByName(updated), valid)
+    new = _new_rows(rows.filter(F.col("_stored").isNull()), files, last_id)
+    updated = rows.filter(F.col("_stored").isNotNull()).select("_record", "_stored.*")
+    return _with_values(new.unionByName(updated), records)
 
 
 def changed_by_batch(stored: DataFrame, valid: DataFrame, last_id: int) -> DataFrame:
     """The rows that a batch in arrival order adds to a stored table or gives new values.
 
-    A stored row keeps its ``STORED_ONCE`` columns and takes all others from the
-    batch, so ``stored`` needs only those.
+    A stored row keeps its key and its ``STORED_ONCE`` columns and takes all others
+    from the batch, so ``stored`` needs only those.
     """
-    return _changes(_batch_rows(stored, valid, ARRIVAL_ORDER), valid, last_id, ["created_at", "origin_csv"])
+    files = load_files(valid, BY_ARRIVAL)
+    records = _numbered_records(valid, files)
+    return _changes(_batch_rows(stored, records, files), records, files, last_id)
 
 
 def merge_batch(target: DataFrame, valid: DataFrame, next_id: int,
-                idempotent: bool = False) -> DataFrame:
+                idempotent: bool = False, files: DataFrame | None = None) -> DataFrame:
     """Merge valid records into a stored table (with origin columns).
 
     Rows of ``target`` whose key (or, in idempotent mode, whose origin for rows
     without email) appears in the batch take the batch's last values and keep
     id and created_at. Other batch rows are added with ids from ``next_id`` + 1
     in load order of their first record. Rows without an email never match in
-    the default mode, so each reload adds them again.
+    the default mode, so each reload adds them again. ``files`` is as in ``stored_rows``.
     """
-    rows = _batch_rows(target, valid, FILE_ORDER, idempotent)
+    files = load_files(valid) if files is None else files
+    records = _numbered_records(valid, files)
+    rows = _batch_rows(target, records, files, idempotent)
     touched = rows.filter(F.col("_stored").isNotNull()).select("_stored.id")
-    untouched = target.select(*STORED_COLUMNS).join(touched, "id", "left_anti")
-    return untouched.unionByName(_changes(rows, valid, next_id, ["origin_csv"]))
+    # Found by ids alone and stored: if few rows stay as they are, the texts of the others are not shuffled.
+    left = materialize(target.select("id").join(touched, "id", "left_anti"))
+    untouched = target.select(*STORED_COLUMNS).join(left, "id", "left_semi")
+    return untouched.unionByName(_changes(rows, records, files, next_id))
 
 
 # -- retention ---------------------------------------------------------------

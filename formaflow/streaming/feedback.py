@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from formaflow import schema as S
 from formaflow.plans import feedback as FB
-from formaflow.runtime import new_folder, passing_stages
+from formaflow.runtime import materialize, new_folder, passing_stages
 from formaflow.streaming.engine import BATCH, BatchLog, KeyedTable, file_source, run_file_stream
 
 STORED = T.StructType([
@@ -81,9 +81,17 @@ class FeedbackStream:
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
         applied = self.log.read("applied", before=batch_id).select("source_csv")
         fresh = rows.join(applied, "source_csv", "left_anti")
-        # Each output reads and cleans the few columns it needs, which costs less than keeping all of them,
-        # and removes copies of a record over those.
+        # Each output removes copies of a record over the few columns it needs.
         staged = FB.staged_records(fresh, keep_copies=True)
+        with passing_stages(self.spark):
+            self._write_outputs(materialize(staged) if "table" in self.keep else staged, batch_id)
+
+    def _write_outputs(self, staged: DataFrame, batch_id: int) -> None:
+        """All outputs of a batch, and last its files.
+
+        Spark hands a batch over with all of its columns, texts included. The
+        merge looks at it several times, so then it is cleaned and stored once.
+        """
         valid = FB.valid_records(staged)
         if "table" in self.keep:
             self._merge(valid, batch_id)
@@ -93,13 +101,12 @@ class FeedbackStream:
             self._weekly(FB.distinct_records(valid), batch_id)
         if "alerts" in self.keep:
             self._alerts(FB.distinct_records(valid), batch_id)
-        self.log.write("applied", fresh.select("source_csv").distinct(), batch_id)
+        self.log.write("applied", staged.select("source_csv").distinct(), batch_id)
 
     def _merge(self, valid: DataFrame, batch_id: int) -> None:
-        fixed = self.stored.read_fixed([c for c in FB.STORED_ONCE if c != "id"], before=batch_id)
+        fixed = self.stored.read_fixed([c for c in (*FB.KEY, *FB.STORED_ONCE) if c != "id"], before=batch_id)
         top = self.log.read("table", before=batch_id).agg(F.max("id")).first()[0] or 0
-        with passing_stages(self.spark):
-            self.stored.write(FB.changed_by_batch(fixed, valid, top), batch_id)
+        self.stored.write(FB.changed_by_batch(fixed, valid, top), batch_id)
 
     def _weekly(self, valid: DataFrame, batch_id: int) -> None:
         partial = valid.groupBy(F.date_trunc("week", "date_saisie").cast("date").alias("week_start")) \

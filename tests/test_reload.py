@@ -82,3 +82,12 @@ def test_rows_are_found_and_numbered_without_their_texts(spark, monkeypatch):
         assert sorted((r.id, r.note_globale, r.commentaire, r.source_csv, r.origin_csv, r.origin_line)
                       for r in loaded.collect()) == expected
     assert len(stored) == 2 and not any("commentaire" in columns for columns in stored)
+
+
+def test_rows_are_found_without_sorting(spark):
+    rows = [("a.csv", n, dt.datetime(2025, 2, 1), "7", "p@example.org", "2025-01-01", "4", "text") for n in range(3)]
+    valid = FB.valid_records(FB.staged_records(spark.createDataFrame(rows, S.FEEDBACK_ROWS), keep_copies=True))
+    found = FB._row_records(FB._numbered_records(valid, FB.load_files(valid)))
+    assert [r._record - r._first for r in found.collect()] == [2]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

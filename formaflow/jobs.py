@@ -94,7 +94,7 @@ def ingest_feedbacks(cat: Catalog, into: Catalog | None = None) -> JobResult:
     last, rows = 0, cat.feedback_stored if into is None else None
     if into is not None:
         last = _next_id(into.feedback_stored)
-        rows = FB.merge_batch(into.feedback_stored, cat.feedback_records, last, idempotent=True)
+        rows = FB.merge_batch(into.feedback_stored, cat.feedback_records, last, idempotent=True, files=cat.feedback_files)
     sessions = (into or cat).sessions_table
     path = write_checked(rows, "feedbacks_table", lambda t: feedback_violations(t, sessions),
                          "feedback rows break a constraint; nothing written")
@@ -237,14 +237,14 @@ def reload_feedbacks(cat: Catalog, idempotent: bool = False) -> JobResult:
     """
     cat.reuse("feedback_stored")
     target = cat.feedback_stored
-    merged = FB.merge_batch(target, cat.feedback_records, _next_id(target), idempotent=idempotent)
+    merged = FB.merge_batch(target, cat.feedback_records, _next_id(target), idempotent=idempotent, files=cat.feedback_files)
     return _table_result(cat, write_table(merged, "feedbacks_reloaded"))
 
 
 def ingest_feedbacks_with_retention(cat: Catalog, as_of: str = "2025-10-01") -> JobResult:
     """Reload into a retained table, applying retention to records first."""
     target = materialize(FB.retain(cat.feedback_stored, as_of))
-    merged = FB.merge_batch(target, FB.retain_records(cat.feedback_records, as_of), _next_id(target))
+    merged = FB.merge_batch(target, FB.retain_records(cat.feedback_records, as_of), _next_id(target), files=cat.feedback_files)
     return _table_result(cat, write_checked(merged, "feedbacks_retained_reloaded", FB.key_clashes,
                                             "reload would make two rows share a key"))
 

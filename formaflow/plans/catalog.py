@@ -104,6 +104,11 @@ class Catalog:
             return self.feedback_valid
         return FB.valid_records(FB.staged_records(self.feedback_rows, keep_copies=True))
 
+    @cached_property
+    def feedback_files(self) -> DataFrame:
+        """The files of all records, numbered in load order; told by two columns, without looking at values."""
+        return materialize(FB.load_files(self.feedback_staged if "feedback_staged" in self.__dict__ else self.feedback_rows))
+
     @cached_property
     def feedback_rejects(self) -> DataFrame:
         return FB.rejected_records(self.feedback_staged)
@@ -111,7 +116,7 @@ class Catalog:
     @cached_property
     def feedback_stored(self) -> DataFrame:
         """The feedback table with the origin (file, line) of each row."""
-        return FB.stored_rows(self.feedback_records, with_copies="feedback_staged" not in self.__dict__)
+        return FB.stored_rows(self.feedback_records, with_copies="feedback_staged" not in self.__dict__, files=self.feedback_files)
 
     @cached_property
     def feedback_unnumbered(self) -> DataFrame:

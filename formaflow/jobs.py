@@ -118,9 +118,11 @@ def ingest_responses(sessions: DataFrame, pages: DataFrame, into: Catalog | None
 def load_feedback_files(spark: SparkSession, path: str, arrivals: DataFrame | None = None) -> JobResult:
     """Load CSV exports into a new feedback table and set rejected records aside; the files are parsed once."""
     cat = Catalog.given(spark, feedback_rows=read_feedback_csv(spark, path, arrivals=arrivals))
-    cat.reuse("feedback_staged")
-    quarantine = write_table(cat.feedback_rejects, "feedback_quarantine")
-    result = _table_result(cat, write_table(cat.feedback_stored, "feedbacks_table"))
+    # Copies, which only files of one name can hold, are removed where records are shuffled anyway.
+    staged = materialize(FB.staged_records(cat.feedback_rows, keep_copies=True))
+    quarantine = write_table(FB.distinct_records(FB.rejected_records(staged)), "feedback_quarantine")
+    stored = FB.stored_rows(FB.valid_records(staged), with_copies=True, files=FB.load_files(staged))
+    result = _table_result(cat, write_table(stored, "feedbacks_table"))
     return JobResult(result.summary, result.tables | {"feedback_quarantine": quarantine})
 
 

@@ -33,7 +33,8 @@ def read_feedback_csv(spark: SparkSession, path: str, sep: str = ";", arrivals:
     without it, the files' modification times do.
     """
     rows = read_csv_records(spark, path, FEEDBACK_FIELDS, sep)
-    return rows if arrivals is None else rows.drop("received_at").join(arrivals, "source_csv").select(rows.columns)
+    # One row for each file, so the records stay where they are.
+    return rows if arrivals is None else rows.drop("received_at").join(F.broadcast(arrivals), "source_csv").select(rows.columns)
 
 
 def read_contract_files(spark: SparkSession, pattern: str) -> DataFrame:

@@ -68,3 +68,19 @@ def test_refreshed_reports_show_no_purged_comment(spark, data_dir):
     kept = {r.commentaire for r in spark.read.parquet(steps["feedbacks_table"]).collect()}
     shown = {r.commentaire for r in spark.read.parquet(steps["report:feedbacks_by_rating"]).collect()}
     assert shown <= kept | {None}
+
+
+def test_records_stay_where_they_are_to_get_their_arrival(spark, tmp_path):
+    from formaflow.sources.files import read_feedback_csv
+    (tmp_path / "a.csv").write_text("session_id;stagiaire_email;date_saisie;note_globale;commentaire\n7;a@example.org;2025-01-01;4;ok\n")
+    arrivals = spark.sql("SELECT 'a.csv' AS source_csv, TIMESTAMP_NTZ '2025-02-01' AS received_at")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_feedback_csv(spark, str(tmp_path), arrivals=arrivals.repartition(2).groupBy("source_csv").agg({"received_at": "min"})
+                                 .toDF("source_csv", "received_at"))
+        assert "Join Inner, (source_csv" not in rows._jdf.queryExecution().sparkPlan().toString()
+        top = rows._jdf.queryExecution().sparkPlan().toString().split("Join")[0]
+        assert "SortMerge" not in top and [r.commentaire for r in rows.collect()] == ["ok"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
